@@ -1,0 +1,22 @@
+"""Stock planning on stored tables, for forecasts that were made elsewhere."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shelfcast.functions.stock import STANDARD_COSTS, Costs
+from shelfcast.operators.recommendations import PLAN_COLUMNS, recommend
+from shelfcast.operators.stock import plan_inventory
+from shelfcast.sources import schemas
+from shelfcast.sources.parquet import read_table, write_table
+
+
+def write_plan(
+    spark: SparkSession, forecast_path: str, plan_path: str, costs: Costs = STANDARD_COSTS
+) -> DataFrame:
+    """Store the newsvendor plan of a stored forecast table, and return it."""
+    forecasts = read_table(spark, forecast_path, "the forecast table", schemas.FORECAST)
+    return write_table(plan_inventory(forecasts, costs), plan_path)
+
+
+def write_recommendations(spark: SparkSession, plan_path: str, path: str) -> DataFrame:
+    """Store one recommendation per series of a stored plan, and return them."""
+    return write_table(recommend(read_table(spark, plan_path, "the stock plan", PLAN_COLUMNS)), path)
