@@ -7,16 +7,20 @@ drift apart. A null operand makes the result null, so a statistic exists only on
 window is known, and the current day never takes part.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cache, reduce
+from functools import reduce
 from operator import add
+from typing import TypeVar
 
-from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A Spark column, a NumPy array or a plain number.
+Value = TypeVar("Value")
 
-def _sample_variance(values: Sequence[Column]) -> Column:
+
+def _sample_variance(values: Sequence[Value]) -> Value:
     # Measuring from the first value keeps whole numbers exact and gives equal values exactly 0.
     count = len(values)
     gaps = [value - values[0] for value in values[1:]]
@@ -37,17 +41,28 @@ class TrailingFeatures:
         if min((*self.lags, *self.means), default=1) < 1 or min(self.deviations, default=2) < 2:
             raise ValueError("Lags and means need at least one row, deviations at least two.")
 
+    @property
+    def offsets(self) -> list[int]:
+        """Every number of rows back that some feature looks at."""
+        longest_window = max((*self.means, *self.deviations), default=0)
+        return sorted({*self.lags, *range(1, longest_window + 1)})
+
     @property
     def reach(self) -> int:
         """How many rows back the furthest feature looks."""
-        return max((*self.lags, *self.means, *self.deviations), default=0)
+        return max(self.offsets, default=0)
 
-    def derive(self, back: Callable[[int], Column], sqrt: Callable = F.sqrt) -> dict[str, Column]:
+    @property
+    def names(self) -> list[str]:
+        """The column names of the features, in order."""
+        return list(self.derive(lambda offset: 0.0, math.sqrt))
+
+    def derive(self, back: Callable[[int], Value], sqrt: Callable = F.sqrt) -> dict[str, Value]:
         """The features by column name. ``back`` must return floating-point values."""
-        back = cache(back)
-        features = {f"lag_{rows}": back(rows) for rows in self.lags}
+        earlier = {offset: back(offset) for offset in self.offsets}
+        features = {f"lag_{rows}": earlier[rows] for rows in self.lags}
         for rows in sorted({*self.means, *self.deviations}):
-            window = [back(offset) for offset in range(1, rows + 1)]
+            window = [earlier[offset] for offset in range(1, rows + 1)]
             if rows in self.means:
                 features[f"rolling_mean_{rows}"] = reduce(add, window) / rows
             if rows in self.deviations:
@@ -56,3 +71,6 @@ class TrailingFeatures:
 
 
 STANDARD_FEATURES = TrailingFeatures()
+
+# The part of the standard features that models use.
+MODEL_TRAILING_FEATURES = TrailingFeatures(lags=(1, 7, 28), means=(7,), deviations=(7,))

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import MODEL_FEATURES, PREDICTION, SERIES, TARGET
 from shelfcast.functions.dates import calendar_features
-from shelfcast.functions.trailing import STANDARD_FEATURES
+from shelfcast.functions.trailing import MODEL_TRAILING_FEATURES
 from shelfcast.models.base import Forecaster, list_column, list_matrix
-from shelfcast.operators.features import model_inputs
+from shelfcast.operators.features import scorable_days
 from shelfcast.operators.history import UNITS, SeriesHistory, priced_history
 from shelfcast.operators.wide import Day, day_axis, take_days
 from shelfcast.sources.tables import RawInputs
@@ -31,7 +31,7 @@ def _days_after(calendar: DataFrame, last: datetime.date, count: int) -> list[Da
 
 def _predictions(history: SeriesHistory, model: Forecaster, past: int, ahead: int) -> Column:
     """Each series' predicted sales for the ``ahead`` days after its first ``past`` days."""
-    trailing, features, predict = STANDARD_FEATURES, model.features, model.predictor()
+    trailing, features, predict = MODEL_TRAILING_FEATURES, model.features, model.predictor()
 
     @F.arrow_udf("array<double>")
     def roll_forward(recent: pa.Array, known: pa.Array) -> pa.Array:
@@ -65,12 +65,12 @@ def forecast_ahead(inputs: RawInputs, model: Forecaster, days: int = 28) -> Data
     dated = [day for day in day_axis(inputs.sales, inputs.calendar) if day.date]
     if not dated:
         raise ValueError("The sales history has no dated day to go on from.")
-    past, last = dated[-STANDARD_FEATURES.reach :], dated[-1].date
+    past, last = dated[-MODEL_TRAILING_FEATURES.reach :], dated[-1].date
     history = priced_history(inputs, past + _days_after(inputs.calendar, last, days))
 
     actual = F.slice(UNITS, 1, len(past)).cast("array<double>")
     extended = F.concat(actual, _predictions(history, model, len(past), days))
-    rows = model_inputs(replace(history, frame=history.frame.withColumn(UNITS, extended)))
+    rows = scorable_days(replace(history, frame=history.frame.withColumn(UNITS, extended)))
     return rows.where((F.col("date") > last) & F.isnotnull(TARGET)).select(
         *SERIES,
         F.datediff("date", F.lit(last)).alias("horizon"),

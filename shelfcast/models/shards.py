@@ -30,7 +30,7 @@ MAX_SHARD_ROWS = 2_500_000
 FAN_IN = 32
 
 # Rows per step inside a task, so that temporary arrays stay in the processor's cache.
-_CHUNK_ROWS = 32_768
+_CHUNK_ROWS = 16_384
 
 
 def chunks(row_count: int, size: int = _CHUNK_ROWS) -> list[slice]:

@@ -28,7 +28,10 @@ from shelfcast.models.shards import chunks
 DRAWS = 2**12
 
 _NO_SPLIT = MAX_BINS - 1
+
+# A split must gain more than rounding could explain, in absolute and in relative terms.
 _MIN_GAIN = 1e-6
+_ROUNDING = 1e-12
 
 
 def leaf_of(matrix: np.ndarray, feature: np.ndarray, cut: np.ndarray) -> np.ndarray:
@@ -77,28 +80,39 @@ class Tree:
         return self.leaf_totals.real / np.maximum(self.leaf_totals.imag + penalty, 1)
 
 
+def _candidate_splits(histogram: np.ndarray, offsets: np.ndarray) -> tuple:
+    """For a cut after each occupied cell: the cell, the totals on its left, and its node's."""
+    cells = np.flatnonzero(histogram.imag > 0)
+    running = np.concatenate([[0], histogram[cells].cumsum()])
+    # The cells of one node and feature form a run, and each run adds up to the whole node.
+    run_starts = np.add.outer(np.arange(0, len(histogram), offsets[-1]), offsets[:-1]).ravel()
+    bounds = np.append(np.searchsorted(cells, run_starts), len(cells))
+    before = np.repeat(running[bounds[:-1]], np.diff(bounds))
+    after = np.repeat(running[bounds[1:]], np.diff(bounds))
+    return cells, running[1:] - before, after - before
+
+
 def _best_splits(histogram: np.ndarray, offsets: np.ndarray, penalty: float) -> tuple:
     """For each node: the feature and bin that most reduce squared error, the gain, the children."""
 
     def explained(totals: np.ndarray) -> np.ndarray:
         return totals.real**2 / np.maximum(totals.imag + penalty, 1)
 
-    cells = histogram.reshape(-1, offsets[-1])
-    nodes = np.arange(len(cells))
-    left = np.hstack([cells[:, start:end].cumsum(axis=1) for start, end in pairwise(offsets)])
-    # A feature that isn't eligible has empty cells; any other one adds up to the whole node.
-    by_feature = left[:, offsets[1:] - 1]
-    whole = by_feature[nodes, by_feature.imag.argmax(axis=1)]
-    right = whole[:, None] - left
-    quality = np.where((left.imag > 0) & (right.imag > 0), explained(left) + explained(right), 0)
-
-    best = quality.argmax(axis=1)
-    gain = quality[nodes, best] - explained(whole)
-    useful = gain > _MIN_GAIN + explained(whole) * 1e-12
+    cells, left, whole = _candidate_splits(histogram, offsets)
+    unsplit = explained(whole)
+    gain = explained(left) + explained(whole - left) - unsplit
+    gains = np.zeros((len(histogram) // offsets[-1], offsets[-1]))
+    gains.put(cells, np.where(gain > _MIN_GAIN + _ROUNDING * unsplit, gain, 0))
+
+    best, best_gain = gains.argmax(axis=1), gains.max(axis=1)
+    split = np.flatnonzero(best_gain)
+    children = np.zeros((len(gains), 2), complex)
+    children[cells // offsets[-1], 0] = whole
+    chosen = np.searchsorted(cells, split * offsets[-1] + best[split])
+    children[split] = np.column_stack([left[chosen], whole[chosen] - left[chosen]])
     feature = np.searchsorted(offsets, best, side="right") - 1
-    kept_left = np.where(useful, left[nodes, best], whole)
-    children = np.column_stack([kept_left, whole - kept_left]).ravel()
-    return feature, np.where(useful, best - offsets[feature], _NO_SPLIT), gain * useful, children
+    cut = np.where(best_gain > 0, best - offsets[feature], _NO_SPLIT)
+    return feature, cut, best_gain, children.ravel()
 
 
 def grow_level(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.columns import PREDICTION, SERIES, SERIES_DAY, TARGET
 from shelfcast.functions.numbers import ColumnOrName, at_least_zero, finite
 from shelfcast.operators.ranking import newest, place_few
+from shelfcast.operators.stacking import aggregate_to_rows
 
 # The sales of a week earlier: the forecast that every model must beat.
 SEASONAL_NAIVE = "lag_7"
@@ -52,8 +53,7 @@ def leaderboard(holdout: DataFrame, predictions: Mapping[str, ColumnOrName]) ->
         )
         for model, prediction in predictions.items()
     ]
-    board = holdout.agg(F.array(*scores).alias("scores")).select(F.inline_outer("scores"))
-    return place_few(board, F.asc_nulls_last("mae"), "model")
+    return place_few(aggregate_to_rows(holdout, scores), F.asc_nulls_last("mae"), "model")
 
 
 def latest_runs(forecasts: DataFrame) -> DataFrame:

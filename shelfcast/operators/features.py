@@ -5,15 +5,16 @@ A stored panel gets them from one window over each series. Raw inputs get the sa
 from the packed histories, with no sort and no shuffle of daily rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.columns import MODEL_FEATURES, SERIES, SERIES_DAY, TARGET
+from shelfcast.columns import EVENT_COLUMNS, MODEL_FEATURES, SERIES, SERIES_DAY, TARGET
+from shelfcast.functions.arrays import quoted
 from shelfcast.functions.dates import calendar_features
 from shelfcast.functions.numbers import finite
-from shelfcast.functions.trailing import STANDARD_FEATURES, TrailingFeatures
+from shelfcast.functions.trailing import MODEL_TRAILING_FEATURES, STANDARD_FEATURES, TrailingFeatures
 from shelfcast.operators.history import SeriesHistory, priced_history
 from shelfcast.operators.panel import spread_history
 from shelfcast.operators.wide import DAY, keep_state
@@ -25,6 +26,25 @@ def add_calendar_features(panel: DataFrame, date: str = "date") -> DataFrame:
     return panel.withColumn(date, F.to_date(date)).withColumns(calendar_features(date))
 
 
+def _derive(
+    rows: DataFrame,
+    features: TrailingFeatures,
+    sales_back: Callable[[int], Column],
+    complete_only: bool = False,
+) -> DataFrame:
+    """Add the features, fetching each earlier value once however many of them use it.
+
+    Completeness is tested on those values, not on the features. Spark would inline every formula
+    into the filter, and the generated method would be too long for the JVM to compile.
+    """
+    earlier = {f"_back_{offset}": sales_back(offset) for offset in features.offsets}
+    rows = rows.withColumns(earlier)
+    if complete_only:
+        rows = rows.dropna(subset=list(earlier))
+    derived = features.derive(lambda offset: F.col(f"_back_{offset}"))
+    return rows.withColumns(derived).drop(*earlier)
+
+
 def add_trailing_features(
     panel: DataFrame,
     features: TrailingFeatures = STANDARD_FEATURES,
@@ -34,18 +54,12 @@ def add_trailing_features(
 ) -> DataFrame:
     """Add lags and rolling statistics of ``target`` within each series.
 
-    Undated rows get null features and count for no other row.
+    Undated rows sort first and offer no value, so they get null features and affect no other row.
     """
-    in_order = Window.partitionBy(*keys).orderBy(F.asc_nulls_last(date))
-    lagged = {}
-
-    def back(rows: int) -> Column:
-        lagged[f"_back_{rows}"] = F.lag("_value", rows).over(in_order)
-        return F.col(f"_back_{rows}")
-
-    derived = _only_where(F.col(date).isNotNull(), features.derive(back))
-    valued = panel.withColumn("_value", finite(F.col(target).cast("double")))
-    return valued.withColumns(lagged).withColumns(derived).drop("_value", *lagged)
+    in_order = Window.partitionBy(*keys).orderBy(date)
+    value = F.when(F.isnotnull(date), finite(F.col(target).cast("double")))
+    valued = panel.withColumn("_value", value)
+    return _derive(valued, features, lambda k: F.lag("_value", k).over(in_order)).drop("_value")
 
 
 def add_features(panel: DataFrame, features: TrailingFeatures = STANDARD_FEATURES) -> DataFrame:
@@ -53,13 +67,21 @@ def add_features(panel: DataFrame, features: TrailingFeatures = STANDARD_FEATURE
     return add_trailing_features(add_calendar_features(panel), features)
 
 
-def history_features(
-    history: SeriesHistory, features: TrailingFeatures = STANDARD_FEATURES
-) -> dict[str, Column]:
-    """Lags and rolling statistics for the rows of ``history.cells()``, by column name."""
+def featured_cells(
+    history: SeriesHistory,
+    features: TrailingFeatures = STANDARD_FEATURES,
+    complete_only: bool = False,
+) -> DataFrame:
+    """``history.cells()`` with lags and rolling statistics; optionally only rows that have all."""
     day = F.col(DAY)
-    derived = features.derive(lambda rows: history.sales_on(day - rows).cast("double"))
-    return _only_where(day < history.dated_days, derived)
+    if history.dated_days < len(history.days):
+        day = F.when(day < history.dated_days, day)
+    cells = history.cells().withColumn("_dated_day", day)
+
+    def sales_back(offset: int) -> Column:
+        return history.sales_on(F.col("_dated_day") - offset).cast("double")
+
+    return _derive(cells, features, sales_back, complete_only)
 
 
 def build_features(
@@ -67,14 +89,20 @@ def build_features(
 ) -> DataFrame:
     """The rows of ``add_features(build_panel(inputs, state))``, derived without a window."""
     history = priced_history(keep_state(inputs, state))
-    panel = spread_history(history, inputs.calendar, history_features(history, features))
-    return add_calendar_features(panel)
+    panel = spread_history(history, inputs.calendar, featured_cells(history, features), features.names)
+    table = add_calendar_features(panel)
+    return table.select(*map(quoted, table.drop(*features.names).columns), *features.names)
+
 
+def scorable_days(history: SeriesHistory) -> DataFrame:
+    """The :func:`scorable_rows` of packed histories, without building the feature table."""
+    cells = featured_cells(history, MODEL_TRAILING_FEATURES, complete_only=True)
+    return model_columns(cells.where(F.isnotnull("sell_price")).withColumns(calendar_features("date")))
 
-def model_inputs(history: SeriesHistory) -> DataFrame:
-    """Series, date, target and model features of every day, complete or not."""
-    derived = {**calendar_features("date"), **history_features(history)}
-    return model_columns(history.cells().withColumns(derived))
+
+def labelled_days(history: SeriesHistory) -> DataFrame:
+    """The :func:`labelled_rows` of packed histories, without building the feature table."""
+    return scorable_days(history).where(F.isnotnull(TARGET))
 
 
 def model_columns(features: DataFrame) -> DataFrame:
@@ -98,8 +126,7 @@ def fully_complete_rows(features: DataFrame) -> DataFrame:
     Event columns are null on ordinary days, so this keeps only days with two events. Prefer
     :func:`labelled_rows` unless that is the intent.
     """
+    # Stated on their own, the tests on the event columns can be pushed down to the calendar.
+    for name in set(EVENT_COLUMNS).intersection(features.columns):
+        features = features.where(F.isnotnull(name))
     return model_columns(features.dropna(how="any"))
-
-
-def _only_where(condition: Column, columns: dict[str, Column]) -> dict[str, Column]:
-    return {name: F.when(condition, value) for name, value in columns.items()}

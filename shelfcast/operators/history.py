@@ -10,7 +10,7 @@ import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.columns import ID_COLUMNS, SERIES, SERIES_WEEK
@@ -25,7 +25,7 @@ UNITS = "_units"
 _PRICES = "_prices"
 
 # Packed rows are small, so sizing partitions by bytes would leave too few tasks for the days.
-CELLS_PER_TASK = 10_000_000
+CELLS_PER_TASK = 20_000_000
 
 
 def _weeks_of(days: Iterable[Day]) -> list[int]:
@@ -38,6 +38,7 @@ class SeriesHistory:
 
     frame: DataFrame
     days: Sequence[Day]
+    series_count: int
     price_columns: Sequence[str] = ()
 
     @property
@@ -81,48 +82,55 @@ class SeriesHistory:
         )
 
 
-def _pack_units(sales: DataFrame, days: Sequence[Day]) -> tuple[DataFrame, int]:
-    present = set(day_columns(sales))
-    units = column_array([day.label if day.label in present else None for day in days], "int")
-    tasks = max(
-        sales.sparkSession.sparkContext.defaultParallelism,
-        math.ceil(sales.count() * len(days) / CELLS_PER_TASK),
-    )
-    return sales.select(*ID_COLUMNS, units.alias(UNITS)).repartition(tasks, *SERIES), tasks
+def _task_count(spark: SparkSession, cells: int) -> int:
+    return max(spark.sparkContext.defaultParallelism, math.ceil(cells / CELLS_PER_TASK))
 
 
-def unpriced_history(sales: DataFrame, calendar: DataFrame) -> SeriesHistory:
-    """Pack the day columns in date order, for jobs that need no prices."""
-    days = day_axis(sales, calendar)
-    packed, _ = _pack_units(sales, days)
-    return SeriesHistory(packed, days)
+def unpriced_history(
+    sales: DataFrame, calendar: DataFrame, days: Sequence[Day] | None = None
+) -> SeriesHistory:
+    """Pack the day columns in date order, partitioned by series.
+
+    ``days`` defaults to all day columns. A subset reads only those columns, and a day without
+    a column has null sales.
+    """
+    days = day_axis(sales, calendar) if days is None else days
+    present = set(day_columns(sales))
+    units = column_array([day.label if day.label in present else None for day in days], "int")
+    series_count = sales.count()
+    tasks = _task_count(sales.sparkSession, series_count * len(days))
+    packed = sales.select(*ID_COLUMNS, units.alias(UNITS)).repartition(tasks, *SERIES)
+    return SeriesHistory(packed, days, series_count)
 
 
 def priced_history(inputs: RawInputs, days: Sequence[Day] | None = None) -> SeriesHistory:
-    """Pack the day columns in date order and attach each series' weekly prices.
+    """An :func:`unpriced_history` with each series' weekly prices attached.
 
-    ``days`` defaults to all day columns. A subset reads only those columns, and a day without
-    a column has null sales. Copies of a price row count once, NaN and infinite prices become
-    null, and two different rows for one series and week make the job fail.
+    Copies of a price row count once, NaN and infinite prices become null, and two different rows
+    for one series and week make the job fail.
     """
     sales, calendar, prices = inputs
-    days = day_axis(sales, calendar) if days is None else days
-    packed, tasks = _pack_units(sales, days)
+    history = unpriced_history(sales, calendar, days)
+    tasks = _task_count(sales.sparkSession, history.series_count * len(history.days))
 
     schemas.require_columns(prices, schemas.PRICES, "the price table")
     price_columns = [name for name in prices.columns if name not in SERIES_WEEK]
-    weeks = literal_array(_weeks_of(days), "long")
+    weeks = literal_array(_weeks_of(history.days), "long")
     week = F.col("wm_yr_wk").cast("long")
     # The filter and the set bound each group by the number of weeks, on the map side already.
-    entries = F.collect_set(F.struct(week, F.struct(*map(quoted, price_columns))))
+    entries = F.collect_set(F.struct(week.alias("week"), F.struct(*map(quoted, price_columns))))
+    one_per_week = F.size(F.array_distinct(entries["week"])) == F.size(entries)
+    conflict = F.format_string("The price table has different rows for one week of %s, %s.", *SERIES)
+    by_week = F.when(one_per_week, F.map_from_entries(entries)).otherwise(F.raise_error(conflict))
     by_series = (
         prices.where(index_in(weeks, week) >= 0)
         .withColumn("sell_price", finite(F.col("sell_price").cast("double")))
         .groupBy(*SERIES)
-        .agg(F.map_from_entries(entries).alias(_PRICES))
+        .agg(by_week.alias(_PRICES))
         .repartition(tasks, *SERIES)
     )
     # Prices compress so well that their file size would tempt Spark into a huge broadcast.
-    joined = packed.join(by_series.hint("merge"), list(SERIES), "left")
+    joined = history.frame.join(by_series.hint("merge"), list(SERIES), "left")
     in_week_order = F.transform(weeks, lambda key: F.try_element_at(_PRICES, key))
-    return SeriesHistory(joined.withColumn(_PRICES, in_week_order), days, price_columns)
+    priced = joined.withColumn(_PRICES, in_week_order)
+    return replace(history, frame=priced, price_columns=price_columns)

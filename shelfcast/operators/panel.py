@@ -1,9 +1,8 @@
 """The daily panel: one row per store, item and day, with calendar fields and the week's price."""
 
-from collections.abc import Mapping
-from dataclasses import replace
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import ID_COLUMNS, SERIES, SERIES_WEEK
@@ -26,15 +25,20 @@ def build_panel(inputs: RawInputs, state: str | None = None) -> DataFrame:
 
 
 def spread_history(
-    history: SeriesHistory, calendar: DataFrame, derived: Mapping[str, Column] | None = None
+    history: SeriesHistory,
+    calendar: DataFrame,
+    cells: DataFrame | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Spread packed histories into panel rows, adding ``derived`` columns that read the arrays."""
-    derived = dict(derived or {})
+    """Spread packed histories into panel rows.
+
+    To carry derived columns along, pass ``history.cells()`` with them added, and ``keep`` them.
+    """
     leading = [*ID_COLUMNS, "d", "sales"]
     from_calendar = [quoted(name) for name in calendar.columns if name != "d"]
-    trailing = [*map(quoted, history.price_columns), *derived]
+    trailing = [*map(quoted, history.price_columns), *keep]
 
-    cells = history.cells().withColumns(derived).select(DAY, *leading, *trailing)
+    cells = (history.cells() if cells is None else cells).select(DAY, *leading, *trailing)
     # Packing the history has checked that this side has at most one row per day column.
     days = F.broadcast(calendar_of(calendar, [day.label for day in history.days]).drop("d"))
     return cells.join(days, DAY, "left").select(*leading, *from_calendar, *trailing)
@@ -48,12 +52,15 @@ def distinct_prices(prices: DataFrame) -> DataFrame:
 def first_rows(inputs: RawInputs, count: int = 5) -> DataFrame:
     """The panel's first rows by store, item, date and day label, numbered as ``place``.
 
-    They can only belong to the first ``count`` series, so only those are spread over days.
+    They can only belong to the first ``count`` series. A scan of the ids finds those, and only
+    their rows are read in full.
     """
+    sales, calendar, prices = inputs
+    first = sales.select(*SERIES).orderBy(*SERIES).take(count)
+    stores, items = (F.col(key).isin([series[key] for series in first]) for key in SERIES)
+    leading = RawInputs(sales.where(stores & items), calendar, prices.where(stores & items))
+    rows = priced_history(leading).cells().select(*SERIES, "d", "date", "sales", "sell_price")
     order = [*SERIES, F.asc_nulls_last("date"), "d"]
-    history = priced_history(inputs)
-    leading = replace(history, frame=history.frame.orderBy(*SERIES).limit(count))
-    rows = leading.cells().select(*SERIES, "d", "date", "sales", "sell_price")
     return place_few(rows.orderBy(*order).limit(count), *order).select("place", *rows.columns)
 
 

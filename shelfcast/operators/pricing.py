@@ -10,6 +10,7 @@ from shelfcast.columns import SERIES
 from shelfcast.functions.arrays import literal_array
 from shelfcast.functions.numbers import correlation, pair_count, total, varies
 from shelfcast.operators.history import SeriesHistory
+from shelfcast.operators.stacking import aggregate_to_rows
 from shelfcast.operators.wide import DAY
 
 _LOCATION_LEVELS = {"state": "state_id", "store": "store_id"}
@@ -32,8 +33,7 @@ def correlation_matrix(
             value.alias("correlation"),
         )
 
-    entries = F.array(*[entry(a, b) for a, b in product(columns, repeat=2)])
-    return panel.agg(entries.alias("entries")).select(F.inline_outer("entries"))
+    return aggregate_to_rows(panel, [entry(a, b) for a, b in product(columns, repeat=2)])
 
 
 def price_correlation_by(panel: DataFrame, group: str) -> DataFrame:

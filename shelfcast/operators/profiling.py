@@ -2,12 +2,13 @@
 
 from collections import defaultdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast import defaults
 from shelfcast.functions.arrays import column_array, literal_array, quoted
 from shelfcast.functions.numbers import total
+from shelfcast.operators.stacking import aggregate_to_rows
 from shelfcast.sources.literal import literal_frame
 
 FLOATING_TYPES = ("float", "double")
@@ -95,22 +96,22 @@ def categorical_columns(table: DataFrame, limit: int = defaults.CATEGORY_LIMIT)
     )
 
 
-def approx_cardinality(table: DataFrame, relative_error: float = 0.01) -> DataFrame:
+def approx_cardinality(table: DataFrame, precision_bits: int = 15) -> DataFrame:
     """One row per column: its exact ``filled_rows`` and a HyperLogLog ``distinct_estimate``.
 
-    It takes one scan, and only fixed-size sketches are shuffled. ``relative_error`` is the
-    standard deviation of the estimate.
+    It takes one scan, and only fixed-size sketches are shuffled. At the default precision the
+    estimate's standard error is about 0.6 percent.
     """
-    hashes = [
-        F.when(~F.expr(_is_missing(name, data_type)), F.xxhash64(quoted(name)))
-        for name, data_type in table.dtypes
-    ]
-    counts = (
-        table.select(F.posexplode(F.array(*hashes)).alias("position", "hash"))
-        .groupBy("position")
-        .agg(
-            F.count("hash").alias("filled_rows"),
-            F.approx_count_distinct("hash", relative_error).alias("distinct_estimate"),
+
+    def profile(name: str, data_type: str) -> Column:
+        filled = ~F.expr(_is_missing(name, data_type))
+        sketch = F.hll_sketch_agg(F.when(filled, F.xxhash64(quoted(name))), precision_bits)
+        # A merged sketch is estimated from its registers alone, whatever order the rows came in.
+        estimate = F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count_if(filled).alias("filled_rows"),
+            estimate.alias("distinct_estimate"),
         )
-    )
-    return _per_column(counts, table.columns)
+
+    return aggregate_to_rows(table, [profile(*column) for column in table.dtypes])

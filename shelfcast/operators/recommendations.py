@@ -38,6 +38,15 @@ def recommend(
     )
 
 
+def as_responses(recommendations: DataFrame) -> DataFrame:
+    """Recommendations as the records that clients receive, with the figures under ``metrics``."""
+    metrics = F.struct(
+        F.col(PREDICTION).alias("predicted_sales_next_day"), "optimized_inventory_to_stock"
+    )
+    head = [*SERIES, "date_consulted", "historical_sales_sample"]
+    return recommendations.select(*head, metrics.alias("metrics"), "business_action")
+
+
 def one_series(rows: DataFrame, store_id: str, item_id: str) -> DataFrame:
     """The rows of one store and item. The filter reaches the scan of a stored table."""
     return rows.where((F.col("store_id") == store_id) & (F.col("item_id") == item_id))

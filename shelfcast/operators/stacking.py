@@ -1,9 +1,9 @@
-"""Putting the results of one analysis on several tables into a single frame."""
+"""Putting several results into a single frame."""
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -15,3 +15,8 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def stack(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     """The rows of all frames, each led by its frame's name in the column ``label``."""
     return union_all(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())
+
+
+def aggregate_to_rows(table: DataFrame, rows: Iterable[Column]) -> DataFrame:
+    """One output row for each struct of aggregates, all computed in one pass over the table."""
+    return table.agg(F.array(*rows).alias("rows")).select(F.inline_outer("rows"))

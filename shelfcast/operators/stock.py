@@ -137,7 +137,7 @@ def empirical_safety_factor(
     Real errors have heavier tails than the normal curve that the plan assumes. The quantile comes
     from a mergeable sketch whose rank is off by at most one part in ``accuracy``.
     """
-    score = -F.col("error") / F.col(SPREAD)
+    score = (F.col(TARGET) - at_least_zero(PREDICTION)) / F.col(SPREAD)
     return (
         scored_runs(forecasts)
         .where(finite(SPREAD) > 0)

@@ -7,6 +7,7 @@ from shelfcast.columns import EVENT_COLUMNS, ID_COLUMNS, SERIES, SERIES_WEEK
 from shelfcast.functions.arrays import quoted
 from shelfcast.functions.numbers import total
 from shelfcast.operators.profiling import count_unexpected_duplicates
+from shelfcast.operators.stacking import aggregate_to_rows
 from shelfcast.operators.wide import calendar_of, day_axis, keep_state
 from shelfcast.sources import schemas
 from shelfcast.sources.literal import literal_frame
@@ -100,4 +101,4 @@ def validate_panel(panel: DataFrame) -> DataFrame:
     for index, name in enumerate(names):
         nulls = total("length") - total(f"filled_{index}")
         metrics.append(_metric(f"nulls:{name}", nulls, passed=name in _NULLS_ARE_NORMAL or nulls == 0))
-    return series.agg(F.array(*metrics).alias("metrics")).select(F.inline("metrics"))
+    return aggregate_to_rows(series, metrics)

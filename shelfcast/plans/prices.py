@@ -10,14 +10,12 @@ from shelfcast.operators.panel import distinct_prices
 from shelfcast.operators.ranking import newest
 from shelfcast.plans.merges import merge_newest
 from shelfcast.sources import schemas
-from shelfcast.sources.sliced import SlicedTable, by_hash, by_month
+from shelfcast.sources.sliced import SlicedTable, by_date, by_hash
 from shelfcast.sources.workspace import checkpointed
 
 # Of two edits to one price, the greater by these columns stands.
 CHANGE_ORDER = ("changed_at", "change_id")
 
-_WEEK_BUCKETS = 16
-
 
 def _edits(changes: DataFrame) -> DataFrame:
     price = F.when(~F.col("withdrawn"), finite("sell_price"))
@@ -25,14 +23,14 @@ def _edits(changes: DataFrame) -> DataFrame:
 
 
 class PriceBook:
-    """The stored weekly prices.
+    """The stored weekly prices, with the weeks dealt into ``buckets`` slices.
 
     A withdrawn price stays stored as a hidden marker, so that an older edit that arrives late
     can't bring it back.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = SlicedTable(spark, path, by_hash("wm_yr_wk", buckets=_WEEK_BUCKETS))
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 8):
+        self.table = SlicedTable(spark, path, by_hash("wm_yr_wk", buckets=buckets))
 
     def initialize(self, prices: DataFrame) -> None:
         """Start from a price table, counting copies of a row once."""
@@ -53,8 +51,8 @@ class PriceBook:
 class RepricedPanel:
     """A stored panel whose prices can be corrected without building it again."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = SlicedTable(spark, path, by_month("date"))
+    def __init__(self, spark: SparkSession, path: str, period: str = "month"):
+        self.table = SlicedTable(spark, path, by_date("date", period))
 
     def initialize(self, panel: DataFrame) -> None:
         """Store the panel with the prices that it has."""
@@ -63,7 +61,7 @@ class RepricedPanel:
     def reprice(self, changes: DataFrame) -> DataFrame:
         """Apply the log of edits so far, and return the days whose price moved.
 
-        Finding those days reads a few columns. Only the months that hold one are rewritten.
+        Finding those days reads a few columns. Only the slices that hold one are rewritten.
         """
         panel = self.table.read()
         edits = newest(_edits(changes), SERIES_WEEK, CHANGE_ORDER).select(
@@ -75,12 +73,12 @@ class RepricedPanel:
             .withColumnRenamed("sell_price", "old_price")
             .select(*SERIES, "d", "date", "sales", "old_price", "new_price")
         )
-        months = self.table.slices_of(moved)
-        if months:
+        slices = self.table.slices_of(moved)
+        if slices:
             price = F.when(F.col("edited"), F.col("new_price")).otherwise(F.col("sell_price"))
-            matched = self.table.read(months).join(edits, list(SERIES_WEEK), "left")
+            matched = self.table.read(slices).join(edits, list(SERIES_WEEK), "left")
             corrected = matched.withColumn("sell_price", price).select(*map(quoted, panel.columns))
-            self.table.replace(corrected, months)
+            self.table.replace(corrected, slices)
         return moved
 
     def read(self) -> DataFrame:

@@ -6,19 +6,20 @@ from shelfcast.columns import SERIES_DAY
 from shelfcast.operators import feed
 from shelfcast.operators.history import SeriesHistory
 from shelfcast.plans.merges import merge_newest
-from shelfcast.sources.sliced import SlicedTable, by_month
+from shelfcast.sources.sliced import SlicedTable, by_date, period_for
 
 
 class SalesHistory:
     """One row per series and day. Each row remembers the report that set it, if one did."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = SlicedTable(spark, path, by_month("date"))
+        self.table = SlicedTable(spark, path, by_date("date", "month"))
 
     def initialize(self, history: SeriesHistory) -> None:
         """Start from the dated cells of the wide history, unknown ones included."""
         cells = history.cells().dropna(subset="date")
-        self.table.overwrite(cells.select(*SERIES_DAY, "sales", *feed.unreported()))
+        figures = cells.select(*SERIES_DAY, "sales", *feed.unreported())
+        self.table.overwrite(figures, by_date("date", period_for(history.series_count)))
 
     def merge(self, figures: DataFrame) -> None:
         """Apply a batch of ``feed.sales_figures``. Batches may come in any order, and again."""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators.features import build_features, labelled_rows, model_inputs
+from shelfcast.operators.features import labelled_days, scorable_days
 from shelfcast.operators.history import priced_history
 from shelfcast.operators.panel import build_panel
 from shelfcast.operators.split import TimeSplit, split_by_time
@@ -30,8 +30,8 @@ def stored_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored feature table of all states."""
-    return store(build_features(raw_inputs(spark, data_dir)), "features")
+    """The stored feature table of all states, with just the columns and rows that models use."""
+    return store(scorable_days(priced_history(raw_inputs(spark, data_dir))), "features")
 
 
 def standard_split(spark: SparkSession, data_dir: str) -> TimeSplit:
@@ -41,4 +41,4 @@ def standard_split(spark: SparkSession, data_dir: str) -> TimeSplit:
     are far smaller than the features, and deriving these again takes no shuffle.
     """
     history = priced_history(raw_inputs(spark, data_dir)).checkpointed()
-    return split_by_time(labelled_rows(model_inputs(history)))
+    return split_by_time(labelled_days(history))

@@ -36,7 +36,7 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_complete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model features and the target of every row that can be scored."""
-    return features.scorable_rows(features.model_inputs(priced_history(raw_inputs(spark, data_dir))))
+    return features.scorable_days(priced_history(raw_inputs(spark, data_dir)))
 
 
 def fully_complete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,8 +92,8 @@ def parquet_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 def _daily_rows(spark: SparkSession, data_dir: str, trailing: TrailingFeatures) -> DataFrame:
     tables = RetailTables(spark, data_dir)
     history = unpriced_history(tables.sales_wide(), tables.calendar())
-    derived = features.history_features(history, trailing)
-    return history.cells().withColumns(derived).select(*SERIES, "d", "date", "sales", *derived)
+    cells = features.featured_cells(history, trailing)
+    return cells.select(*SERIES, "d", "date", "sales", *trailing.names)
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,8 +75,8 @@ SELECT '{table}' AS table_name, column_name, min_value, max_value, CASE
     WHEN min_value >= -2147483648 AND max_value <= 2147483647 THEN 'int'
     ELSE 'bigint' END AS narrow_type
 FROM (
-    SELECT *, CASE WHEN facts.type <> 'DOUBLE' THEN facts.low::BIGINT END AS min_value,
-        CASE WHEN facts.type <> 'DOUBLE' THEN facts.high::BIGINT END AS max_value
+    SELECT *, CASE WHEN facts.type <> 'DOUBLE' THEN try(facts.low::BIGINT) END AS min_value,
+        CASE WHEN facts.type <> 'DOUBLE' THEN try(facts.high::BIGINT) END AS max_value
     FROM (
         SELECT struct_pack(type := typeof(min(COLUMNS(*))),
             low := min(COLUMNS(*))::VARCHAR, high := max(COLUMNS(*))::VARCHAR)

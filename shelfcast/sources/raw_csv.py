@@ -24,7 +24,12 @@ _DIALECT = {
 
 # A malformed value or a part with another header stops the read. Moving the null marker out of
 # the way keeps quoted empty text apart from an empty field, which is still read as null.
-_STRICT = {"mode": "FAILFAST", "enforceSchema": False, "nullValue": "\N{OBJECT REPLACEMENT CHARACTER}"}
+_STRICT = {
+    "mode": "FAILFAST",
+    "enforceSchema": False,
+    "enableDateTimeParsingFallback": False,
+    "nullValue": "\N{OBJECT REPLACEMENT CHARACTER}",
+}
 
 
 def read_raw_csv(

@@ -8,7 +8,7 @@ from shelfcast.operators.accuracy import FORECAST_KEY, daily_errors
 from shelfcast.operators.stock import plan_inventory
 from shelfcast.plans.merges import merge_newest
 from shelfcast.sources import schemas
-from shelfcast.sources.sliced import SlicedTable, by_hash, by_week
+from shelfcast.sources.sliced import by_date, by_hash
 from shelfcast.streaming.jobs import InboxJob
 
 
@@ -26,7 +26,7 @@ class CurrentRecommendations(InboxJob):
         buckets: int = 8,
     ):
         super().__init__(spark, inbox, folder)
-        self.current = SlicedTable(spark, f"{folder}/current", by_hash(*SERIES, buckets=buckets))
+        self.current = self.table("current", by_hash(*SERIES, buckets=buckets))
         self._costs = costs
 
     def process(self, batch: DataFrame) -> None:
@@ -44,15 +44,15 @@ class ForecastErrorMonitor(InboxJob):
 
     schema = schemas.DELIVERED_FORECASTS
 
-    def __init__(self, spark: SparkSession, inbox: str, folder: str):
+    def __init__(self, spark: SparkSession, inbox: str, folder: str, period: str = "week"):
         super().__init__(spark, inbox, folder)
-        self.runs = SlicedTable(spark, f"{folder}/runs", by_week("date"))
-        self.errors = SlicedTable(spark, f"{folder}/errors", by_week("date"))
+        self.runs = self.table("runs", by_date("date", period))
+        self.errors = self.table("errors", by_date("date", period))
 
     def process(self, batch: DataFrame) -> None:
         runs = batch.select(*FORECAST_KEY, "forecast_id", TARGET, PREDICTION)
-        weeks = merge_newest(self.runs, runs, FORECAST_KEY, ["forecast_id"])
-        self.errors.replace(daily_errors(self.runs.read(weeks)), weeks)
+        slices = merge_newest(self.runs, runs, FORECAST_KEY, ["forecast_id"])
+        self.errors.replace(daily_errors(self.runs.read(slices)), slices)
 
     def read(self) -> DataFrame:
         return self.errors.read()

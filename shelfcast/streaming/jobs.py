@@ -3,7 +3,8 @@
 Stores report days or weeks late and nothing may be dropped, so no watermark could ever free a
 state store. The jobs keep their state in sliced tables instead. A batch costs only the slices
 that it touches, and every handler is idempotent, which makes Spark's at-least-once replay of a
-failed batch exactly-once in effect.
+failed batch exactly-once in effect. Jobs that slice by time take a ``period``: 'week' by default,
+and 'day' once a day holds a million rows or so.
 """
 
 from abc import ABC, abstractmethod
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.sources import schemas
+from shelfcast.sources.sliced import SlicedTable
 
 
 class InboxJob(ABC):
@@ -26,6 +28,10 @@ class InboxJob(ABC):
         self.inbox = inbox
         self.folder = folder
 
+    def table(self, name: str, slice_by: str) -> SlicedTable:
+        """One of the job's tables."""
+        return SlicedTable(self.spark, f"{self.folder}/{name}", slice_by)
+
     @abstractmethod
     def process(self, batch: DataFrame) -> None:
         """Bring the stored tables up to date with one batch. Safe to repeat."""

@@ -4,13 +4,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.columns import SERIES, SERIES_DAY, SERIES_WEEK
+from shelfcast.functions.arrays import index_in
 from shelfcast.functions.trailing import STANDARD_FEATURES, TrailingFeatures
 from shelfcast.operators import feed
 from shelfcast.operators.joins import lookup_join
 from shelfcast.operators.panel import distinct_prices
 from shelfcast.plans.merges import insert_new, merge_newest
 from shelfcast.sources import schemas
-from shelfcast.sources.sliced import SlicedTable, by_hash, by_utc_week, by_week
+from shelfcast.sources.sliced import by_date, by_hash, by_time
 from shelfcast.streaming.jobs import InboxJob
 
 _CALENDAR_FIELDS = ("wm_yr_wk", "event_name_1")
@@ -25,10 +26,12 @@ class ReportLanding(InboxJob):
 
     schema = schemas.SALES_FEED
 
-    def __init__(self, inbox: str, folder: str, calendar: DataFrame, prices: DataFrame):
+    def __init__(
+        self, inbox: str, folder: str, calendar: DataFrame, prices: DataFrame, period: str = "week"
+    ):
         super().__init__(calendar.sparkSession, inbox, folder)
-        self.landed = SlicedTable(self.spark, f"{folder}/landed", by_utc_week("reported_at"))
-        self.quarantine = SlicedTable(self.spark, f"{folder}/quarantine", by_utc_week("reported_at"))
+        self.landed = self.table("landed", by_time("reported_at", period))
+        self.quarantine = self.table("quarantine", by_time("reported_at", period))
         self._days = feed.calendar_by_date(calendar, _CALENDAR_FIELDS)
         self._prices = prices.select(*schemas.PRICES)
 
@@ -52,16 +55,16 @@ class StoreDailySales(InboxJob):
 
     schema = schemas.SALES_FEED
 
-    def __init__(self, inbox: str, folder: str, calendar: DataFrame):
+    def __init__(self, inbox: str, folder: str, calendar: DataFrame, period: str = "week"):
         super().__init__(calendar.sparkSession, inbox, folder)
-        self.winners = SlicedTable(self.spark, f"{folder}/winners", by_week("date"))
-        self.totals = SlicedTable(self.spark, f"{folder}/totals", by_week("date"))
+        self.winners = self.table("winners", by_date("date", period))
+        self.totals = self.table("totals", by_date("date", period))
         self._days = feed.calendar_by_date(calendar)
 
     def process(self, batch: DataFrame) -> None:
         figures = feed.sales_figures(batch, self._days)
-        weeks = merge_newest(self.winners, figures, SERIES_DAY, feed.REPORT_ORDER)
-        self.totals.replace(feed.store_day_totals(self.winners.read(weeks)), weeks)
+        slices = merge_newest(self.winners, figures, SERIES_DAY, feed.REPORT_ORDER)
+        self.totals.replace(feed.store_day_totals(self.winners.read(slices)), slices)
 
     def read(self) -> DataFrame:
         return self.totals.read()
@@ -85,7 +88,7 @@ class NextDayFeatures(InboxJob):
         buckets: int = 8,
     ):
         super().__init__(calendar.sparkSession, inbox, folder)
-        self.series = SlicedTable(self.spark, f"{folder}/series", by_hash(*SERIES, buckets=buckets))
+        self.series = self.table("series", by_hash(*SERIES, buckets=buckets))
         self._days = feed.calendar_by_date(calendar)
         self._features = features
 
@@ -125,13 +128,11 @@ class NextDayFeatures(InboxJob):
             .agg(F.collect_list("report").alias("recent"))
         )
 
-        def back(days: int) -> Column:
+        def sales_back(days: Column) -> Column:
             date = F.date_sub("next_date", days)
-            reported = F.try_element_at(F.col("sales_by_date"), date).cast("double")
-            return F.when(date >= F.col("first_date"), F.coalesce(reported, F.lit(0.0)))
+            reported = F.get("recent", index_in(F.col("recent.date"), date))["sales"]
+            return F.when(date >= F.col("first_date"), F.coalesce(reported, F.lit(0)).cast("double"))
 
-        return (
-            state.withColumn("sales_by_date", F.map_from_arrays("recent.date", "recent.sales"))
-            .withColumns(self._features.derive(back))
-            .drop("sales_by_date")
-        )
+        earlier = F.transform(F.sequence(F.lit(1), F.lit(self._features.reach)), sales_back)
+        derived = self._features.derive(lambda days: F.get("earlier", days - 1))
+        return state.withColumn("earlier", earlier).withColumns(derived).drop("earlier")

@@ -6,7 +6,7 @@ from shelfcast.columns import SERIES
 from shelfcast.operators.recommendations import hourly_traffic
 from shelfcast.plans.merges import insert_new
 from shelfcast.sources import schemas
-from shelfcast.sources.sliced import SlicedTable, by_utc_week
+from shelfcast.sources.sliced import by_time
 from shelfcast.sources.workspace import checkpointed
 from shelfcast.streaming.jobs import InboxJob
 
@@ -15,21 +15,21 @@ class LookupTrafficMonitor(InboxJob):
     """Keeps hourly counts of requests, of misses against ``known``, and of series found.
 
     Distinct counts don't add up across batches, so the requests are kept, once each, and the
-    hours of the weeks that a batch touches are counted again.
+    hours of the slices that a batch touches are counted again.
     """
 
     schema = schemas.STOCK_REQUESTS
 
-    def __init__(self, inbox: str, folder: str, known: DataFrame):
+    def __init__(self, inbox: str, folder: str, known: DataFrame, period: str = "week"):
         super().__init__(known.sparkSession, inbox, folder)
-        self.requests = SlicedTable(self.spark, f"{folder}/requests", by_utc_week("requested_at"))
-        self.hours = SlicedTable(self.spark, f"{folder}/hours", by_utc_week("hour_start"))
+        self.requests = self.table("requests", by_time("requested_at", period))
+        self.hours = self.table("hours", by_time("hour_start", period))
         self._known = checkpointed(known.select(*SERIES).distinct())
 
     def process(self, batch: DataFrame) -> None:
         asked = batch.select("request_id", *SERIES, "requested_at").distinct()
-        weeks = insert_new(self.requests, asked, ["request_id"])
-        self.hours.replace(hourly_traffic(self.requests.read(weeks), self._known), weeks)
+        slices = insert_new(self.requests, asked, ["request_id"])
+        self.hours.replace(hourly_traffic(self.requests.read(slices), self._known), slices)
 
     def read(self) -> DataFrame:
         return self.hours.read()

@@ -1,6 +1,8 @@
 """Helpers for building small tables and comparing results."""
 
 import datetime
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -10,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from shelfcast.sources import schemas
 from shelfcast.sources.literal import literal_frame
+from shelfcast.sources.tables import RawInputs
 
 FIRST_DATE = datetime.date(2020, 1, 4)
 
@@ -77,3 +80,39 @@ def _canonical(result: DataFrame | pa.Table) -> pa.Table:
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     order = [(field.name, "ascending") for field in exact_first]
     return pa.table(columns, names=table.column_names).sort_by(order)
+
+
+def small_inputs(spark, series: dict[str, list], prices=None, calendar_days: int = 0) -> RawInputs:
+    """Raw inputs for store CA_1, from each item's daily sales and ``(item, week, price)`` rows.
+
+    Weeks are numbered from 1. Without ``prices``, every item costs 2 in every week.
+    """
+    length = len(next(iter(series.values())))
+    numbers = range(1, max(length, calendar_days) + 1)
+    days = [(f"d_{number}", day(number), (number + 6) // 7) for number in numbers]
+    if prices is None:
+        prices = [(item, week, 2.0) for item in series for week in {week for *_, week in days}]
+    wide = {**schemas.SALES_IDS, **{label: "int" for label, *_ in days[:length]}}
+    rows = [(item, item, "DEPT", "CAT", "CA_1", "CA", *units) for item, units in series.items()]
+    return RawInputs(
+        frame(spark, wide, rows),
+        frame(spark, schemas.CALENDAR_KEYS, days),
+        frame(spark, schemas.PRICES, [("CA_1", *price) for price in prices]),
+    )
+
+
+def data_files(folder) -> dict[str, int]:
+    """The Parquet files under a folder, with the times at which they were written."""
+    return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
+
+
+@contextmanager
+def settings(spark, values: dict) -> Iterator[None]:
+    """Apply session settings that are otherwise unset, for the length of a block."""
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name in values:
+            spark.conf.unset(name)
