@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from shelfcast import defaults
 from shelfcast.columns import MODEL_FEATURES, PREDICTION, TARGET
-from shelfcast.sources.files import require_path
+from shelfcast.sources.files import require_path, require_replaceable
 
 # Maps a matrix with one row per example and one column per feature to one value per row.
 Predict = Callable[[np.ndarray], np.ndarray]
@@ -142,6 +142,7 @@ class _ForecasterReader(MLReader):
 
 def save_model(model: MLWritable, path: str) -> None:
     """Save a fitted model in place of any earlier one."""
+    require_replaceable(SparkSession.active(), path, own_names="metadata|data|stages")
     model.write().overwrite().save(path)
 
 
@@ -151,6 +152,16 @@ def load_model(spark: SparkSession, path: str) -> Transformer:
     return DefaultParamsReader.loadParamsInstance(path, spark)
 
 
+def settings_of(estimator: Estimator | Transformer) -> dict:
+    """The settings of any estimator as plain values, equal for equally configured ones."""
+    if isinstance(estimator, SalesRegressor):
+        return estimator.settings
+    if isinstance(estimator, Pipeline):
+        return {type(stage).__name__: settings_of(stage) for stage in estimator.getStages()}
+    given = [param for param in estimator.params if estimator.isSet(param)]
+    return {param.name: estimator.getOrDefault(param) for param in given}
+
+
 def from_mllib(regressor: Predictor, features: Sequence[str] = MODEL_FEATURES) -> Pipeline:
     """Adapt an MLlib regressor, so that every job that takes an estimator accepts it."""
     columns = {

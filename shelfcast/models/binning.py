@@ -61,8 +61,10 @@ def binned_rows(rows: DataFrame, features: Sequence[str], max_bins: int) -> Iter
 
     def to_bins(shard: tuple) -> tuple:
         hashes, matrix, sales = shard
-        bins = [np.searchsorted(cuts, values).astype(np.uint8) for cuts, values in zip(edges, matrix.T)]
-        return hashes, np.stack(bins, axis=1), sales
+        bins = np.empty(matrix.shape, np.uint8)
+        for feature, cuts in enumerate(edges):
+            bins[:, feature] = np.searchsorted(cuts, matrix[:, feature])
+        return hashes, bins, sales
 
     with ExitStack() as held:
         with cached(training_shards(rows, features)) as raw:

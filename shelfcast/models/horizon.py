@@ -1,7 +1,7 @@
 """Forecasting past the end of the history, by feeding each day's prediction into the next."""
 
 import datetime
-from collections.abc import Sequence
+from collections.abc import Callable
 from dataclasses import replace
 
 import numpy as np
@@ -37,8 +37,10 @@ def _predictions(history: SeriesHistory, model: Forecaster, past: int, ahead: in
     def roll_forward(recent: pa.Array, known: pa.Array) -> pa.Array:
         sales = list(list_matrix(recent, trailing.reach).T)
         for day in np.split(list_matrix(known, ahead * len(_KNOWN_AHEAD)).T, ahead):
-            values = trailing.derive(lambda rows: sales[-rows], np.sqrt) | dict(zip(_KNOWN_AHEAD, day))
-            sales.append(predict(np.stack([values[name] for name in features], 1, dtype=np.float32)))
+            values = dict(zip(_KNOWN_AHEAD, day, strict=True))
+            values.update(trailing.derive(lambda offset: sales[-offset], np.sqrt))
+            matrix = np.stack([values[name] for name in features], axis=1, dtype=np.float32)
+            sales.append(predict(matrix))
         return list_column(np.column_stack(sales[-ahead:]))
 
     def known_on(day: Column) -> Column:
@@ -46,8 +48,8 @@ def _predictions(history: SeriesHistory, model: Forecaster, past: int, ahead: in
         values["sell_price"] = history.prices_on(day)["sell_price"]
         return F.array(*[values[name].cast("double") for name in _KNOWN_AHEAD])
 
-    def over(days: Sequence[int], value) -> Column:
-        return F.transform(F.sequence(F.lit(days[0]), F.lit(days[-1])), lambda day: value(day))
+    def over(days: range, value: Callable[[Column], Column]) -> Column:
+        return F.transform(F.sequence(F.lit(days[0]), F.lit(days[-1])), value)
 
     recent = over(range(past - trailing.reach, past), history.sales_on).cast("array<double>")
     return roll_forward(recent, F.flatten(over(range(past, past + ahead), known_on)))

@@ -42,7 +42,8 @@ class StoreModels(Model):
         self.features = tuple(features)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        weighted = [F.get("weights", index) * term for index, term in enumerate(_terms(self.features))]
+        terms = _terms(self.features)
+        weighted = [F.get("weights", index) * term for index, term in enumerate(terms)]
         sales = F.when(F.isnull("weights"), F.col(SEASONAL_NAIVE)).otherwise(reduce(add, weighted))
         matched = lookup_join(dataset, self.coefficients, ["store_id"], ["item_id", "date"])
         return matched.select(

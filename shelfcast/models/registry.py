@@ -4,11 +4,11 @@ import datetime
 import json
 import uuid
 
-from pyspark.ml import Estimator, Pipeline, Transformer
+from pyspark.ml import Estimator, Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.models.base import SalesRegressor, load_model, save_model
+from shelfcast.models.base import load_model, save_model, settings_of
 from shelfcast.operators.accuracy import SEASONAL_NAIVE, forecast_error, mean_absolute_error
 from shelfcast.operators.split import TimeSplit
 from shelfcast.sources import schemas
@@ -27,15 +27,6 @@ _RUN = {
 }
 
 
-def _settings(estimator: Estimator | Transformer) -> dict:
-    if isinstance(estimator, SalesRegressor):
-        return estimator.settings
-    if isinstance(estimator, Pipeline):
-        return {type(stage).__name__: _settings(stage) for stage in estimator.getStages()}
-    given = [param for param in estimator.params if estimator.isSet(param)]
-    return {param.name: estimator.getOrDefault(param) for param in given}
-
-
 class ModelRegistry:
     """Numbered model versions under one folder. Versions never change, and promotions are logged.
 
@@ -63,7 +54,7 @@ class ModelRegistry:
         )
         run = {
             "model": name,
-            "settings": json.dumps(_settings(estimator), sort_keys=True),
+            "settings": json.dumps(settings_of(estimator), sort_keys=True),
             "train_rows": split.train.count(),
             **errors.first().asDict(),
             "cut_date": split.cut_date.isoformat(),
@@ -107,7 +98,7 @@ class ModelRegistry:
         return load_model(self._spark, f"{self._folder}/{self._run(version)['location']}")
 
     def runs(self) -> DataFrame:
-        """One row per version: its settings as JSON, its holdout errors, and whether it's promoted."""
+        """One row per version: its settings as JSON, its errors, and whether it is promoted."""
         promoted = self.promoted_version
         rows = [
             (

@@ -13,7 +13,6 @@ scatter adds both.
 from abc import abstractmethod
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 from pyspark import RDD
@@ -57,7 +56,8 @@ class Tree:
     def __init__(self, random: np.random.Generator, feature_count: int, feature_share: float = 1):
         # Row hashes times this odd number give the draws, so a row's weight is the same anywhere.
         self.scrambler = random.integers(2**32, dtype=np.uint32) | np.uint32(1)
-        self.eligible = random.permutation(feature_count)[: max(int(feature_count * feature_share), 1)]
+        sample_size = max(int(feature_count * feature_share), 1)
+        self.eligible = random.permutation(feature_count)[:sample_size]
         self.feature = np.zeros(1, np.uint16)
         self.cut = np.full(1, _NO_SPLIT, np.uint8)
         self.gain = np.zeros(1)
@@ -209,7 +209,7 @@ class TreeEnsemble(Forecaster):
 
 @dataclass(eq=False, kw_only=True)
 class TreeRegressor(SalesRegressor):
-    """An estimator of a tree ensemble. Its result doesn't depend on how the rows are partitioned."""
+    """An estimator of a tree ensemble, whose result doesn't depend on the partitioning."""
 
     max_bins: int = MAX_BINS
 

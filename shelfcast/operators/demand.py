@@ -16,6 +16,7 @@ from shelfcast.functions.numbers import correlation, total
 from shelfcast.operators.ranking import place_few, place_many
 from shelfcast.operators.stacking import stack
 from shelfcast.operators.wide import DAY, calendar_of, day_columns, sales_cells
+from shelfcast.sources.literal import literal_frame
 from shelfcast.sources.workspace import checkpointed
 
 
@@ -51,7 +52,7 @@ def lowest_sales_days(totals: DataFrame, count: int = 15) -> DataFrame:
 def weekday_sales(totals: DataFrame) -> DataFrame:
     """Mean sales per cell for each weekday, Monday to Sunday; null for a weekday without any."""
     seen = totals.select(F.weekday("date").alias("weekday"), "units", "known")
-    week = totals.sparkSession.range(7, numPartitions=1).select(F.col("id").cast("int").alias("weekday"))
+    week = literal_frame(totals.sparkSession, zip(range(7)), "weekday int")
     return (
         seen.unionByName(week, allowMissingColumns=True)
         .groupBy("weekday")

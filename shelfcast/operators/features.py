@@ -14,7 +14,11 @@ from shelfcast.columns import EVENT_COLUMNS, MODEL_FEATURES, SERIES, SERIES_DAY,
 from shelfcast.functions.arrays import quoted
 from shelfcast.functions.dates import calendar_features
 from shelfcast.functions.numbers import finite
-from shelfcast.functions.trailing import MODEL_TRAILING_FEATURES, STANDARD_FEATURES, TrailingFeatures
+from shelfcast.functions.trailing import (
+    MODEL_TRAILING_FEATURES,
+    STANDARD_FEATURES,
+    TrailingFeatures,
+)
 from shelfcast.operators.history import SeriesHistory, priced_history
 from shelfcast.operators.panel import spread_history
 from shelfcast.operators.wide import DAY, keep_state
@@ -89,15 +93,16 @@ def build_features(
 ) -> DataFrame:
     """The rows of ``add_features(build_panel(inputs, state))``, derived without a window."""
     history = priced_history(keep_state(inputs, state))
-    panel = spread_history(history, inputs.calendar, featured_cells(history, features), features.names)
-    table = add_calendar_features(panel)
+    cells = featured_cells(history, features)
+    table = add_calendar_features(spread_history(history, inputs.calendar, cells, features.names))
     return table.select(*map(quoted, table.drop(*features.names).columns), *features.names)
 
 
 def scorable_days(history: SeriesHistory) -> DataFrame:
     """The :func:`scorable_rows` of packed histories, without building the feature table."""
     cells = featured_cells(history, MODEL_TRAILING_FEATURES, complete_only=True)
-    return model_columns(cells.where(F.isnotnull("sell_price")).withColumns(calendar_features("date")))
+    priced = cells.where(F.isnotnull("sell_price"))
+    return model_columns(priced.withColumns(calendar_features("date")))
 
 
 def labelled_days(history: SeriesHistory) -> DataFrame:

@@ -120,7 +120,7 @@ def priced_history(inputs: RawInputs, days: Sequence[Day] | None = None) -> Seri
     # The filter and the set bound each group by the number of weeks, on the map side already.
     entries = F.collect_set(F.struct(week.alias("week"), F.struct(*map(quoted, price_columns))))
     one_per_week = F.size(F.array_distinct(entries["week"])) == F.size(entries)
-    conflict = F.format_string("The price table has different rows for one week of %s, %s.", *SERIES)
+    conflict = F.format_string("The prices have different rows for one week of %s, %s.", *SERIES)
     by_week = F.when(one_per_week, F.map_from_entries(entries)).otherwise(F.raise_error(conflict))
     by_series = (
         prices.where(index_in(weeks, week) >= 0)

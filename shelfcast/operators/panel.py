@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import ID_COLUMNS, SERIES, SERIES_WEEK
-from shelfcast.functions.arrays import literal_array, quoted
+from shelfcast.functions.arrays import quoted
 from shelfcast.functions.numbers import finite
 from shelfcast.operators.history import SeriesHistory, priced_history
 from shelfcast.operators.ranking import place_few
 from shelfcast.operators.wide import DAY, calendar_of, day_columns, keep_state
+from shelfcast.sources.literal import literal_frame
 from shelfcast.sources.tables import RawInputs
 
 
@@ -71,8 +72,8 @@ def panel_column_sources(inputs: RawInputs) -> list[DataFrame]:
     values can read one row per series and one per day instead of their product.
     """
     sales, calendar, prices = inputs
-    labels = day_columns(sales)
-    days = sales.limit(1).select(F.explode(literal_array(labels, "string")).alias("d"))
+    labels = [] if sales.select("id").isEmpty() else day_columns(sales)
+    days = literal_frame(sales.sparkSession, zip(labels), "d string")
     price_columns = map(quoted, prices.drop(*SERIES_WEEK).columns)
     return [
         sales.select(*ID_COLUMNS).where(F.lit(bool(labels))),

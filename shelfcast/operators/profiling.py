@@ -21,7 +21,8 @@ def _is_missing(name: str, data_type: str) -> str:
 
 def _per_column(counts: DataFrame, names: list[str]) -> DataFrame:
     """Name the rows of ``counts`` by their ``position``; a column without a row gets zeros."""
-    columns = literal_frame(counts.sparkSession, enumerate(names), "position int, column_name string")
+    ddl = "position int, column_name string"
+    columns = literal_frame(counts.sparkSession, enumerate(names), ddl)
     return columns.join(counts, "position", "left").drop("position").fillna(0)
 
 

@@ -100,5 +100,6 @@ def validate_panel(panel: DataFrame) -> DataFrame:
     ]
     for index, name in enumerate(names):
         nulls = total("length") - total(f"filled_{index}")
-        metrics.append(_metric(f"nulls:{name}", nulls, passed=name in _NULLS_ARE_NORMAL or nulls == 0))
+        passed = True if name in _NULLS_ARE_NORMAL else nulls == 0
+        metrics.append(_metric(f"nulls:{name}", nulls, passed=passed))
     return aggregate_to_rows(series, metrics)

@@ -10,22 +10,19 @@ before it, so changing a cost rate redoes the plan and what follows, and nothing
 import hashlib
 import logging
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
+from functools import partial
+from typing import NamedTuple
 
+from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast import defaults
-from shelfcast.columns import MODEL_FEATURES, SERIES_DAY, TARGET
 from shelfcast.functions.stock import STANDARD_COSTS, Costs
-from shelfcast.models.base import SalesRegressor, load_model, save_model
-from shelfcast.operators.features import add_features, labelled_rows
-from shelfcast.operators.panel import build_panel
-from shelfcast.operators.recommendations import PLAN_COLUMNS, recommend
-from shelfcast.operators.split import split_by_time
-from shelfcast.operators.stock import PLAN_INPUTS, plan_inventory
-from shelfcast.plans.scoring import score_history
-from shelfcast.sources.files import exists, publish_record, read_record
-from shelfcast.sources.parquet import read_table, write_table
+from shelfcast.models.base import settings_of
+from shelfcast.plans import stages
+from shelfcast.sources import files
+from shelfcast.sources.parquet import read_table
 from shelfcast.sources.tables import RawInputs
 
 RECEIPT = "_FINISHED.json"
@@ -33,36 +30,37 @@ RECEIPT = "_FINISHED.json"
 log = logging.getLogger(__name__)
 
 
-class _Stages:
-    """Runs stages in order, skipping each one whose receipt is still valid."""
+class _Stage(NamedTuple):
+    path: str
+    write: Callable[[str], object]
+    settings: object = None
 
-    def __init__(self, spark: SparkSession):
-        self._spark = spark
-        self._previous_run = None
 
-    def ensure(self, path: str, write: Callable[[], object], *settings: object) -> None:
-        wanted = {"settings": repr(settings), "after": self._previous_run}
-        receipt_path = f"{path}/{RECEIPT}"
-        receipt = read_record(self._spark, receipt_path) if exists(self._spark, receipt_path) else {}
-        if wanted.items() <= receipt.items():
-            log.info("Keeping %s", path)
-        else:
-            log.info("Writing %s", path)
-            write()
-            receipt = {**wanted, "run": uuid.uuid4().hex}
-            publish_record(self._spark, receipt_path, receipt)
-        self._previous_run = receipt["run"]
-
-    def table(
-        self, path: str, rows: Callable[[], DataFrame], *settings: object, needs: Iterable[str] = ()
-    ) -> DataFrame:
-        self.ensure(path, lambda: write_table(rows(), path), *settings)
-        return read_table(self._spark, path, "a finished stage", needs)
+def _input_fingerprint(inputs: RawInputs) -> str:
+    """Changes whenever a raw file is added, removed or replaced."""
+    digest = hashlib.sha256()
+    for table in inputs:
+        names = sorted(table.inputFiles())
+        # Part files get new names when rewritten; a single file keeps its name but not its time.
+        times = [files.modified_at(table.sparkSession, name) for name in names[:1]]
+        digest.update(repr((names, times)).encode())
+    return digest.hexdigest()
 
 
-def _origin(inputs: RawInputs) -> str:
-    files = sorted(name for frame in inputs for name in frame.inputFiles())
-    return hashlib.sha256("\n".join(files).encode()).hexdigest()
+def _finish(spark: SparkSession, stage: _Stage, upstream: str) -> str:
+    """Run a stage unless its receipt is still valid, and return the id of the run that stands."""
+    wanted = {"settings": repr(stage.settings), "upstream": upstream}
+    receipt_path = f"{stage.path}/{RECEIPT}"
+    if files.exists(spark, receipt_path):
+        receipt = files.read_record(spark, receipt_path)
+        if wanted.items() <= receipt.items():
+            log.info("Keeping %s", stage.path)
+            return receipt["run"]
+    log.info("Writing %s", stage.path)
+    stage.write(stage.path)
+    run = uuid.uuid4().hex
+    files.publish_record(spark, receipt_path, {**wanted, "run": run})
+    return run
 
 
 def run_chain(
@@ -70,7 +68,7 @@ def run_chain(
     folder: str,
     state: str | None = defaults.STATE,
     costs: Costs = STANDARD_COSTS,
-    estimator: SalesRegressor | None = None,
+    estimator: Estimator | None = None,
     models_folder: str | None = None,
     keep: tuple[str, ...] = (),
 ) -> DataFrame:
@@ -81,34 +79,29 @@ def run_chain(
     the mean of the last seven days is the forecast. ``keep`` names plan columns to add to the
     recommendations.
 
-    Inputs are recognised by their file names. If new data replaces old under the same names,
-    use a new ``folder``.
+    Inputs are recognised by the files that they read. To run on the same files filtered or
+    otherwise prepared in another way, use another ``folder``.
     """
     spark = inputs.sales.sparkSession
-    stages = _Stages(spark)
-    panel = stages.table(
-        f"{folder}/panel",
-        lambda: build_panel(inputs, state),
-        state or None,
-        _origin(inputs),
-        needs=(*SERIES_DAY, TARGET, "sell_price"),
-    )
-    features = stages.table(
-        f"{folder}/features", lambda: add_features(panel), needs=(*SERIES_DAY, TARGET, *MODEL_FEATURES)
-    )
-
-    model_path = f"{models_folder or folder}/model"
-
-    def fit() -> None:
-        save_model(estimator.fit(split_by_time(labelled_rows(features)).train), model_path)
-
-    def score() -> DataFrame:
-        return score_history(features, load_model(spark, model_path) if estimator else None)
-
-    if estimator:
-        stages.ensure(model_path, fit, estimator)
-    forecast = stages.table(f"{folder}/forecast", score, needs=PLAN_INPUTS)
-    plan = stages.table(
-        f"{folder}/plan", lambda: plan_inventory(forecast, costs), costs, needs=(*PLAN_COLUMNS, *keep)
+    panel, features, forecast, plan, answers = (
+        f"{folder}/{name}" for name in ("panel", "features", "forecast", "plan", "recommendations")
     )
-    return stages.table(f"{folder}/recommendations", lambda: recommend(plan, keep), keep)
+    chain = [
+        _Stage(panel, partial(stages.write_panel, inputs, state=state), state or None),
+        _Stage(features, partial(stages.write_features, spark, panel)),
+    ]
+    model = None
+    if estimator is not None:
+        model = f"{models_folder or folder}/model"
+        fit = partial(stages.write_model, spark, features, estimator=estimator)
+        chain.append(_Stage(model, fit, settings_of(estimator)))
+    chain += [
+        _Stage(forecast, partial(stages.write_forecast, spark, features, model)),
+        _Stage(plan, partial(stages.write_plan, spark, forecast, costs=costs), costs),
+        _Stage(answers, partial(stages.write_recommendations, spark, plan, keep=keep), keep),
+    ]
+
+    upstream = _input_fingerprint(inputs)
+    for stage in chain:
+        upstream = _finish(spark, stage, upstream)
+    return read_table(spark, answers, "the recommendations")

@@ -17,7 +17,8 @@ class Intake(NamedTuple):
 
 def _store(accepted: DataFrame, quarantined: DataFrame, folder: str) -> Intake:
     return Intake(
-        write_table(accepted, f"{folder}/accepted"), write_table(quarantined, f"{folder}/quarantine")
+        write_table(accepted, f"{folder}/accepted"),
+        write_table(quarantined, f"{folder}/quarantine"),
     )
 
 

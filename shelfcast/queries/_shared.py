@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators.features import labelled_days, scorable_days
 from shelfcast.operators.history import priced_history
-from shelfcast.operators.panel import build_panel
 from shelfcast.operators.split import TimeSplit, split_by_time
+from shelfcast.plans.stages import write_panel
 from shelfcast.sources.parquet import write_table
 from shelfcast.sources.tables import RawInputs, RetailTables
 from shelfcast.sources.workspace import new_folder
@@ -24,14 +24,18 @@ def store(rows: DataFrame, name: str) -> DataFrame:
     return write_table(rows, new_folder(rows.sparkSession, name))
 
 
-def stored_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored panel of all states."""
-    return store(build_panel(raw_inputs(spark, data_dir)), "panel")
+def store_panel(spark: SparkSession, data_dir: str) -> str:
+    """Store the panel of all states, and return its path."""
+    path = new_folder(spark, "panel")
+    write_panel(raw_inputs(spark, data_dir), path)
+    return path
 
 
-def stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored feature table of all states, with just the columns and rows that models use."""
-    return store(scorable_days(priced_history(raw_inputs(spark, data_dir))), "features")
+def store_features(spark: SparkSession, data_dir: str) -> str:
+    """Store the rows and columns of the feature table that models use, and return its path."""
+    path = new_folder(spark, "features")
+    write_table(scorable_days(priced_history(raw_inputs(spark, data_dir))), path)
+    return path
 
 
 def standard_split(spark: SparkSession, data_dir: str) -> TimeSplit:

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import demand, pricing, wide
 from shelfcast.operators.history import priced_history
-from shelfcast.queries._shared import raw_inputs, store, stored_panel
+from shelfcast.plans import stages
+from shelfcast.queries._shared import raw_inputs, store_panel
 from shelfcast.sources.tables import RetailTables
+from shelfcast.sources.workspace import new_folder
 
 
 def _day_totals(spark: SparkSession, data_dir: str, *by: str) -> DataFrame:
@@ -23,7 +25,8 @@ def _priced_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole demand analysis over the stored panel, and store it as one report."""
-    return store(demand.demand_report(stored_panel(spark, data_dir)), "demand-report")
+    panel_path = store_panel(spark, data_dir)
+    return stages.write_demand_report(spark, panel_path, new_folder(spark, "demand-report"))
 
 
 def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -127,6 +127,9 @@ SELECT dept_id, count(DISTINCT id) AS series_count, count(*) AS week_count,
 FROM centred GROUP BY dept_id
 """
 
+_LOCATION_IDS = {"all": "'ALL'", "state": "state_id", "store": "store_id"}
+_PRODUCT_IDS = {"all": "'ALL'", "category": "cat_id", "department": "dept_id"}
+
 HIERARCHY_TOTALS = f"WITH panel AS ({shared.PANEL})" + " UNION ALL ".join(
     f"""
     SELECT '{location_level}' AS location_level, {location} AS location_id,
@@ -134,8 +137,8 @@ HIERARCHY_TOTALS = f"WITH panel AS ({shared.PANEL})" + " UNION ALL ".join(
         {_UNITS} AS units, coalesce(sum(sales * sell_price), 0) AS revenue
     FROM panel WHERE wm_yr_wk IS NOT NULL GROUP BY ALL
     """
-    for location_level, location in (("all", "'ALL'"), ("state", "state_id"), ("store", "store_id"))
-    for product_level, product in (("all", "'ALL'"), ("category", "cat_id"), ("department", "dept_id"))
+    for location_level, location in _LOCATION_IDS.items()
+    for product_level, product in _PRODUCT_IDS.items()
 )
 
 DEMAND_REPORT = f"""

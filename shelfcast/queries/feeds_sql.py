@@ -52,7 +52,8 @@ WHERE report_id NOT IN (SELECT report_id FROM ({shared.VALID_REPORTS})) GROUP BY
 
 FEED_ZERO_FILL = f"""
 WITH winners AS ({shared.WINNING_REPORTS}),
-    series AS (SELECT store_id, item_id FROM sales_wide UNION SELECT store_id, item_id FROM winners),
+    series AS (
+        SELECT store_id, item_id FROM sales_wide UNION SELECT store_id, item_id FROM winners),
     new_days AS (
         SELECT list(date) FROM retail_calendar
         WHERE date > (SELECT max(date) FROM ({shared.DATED_SALES}))

@@ -16,12 +16,11 @@ from shelfcast.models.neural import DEEP_LAYERS, NeuralNetwork
 from shelfcast.models.per_store import PerStoreRidge
 from shelfcast.models.registry import ModelRegistry
 from shelfcast.operators import accuracy
-from shelfcast.operators.features import labelled_rows
 from shelfcast.operators.ranking import place_few
-from shelfcast.operators.split import TimeSplit, split_by_time
+from shelfcast.operators.split import TimeSplit
 from shelfcast.operators.stock import plan_inventory
-from shelfcast.plans.scoring import score_history, score_holdout
-from shelfcast.queries._shared import raw_inputs, standard_split, store, stored_features
+from shelfcast.plans import stages
+from shelfcast.queries._shared import raw_inputs, standard_split, store_features
 from shelfcast.sources.literal import literal_frame
 from shelfcast.sources.tables import RetailTables
 from shelfcast.sources.workspace import new_folder
@@ -41,12 +40,6 @@ def _fit_and_forecast(estimator: Estimator, split: TimeSplit, *extra: str) -> Da
     return _holdout_predictions(estimator.fit(split.train), split, *extra)
 
 
-def _saved_and_loaded(spark: SparkSession, model: Transformer) -> Transformer:
-    path = new_folder(spark, "model")
-    save_model(model, path)
-    return load_model(spark, path)
-
-
 def naive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the holdout with the sales of a week earlier."""
     return accuracy.naive_forecast(standard_split(spark, data_dir).holdout)
@@ -96,21 +89,22 @@ def per_store_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saved_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the routine model, and forecast the holdout with the loaded copy."""
-    split = standard_split(spark, data_dir)
-    return _holdout_predictions(_saved_and_loaded(spark, scoring_model().fit(split.train)), split)
+    split, model_path = standard_split(spark, data_dir), new_folder(spark, "model")
+    save_model(scoring_model().fit(split.train), model_path)
+    return _holdout_predictions(load_model(spark, model_path), split)
 
 
 def batch_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the whole stored history with a saved model, add service-level stock, and store it."""
-    features = stored_features(spark, data_dir)
-    model = scoring_model().fit(split_by_time(labelled_rows(features)).train)
-    return store(score_history(features, _saved_and_loaded(spark, model)), "forecast")
+    features_path, model_path = store_features(spark, data_dir), new_folder(spark, "model")
+    stages.write_model(spark, features_path, model_path, scoring_model())
+    return stages.write_forecast(spark, features_path, model_path, new_folder(spark, "forecast"))
 
 
 def holdout_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the neural regressor, and store its holdout forecast with a 20 percent stock buffer."""
-    split = split_by_time(labelled_rows(stored_features(spark, data_dir)))
-    return store(score_holdout(split.holdout, NeuralNetwork().fit(split.train)), "forecast")
+    features_path, path = store_features(spark, data_dir), new_folder(spark, "forecast")
+    return stages.write_holdout_forecast(spark, features_path, path, NeuralNetwork())
 
 
 def recursive_forecast(spark: SparkSession, data_dir: str, days: int = 28) -> DataFrame:
@@ -127,7 +121,7 @@ def next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place the naive forecast, the forest and the boosted trees by their error on one holdout."""
-    split = split_by_time(labelled_rows(stored_features(spark, data_dir)))
+    split = stages.read_split(spark, store_features(spark, data_dir))
     estimators = {"random_forest": RandomForest(), "boosted_trees": BoostedTrees()}
     return experiments.compare_models(split, estimators)
 

@@ -8,7 +8,8 @@ from shelfcast.functions.trailing import TrailingFeatures
 from shelfcast.operators import features, panel, wide
 from shelfcast.operators.history import priced_history, unpriced_history
 from shelfcast.operators.quantiles import bin_edges
-from shelfcast.queries._shared import raw_inputs, standard_split, store, stored_panel
+from shelfcast.plans import stages
+from shelfcast.queries._shared import raw_inputs, standard_split, store, store_panel
 from shelfcast.sources.raw_csv import read_raw_csv, write_raw_csv
 from shelfcast.sources.tables import RetailTables
 from shelfcast.sources.workspace import new_folder
@@ -16,7 +17,7 @@ from shelfcast.sources.workspace import new_folder
 
 def retail_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the panel of all states: each day's sales, calendar fields and price."""
-    return stored_panel(spark, data_dir)
+    return stages.write_panel(raw_inputs(spark, data_dir), new_folder(spark, "panel"))
 
 
 def state_panel_from_csv(
@@ -26,12 +27,12 @@ def state_panel_from_csv(
     folder = new_folder(spark, "raw-csv")
     write_raw_csv(raw_inputs(spark, data_dir), folder)
     inputs = read_raw_csv(spark, folder, line_breaks=True)
-    return store(panel.build_panel(inputs, state), "state-panel")
+    return stages.write_panel(inputs, new_folder(spark, "state-panel"), state)
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add calendar fields, lags and trailing statistics to the stored panel, and store that."""
-    return store(features.add_features(stored_panel(spark, data_dir)), "features")
+    return stages.write_features(spark, store_panel(spark, data_dir), new_folder(spark, "features"))
 
 
 def feature_complete_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ from shelfcast.operators import coverage, narrowing, profiling, validation
 from shelfcast.operators.history import priced_history, unpriced_history
 from shelfcast.operators.panel import build_panel, first_rows, panel_column_sources
 from shelfcast.operators.stacking import stack, union_all
-from shelfcast.queries._shared import raw_inputs, store, stored_panel
+from shelfcast.plans import stages
+from shelfcast.queries._shared import raw_inputs, store, store_panel
 from shelfcast.sources.literal import literal_frame
 from shelfcast.sources.tables import RetailTables
 
@@ -23,7 +24,7 @@ def source_compatibility(
 
 def panel_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the stored panel's schema, shape, nulls, dates, series lengths and repeated rows."""
-    return validation.validate_panel(stored_panel(spark, data_dir))
+    return validation.validate_panel(stages.read_panel(spark, store_panel(spark, data_dir)))
 
 
 def narrow_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +44,7 @@ def narrow_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def categorical_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say which text columns of calendar, prices and panel have few enough values to be categories."""
+    """Say which text columns of calendar, prices and panel have few values, as categories do."""
     inputs = raw_inputs(spark, data_dir)
     profiles = {
         "retail_calendar": profiling.categorical_columns(inputs.calendar),

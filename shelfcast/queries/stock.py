@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.columns import PREDICTION, SERIES_DAY
 from shelfcast.models.boosting import scoring_model
 from shelfcast.operators import recommendations, stock
-from shelfcast.plans import planning
+from shelfcast.plans import stages
 from shelfcast.plans.chain import run_chain
 from shelfcast.queries._shared import raw_inputs
 from shelfcast.sources.tables import RetailTables
@@ -56,14 +56,14 @@ def critical_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 def inventory_plan(spark: SparkSession, data_dir: str, plan_path: str | None = None) -> DataFrame:
     """Turn the delivered forecasts into the stored newsvendor plan."""
     forecast_path = RetailTables(spark, data_dir).path("outside_forecasts")
-    return planning.write_plan(spark, forecast_path, plan_path or new_folder(spark, "plan"))
+    return stages.write_plan(spark, forecast_path, plan_path or new_folder(spark, "plan"))
 
 
 def latest_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store how many units to hold of every store and item, from the stored plan's newest rows."""
     folder = new_folder(spark, "planning")
     inventory_plan(spark, data_dir, f"{folder}/plan")
-    return planning.write_recommendations(spark, f"{folder}/plan", f"{folder}/recommendations")
+    return stages.write_recommendations(spark, f"{folder}/plan", f"{folder}/recommendations")
 
 
 def recommendation_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +80,8 @@ def hot_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_stock_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """The units and shelf value that each store is asked to hold, by category."""
     tables = RetailTables(spark, data_dir)
-    return recommendations.stock_value(stock.plan_inventory(tables.forecasts()), tables.sales_wide())
+    plan = stock.plan_inventory(tables.forecasts())
+    return recommendations.stock_value(plan, tables.sales_wide())
 
 
 def cost_scenario_plan(spark: SparkSession, data_dir: str) -> DataFrame:

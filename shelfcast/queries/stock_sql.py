@@ -91,7 +91,8 @@ WITH RECURSIVE newton AS (
         UNION ALL
         SELECT scenario, critical_ratio,
             z + (critical_ratio - 0.5) * sqrt(2 * pi()) * exp(z * z / 2) - list_sum([
-                pow(z, 2 * k + 1) * pow(2, k) * gamma(k + 1) / gamma(2 * k + 2) FOR k IN range(80)]),
+                pow(z, 2 * k + 1) * pow(2, k) * gamma(k + 1) / gamma(2 * k + 2)
+                FOR k IN range(80)]),
             step + 1
         FROM newton WHERE step < 40),
     settings AS (SELECT list(newton) FROM newton WHERE step = 40),

@@ -62,7 +62,7 @@ def stream_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_lookup_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep hourly counts of recommendation requests, their misses and the series that they found."""
+    """Keep hourly counts of recommendation requests, of misses and of the series found."""
     tables = RetailTables(spark, data_dir)
     job = LookupTrafficMonitor(*_inbox_and_folder(spark, "lookup-traffic"), tables.forecasts())
     return job.replay(arrival_batches(tables.stock_requests(), "request_id", BATCHES))

@@ -16,7 +16,8 @@ FROM ({shared.WINNING_REPORTS}) GROUP BY ALL
 
 _DAYS_THROUGH_TOMORROW = f"""
 WITH winners AS ({shared.WINNING_REPORTS}),
-    spans AS (SELECT store_id, item_id, min(date) AS low, max(date) AS high FROM winners GROUP BY ALL)
+    spans AS (
+        SELECT store_id, item_id, min(date) AS low, max(date) AS high FROM winners GROUP BY ALL)
 SELECT store_id, item_id, date, coalesce(sales, 0) AS sales, date > high AS is_next
 FROM (SELECT *, low + unnest(range(high - low + 2))::INT AS date FROM spans)
 LEFT JOIN winners USING (store_id, item_id, date)

@@ -1,10 +1,15 @@
 """Small bookkeeping files on whichever Hadoop file system holds the data."""
 
 import json
+import re
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+# Markers, receipts, checksums and staging folders that writers leave beside their output.
+_BOOKKEEPING = r"_.*|\..*\.crc|\.spark-staging-.*"
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -33,6 +38,23 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def modified_at(spark: SparkSession, uri: str) -> int:
+    """When a file, named as ``DataFrame.inputFiles`` names it, was last written."""
+    file_system, location = _locate(spark, unquote(uri))
+    return file_system.getFileStatus(location).getModificationTime()
+
+
+def require_replaceable(spark: SparkSession, path: str, own_names: str) -> str:
+    """Return ``path`` if it holds nothing but earlier output, which matches ``own_names``.
+
+    Spark's overwrite mode empties whatever folder it is given, so a mistyped path must be caught.
+    """
+    for name in list_names(spark, path):
+        if not re.fullmatch(f"{own_names}|{_BOOKKEEPING}", name):
+            raise FileExistsError(f"Will not replace {path}: {name} in it is not earlier output.")
+    return path
+
+
 def read_record(spark: SparkSession, path: str) -> dict:
     """Read a file written by :func:`publish_record`."""
     file_system, location = _locate(spark, path)

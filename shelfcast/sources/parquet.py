@@ -1,10 +1,10 @@
 """Parquet tables, the form in which one stage hands its result to the next."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.sources.files import require_path
+from shelfcast.sources.files import require_path, require_replaceable
 from shelfcast.sources.schemas import require_columns
 
 
@@ -16,9 +16,9 @@ def read_table(
     return require_columns(frame, required, f"{what} at {path}")
 
 
-def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write Snappy Parquet in place of any earlier output, and return the stored rows."""
-    frame.write.parquet(
-        path, mode="overwrite", compression="snappy", partitionBy=list(partition_by) or None
-    )
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+def write_table(frame: DataFrame, path: str) -> DataFrame:
+    """Write Snappy Parquet in place of any earlier table, and return the stored rows."""
+    spark = frame.sparkSession
+    require_replaceable(spark, path, own_names=r"part-.*\.parquet")
+    frame.write.parquet(path, mode="overwrite", compression="snappy")
+    return spark.read.schema(frame.schema).parquet(path)

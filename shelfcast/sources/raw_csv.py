@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.sources import schemas
-from shelfcast.sources.files import require_path
+from shelfcast.sources.files import require_path, require_replaceable
 from shelfcast.sources.tables import RawInputs
 
 # The customary names of the three raw files.
@@ -60,4 +60,5 @@ def read_raw_csv(
 def write_raw_csv(inputs: RawInputs, folder: str) -> None:
     """Export the three tables in the form that :func:`read_raw_csv` reads back unchanged."""
     for frame, name in zip(inputs, (SALES_FILE, CALENDAR_FILE, PRICES_FILE), strict=True):
-        frame.write.options(**_DIALECT).csv(f"{folder}/{name}", mode="overwrite")
+        path = require_replaceable(frame.sparkSession, f"{folder}/{name}", r"part-.*\.csv")
+        frame.write.options(**_DIALECT).csv(path, mode="overwrite")

@@ -51,7 +51,7 @@ class ReportLanding(InboxJob):
 
 
 class StoreDailySales(InboxJob):
-    """Keeps each store's daily totals current. A correction replaces the figure that it corrects."""
+    """Keeps each store's daily totals current. A correction replaces the earlier figure."""
 
     schema = schemas.SALES_FEED
 
@@ -130,8 +130,8 @@ class NextDayFeatures(InboxJob):
 
         def sales_back(days: Column) -> Column:
             date = F.date_sub("next_date", days)
-            reported = F.get("recent", index_in(F.col("recent.date"), date))["sales"]
-            return F.when(date >= F.col("first_date"), F.coalesce(reported, F.lit(0)).cast("double"))
+            reported = F.get("recent", index_in(F.col("recent.date"), date))["sales"].cast("double")
+            return F.when(date >= F.col("first_date"), F.coalesce(reported, F.lit(0.0)))
 
         earlier = F.transform(F.sequence(F.lit(1), F.lit(self._features.reach)), sales_back)
         derived = self._features.derive(lambda days: F.get("earlier", days - 1))

@@ -114,7 +114,8 @@ def _sales(chance: random.Random) -> tuple:
     fixed = {"never sold": 0, "never counted": None, "steady": 3}
 
     def cell(item: str) -> int | None:
-        return fixed.get(item, chance.choices([0, 1, 2, 7, -3, 70_000, None], [40, 20, 20, 15, 3, 1, 1])[0])
+        (units,) = chance.choices([0, 1, 2, 7, -3, 70_000, None], [40, 20, 20, 15, 3, 1, 1])
+        return fixed.get(item, units)
 
     rows = [
         (f"{item}_{store}", item, f"{cat}_1", cat, store, state, *(cell(item) for _ in labels))

@@ -7,8 +7,9 @@ import pytest
 from shelfcast import cli
 from shelfcast.functions.stock import Costs
 from shelfcast.models.boosting import BoostedTrees
-from shelfcast.plans import chain
-from shelfcast.sources.raw_csv import write_raw_csv
+from shelfcast.plans import chain, stages
+from shelfcast.sources import files
+from shelfcast.sources.raw_csv import PRICES_FILE, read_raw_csv, write_raw_csv
 from tests.support import data_files, rows_of, small_inputs
 
 STAGES = ("panel", "features", "model", "forecast", "plan", "recommendations")
@@ -24,14 +25,16 @@ def files_by_stage(folder):
 
 
 def rewritten(before, folder):
-    return [stage for stage, files in files_by_stage(folder).items() if files != before[stage]]
+    return [stage for stage, now in files_by_stage(folder).items() if now != before[stage]]
 
 
 def test_a_stopped_run_resumes_from_the_saved_model(inputs, tmp_path, monkeypatch):
     def run(folder):
-        return rows_of(chain.run_chain(inputs, str(folder), estimator=BoostedTrees(rounds=2, max_depth=2)))
+        return rows_of(
+            chain.run_chain(inputs, str(folder), estimator=BoostedTrees(rounds=2, max_depth=2))
+        )
 
-    publish = chain.publish_record
+    publish = files.publish_record
 
     def stop_before_the_forecast_is_confirmed(spark, path, receipt):
         if "/forecast/" in path:
@@ -40,7 +43,7 @@ def test_a_stopped_run_resumes_from_the_saved_model(inputs, tmp_path, monkeypatc
 
     folder = tmp_path / "stopped"
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(chain, "publish_record", stop_before_the_forecast_is_confirmed)
+        patch.setattr(files, "publish_record", stop_before_the_forecast_is_confirmed)
         run(folder)
     before = files_by_stage(folder)
     assert before["forecast"]
@@ -62,6 +65,35 @@ def test_a_changed_setting_redoes_its_stage_and_the_later_ones(inputs, tmp_path)
     assert stages_run(costs=Costs(0.1, 0.2), state="") == every_table
 
 
+def test_a_raw_file_that_is_replaced_under_its_name_starts_the_chain_again(spark, inputs, tmp_path):
+    raw = tmp_path / "raw files"
+    write_raw_csv(inputs._replace(prices=inputs.prices.coalesce(1)), str(raw))
+
+    def stock():
+        result = chain.run_chain(read_raw_csv(spark, str(raw)), str(tmp_path / "work"))
+        return rows_of(result.where("item_id = 'A'"), "optimized_inventory_to_stock")
+
+    assert stock() == [(3,)]
+    before = files_by_stage(tmp_path / "work")
+    next((raw / PRICES_FILE).glob("part-*")).touch()
+    assert stock() == [(3,)]
+    assert "panel" in rewritten(before, tmp_path / "work")
+
+
+def test_each_stage_names_its_missing_input(spark, inputs, tmp_path):
+    panel, features, model, output = (str(tmp_path / name) for name in "abcd")
+    with pytest.raises(FileNotFoundError, match="the panel"):
+        stages.write_features(spark, panel, features)
+    with pytest.raises(FileNotFoundError, match="the panel"):
+        stages.write_demand_report(spark, panel, output)
+    with pytest.raises(FileNotFoundError, match="the feature table"):
+        stages.write_forecast(spark, features, model, output)
+    stages.write_panel(inputs, panel)
+    stages.write_features(spark, panel, features)
+    with pytest.raises(FileNotFoundError, match="a saved model"):
+        stages.write_forecast(spark, features, model, output)
+
+
 def test_the_command_line_goes_from_csv_files_to_an_answer(inputs, tmp_path, capsys):
     raw, work = str(tmp_path / "raw"), str(tmp_path / "work")
     write_raw_csv(inputs, raw)

@@ -71,7 +71,8 @@ def test_sales_match_the_state_exactly_and_prices_by_prefix(awkward):
     inputs = awkward.raw_inputs()
     kept = keep_state(inputs, "CA")
     assert set(rows_of(kept.sales, "state_id")) == {("CA",)}
-    assert {store for (store,) in rows_of(kept.prices, "store_id")} == {"CA_1", "CA_1 ", "CA_2", "CAV_1"}
+    priced_stores = {store for (store,) in rows_of(kept.prices, "store_id")}
+    assert priced_stores == {"CA_1", "CA_1 ", "CA_2", "CAV_1"}
     assert keep_state(inputs, "") == keep_state(inputs, None) == inputs
 
 

@@ -54,20 +54,27 @@ def test_nan_is_missing_but_blanks_and_infinities_are_not(spark):
 
 
 def test_copies_count_beyond_the_first_and_null_differs_from_nan(spark):
-    table = frame(spark, "s string, x double", [("a", None)] * 3 + [("a", math.nan)] * 2 + [("A", None)])
+    table = frame(
+        spark, "s string, x double", [("a", None)] * 3 + [("a", math.nan)] * 2 + [("A", None)]
+    )
     assert rows_of(profiling.duplicate_rows(table)) == [(6, 3)]
     assert profiling.count_unexpected_duplicates(table) == 3
 
 
 def test_rows_that_only_hash_alike_are_not_copies(spark):
     # Spark's hashes skip nulls, so these two rows collide.
-    assert profiling.count_unexpected_duplicates(frame(spark, "a int, b int", [(1, None), (None, 1)])) == 0
+    table = frame(spark, "a int, b int", [(1, None), (None, 1)])
+    assert profiling.count_unexpected_duplicates(table) == 0
 
 
 def test_validation_reports_every_failed_check(awkward):
-    sound = build_panel(awkward.raw_inputs()).where("item_id IN ('steady', 'never sold') AND date IS NOT NULL")
+    sound = build_panel(awkward.raw_inputs()).where(
+        "item_id IN ('steady', 'never sold') AND date IS NOT NULL"
+    )
     assert validate_panel(sound).where("NOT passed").isEmpty()
-    blank = sound.where("item_id = 'steady' AND d = 'd_1'").withColumn("sales", F.lit(None).cast("int"))
+    blank = sound.where("item_id = 'steady' AND d = 'd_1'").withColumn(
+        "sales", F.lit(None).cast("int")
+    )
     failed = validate_panel(sound.union(blank).union(blank)).where("NOT passed")
     expected = [("duplicate_rows", 1), ("max_series_rows", 101), ("nulls:sales", 2)]
     assert rows_of(failed, "metric", "count_value") == expected
@@ -91,7 +98,9 @@ def test_price_gaps_include_both_ends_and_a_zero_price_is_no_gap(spark):
 
 
 def test_cardinality_estimates_are_close_and_ignore_repeats(spark):
-    table = spark.range(200_000, numPartitions=1).selectExpr("id", "string(id % 700) AS s", "double('NaN') AS x")
+    table = spark.range(200_000, numPartitions=1).selectExpr(
+        "id", "string(id % 700) AS s", "double('NaN') AS x"
+    )
     once = rows_of(profiling.approx_cardinality(table))
     assert once == [
         ("id", 200_000, pytest.approx(200_000, rel=0.02)),

@@ -11,7 +11,7 @@ from shelfcast.operators.history import priced_history
 from shelfcast.operators.wide import series_totals
 from tests.support import day, frame, rows_of, small_inputs
 
-TOTALS = "cat_id string, date date, units bigint, known bigint, event_name_1 string, event_name_2 string"
+TOTALS = "cat_id string, date date, units int, known int, event_name_1 string, event_name_2 string"
 
 
 def test_a_tie_for_the_lowest_days_goes_to_the_earlier_date(spark):
@@ -30,13 +30,21 @@ def test_weekdays_come_in_order_and_average_cells_not_days(spark):
 
 def test_events_come_best_first_without_the_ordinary_days(spark):
     events = [(None, 99, 1), ("unknown", 0, 0), ("b", 1, 1), ("a", 1, 1), ("top", 2, 1)]
-    rows = [("C", day(n), units, known, name, None) for n, (name, units, known) in enumerate(events)]
+    rows = [
+        ("C", day(n), units, known, name, None) for n, (name, units, known) in enumerate(events)
+    ]
     report = demand.event_sales(frame(spark, TOTALS, rows)).collect()
-    assert [(row.place, row.event_name_1) for row in report] == list(enumerate(["top", "a", "b", "unknown"], 1))
+    assert [(row.place, row.event_name_1) for row in report] == list(
+        enumerate(["top", "a", "b", "unknown"], 1)
+    )
 
 
 def test_a_day_with_two_events_lifts_both(spark):
-    rows = [("C", day(1), 4, 2, None, None), ("C", day(2), 6, 1, "a", "b"), ("D", day(2), 6, 1, "a", "a")]
+    rows = [
+        ("C", day(1), 4, 2, None, None),
+        ("C", day(2), 6, 1, "a", "b"),
+        ("D", day(2), 6, 1, "a", "a"),
+    ]
     lifts = rows_of(demand.event_lift(frame(spark, TOTALS, rows)), "event_name", "cat_id", "lift")
     assert lifts == [("a", "C", 3.0), ("a", "D", None), ("b", "C", 3.0)]
 
@@ -50,7 +58,9 @@ def test_growth_compares_with_the_year_just_before(spark):
 
 
 def test_stores_come_in_the_order_of_their_places(spark):
-    totals = frame(spark, "store_id string, total_sales bigint", [("b", 1), ("a", 1), ("c", 3), ("c", 0)])
+    totals = frame(
+        spark, "store_id string, total_sales bigint", [("b", 1), ("a", 1), ("c", 3), ("c", 0)]
+    )
     report = [tuple(row) for row in demand.store_sales(totals).collect()]
     assert report == [("c", 3, 2, 1.5, 1), ("a", 1, 1, 1.0, 2), ("b", 1, 1, 1.0, 3)]
 
@@ -62,12 +72,17 @@ def test_a_top_items_share_is_of_the_whole_store(spark):
 
 
 def test_a_constant_price_has_no_correlation_however_the_rows_are_partitioned(spark):
-    panel = spark.range(1000, numPartitions=7).select(F.col("id").alias("sales"), F.lit(0.1).alias("sell_price"))
-    assert [row[2:] for row in rows_of(pricing.correlation_matrix(panel))] == [(1000, 1.0)] + [(1000, None)] * 3
+    panel = spark.range(1000, numPartitions=7).select(
+        F.col("id").alias("sales"), F.lit(0.1).alias("sell_price")
+    )
+    matrix = rows_of(pricing.correlation_matrix(panel))
+    assert [row[2:] for row in matrix] == [(1000, 1.0)] + [(1000, None)] * 3
 
 
 def test_correlation_uses_only_rows_with_both_values(spark):
-    panel = frame(spark, "sales int, sell_price double", [(1, 4.0), (2, 2.0), (None, 9.0), (50, None)])
+    panel = frame(
+        spark, "sales int, sell_price double", [(1, 4.0), (2, 2.0), (None, 9.0), (50, None)]
+    )
     assert rows_of(pricing.correlation_matrix(panel))[1] == ("sales", "sell_price", 2, -1.0)
 
 
@@ -81,7 +96,9 @@ def test_elasticity_ignores_differences_between_series(spark):
 
 
 def test_promotions_compare_each_day_with_a_week_before(spark):
-    inputs = small_inputs(spark, {"A": [1] * 7 + [3] * 7 + [0]}, [("A", 1, 2.0), ("A", 2, 1.0), ("A", 3, 2.0)])
+    inputs = small_inputs(
+        spark, {"A": [1] * 7 + [3] * 7 + [0]}, [("A", 1, 2.0), ("A", 2, 1.0), ("A", 3, 2.0)]
+    )
     assert rows_of(pricing.promotion_effect(priced_history(inputs))) == [
         ("CAT", "cut", 7, 7, 21, 3.0),
         ("CAT", "rise", 1, 3, 0, 0.0),

@@ -60,7 +60,7 @@ def test_daily_sales_reads_no_ids_and_reduces_before_it_shuffles(spark, sample_d
 
 def test_all_windows_of_a_stored_panel_share_one_shuffle_and_sort(tables):
     plan = physical_plan(features.add_features(tables.forecasts()))
-    assert [len(re.findall(rf"\b{step} ", plan)) for step in ("Exchange", "Sort", "Window")] == [1, 1, 1]
+    assert re.findall(r"\b(Window|Sort|Exchange) ", plan) == ["Window", "Sort", "Exchange"]
 
 
 def test_feature_code_stays_small_enough_for_the_jvm_to_compile(tables, capsys):

@@ -65,6 +65,14 @@ def test_writing_creates_the_folder_and_replaces_earlier_output(spark, tmp_path)
     assert all(name.endswith(".snappy.parquet") for name in data_files(path))
 
 
+def test_a_folder_with_other_contents_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            write_table(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_reading_names_what_is_missing(spark, tmp_path):
     path = str(tmp_path / "plan")
     with pytest.raises(FileNotFoundError, match="the stock plan"):

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from shelfcast.functions import stock as policies
 from shelfcast.functions.stock import Costs
 from shelfcast.operators import recommendations, stock
-from shelfcast.plans import planning
+from shelfcast.plans import stages
 from shelfcast.queries import shared_sql
 from shelfcast.queries.stock import empirical_safety_factor
 from shelfcast.sources import schemas
@@ -41,7 +41,8 @@ def forecasts(spark, *rows):
     ],
 )
 def test_the_three_policies(spark, predicted, spread, expected):
-    quantities = frame(spark, "p double, s double, price double", [(predicted, spread, 1.0)]).select(
+    row = frame(spark, "p double, s double, price double", [(predicted, spread, 1.0)])
+    quantities = row.select(
         policies.service_level_stock("p", "s"),
         policies.multiplier_stock("p"),
         policies.newsvendor_stock("p", "s", "price", Costs().safety_factor),
@@ -51,7 +52,7 @@ def test_the_three_policies(spark, predicted, spread, expected):
 
 def test_the_standard_costs():
     assert Costs().critical_ratio == 0.9375
-    assert Costs().safety_factor == pytest.approx(1.5341205443525459, abs=1e-15)
+    assert Costs().safety_factor == 1.5341205443525459
     assert Costs(0.25, 0.25).safety_factor == 0
 
 
@@ -68,7 +69,9 @@ def test_a_dearer_lost_sale_raises_the_buffer(holding, margin, increase):
 
 def test_the_price_matters_only_if_it_is_missing_or_zero(spark):
     prices = [1.0, 100.0, 0.0, None, math.nan]
-    plan = stock.plan_inventory(forecasts(spark, *[("A", 1, 10.0, 10.0, price) for price in prices]))
+    plan = stock.plan_inventory(
+        forecasts(spark, *[("A", 1, 10.0, 10.0, price) for price in prices])
+    )
     added = [row[-3:] for row in rows_of(plan)]
     assert added == [(26, 0.938, 1.534)] * 2 + [(None, None, None)] * 3
 
@@ -97,7 +100,9 @@ def test_the_newest_row_speaks_for_a_series_even_without_stock(spark):
 
 
 def test_each_request_is_answered_once_and_unknown_series_are_marked(spark):
-    known = recommendations.recommend(stock.plan_inventory(forecasts(spark, ("A", 1, 3.0, 0.0, 1.0))))
+    known = recommendations.recommend(
+        stock.plan_inventory(forecasts(spark, ("A", 1, 3.0, 0.0, 1.0)))
+    )
     asked = [(1, "S", "A"), (1, "S", "A"), (2, "S", "a"), (3, None, "A")]
     requests = frame(spark, "request_id bigint, store_id string, item_id string", asked)
     answers = recommendations.answer_requests(requests, known)
@@ -108,19 +113,21 @@ def test_each_request_is_answered_once_and_unknown_series_are_marked(spark):
 def test_a_pair_is_frequent_from_exactly_the_share_on(spark):
     items = ["hot"] * 2 + ["cold"] + [f"other {n}" for n in range(397)] + [None] * 50
     asked = [(serial, "S", item) for serial, item in enumerate(items)]
-    requests = frame(spark, "request_id bigint, store_id string, item_id string", asked + [asked[2]] * 9)
+    requests = frame(
+        spark, "request_id bigint, store_id string, item_id string", asked + [asked[2]] * 9
+    )
     assert rows_of(recommendations.frequent_requests(requests)) == [("S", "hot", 2, 400)]
 
 
 def test_planning_fails_clearly_without_its_input(spark, tmp_path):
     source, plan = str(tmp_path / "forecast"), str(tmp_path / "plan")
     with pytest.raises(FileNotFoundError, match="the forecast table"):
-        planning.write_plan(spark, source, plan)
+        stages.write_plan(spark, source, plan)
     write_table(forecasts(spark).drop("rolling_std_7"), source)
     with pytest.raises(schemas.SchemaError, match="rolling_std_7"):
-        planning.write_plan(spark, source, plan)
+        stages.write_plan(spark, source, plan)
     with pytest.raises(FileNotFoundError, match="the stock plan"):
-        planning.write_recommendations(spark, plan, str(tmp_path / "recommendations"))
+        stages.write_recommendations(spark, plan, str(tmp_path / "recommendations"))
 
 
 @pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])

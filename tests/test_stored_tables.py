@@ -44,6 +44,7 @@ def test_a_merge_rewrites_only_the_slices_that_it_touches(spark, table):
     assert rows_of(table.read()) == [(None, 2), (day(1), 1), (day(40), 2)]
     assert len(set(before.inputFiles()) & set(table.read().inputFiles())) == 1
     assert rows_of(before, "n") == [(1,)] * 3
+    assert (len(table.superseded(keep_versions=1)), table.superseded(keep_versions=2)) == (2, [])
 
 
 def test_a_failed_write_leaves_the_last_version_readable(spark, table):
@@ -75,7 +76,8 @@ def test_a_table_that_was_never_written_cannot_be_read(spark, tmp_path):
 
 
 def test_larger_chains_get_shorter_slices():
-    assert [period_for(rows) for rows in (0, 40_000, 200_000, 10**9)] == ["month", "month", "week", "day"]
+    periods = [period_for(rows) for rows in (0, 40_000, 200_000, 10**9)]
+    assert periods == ["month", "month", "week", "day"]
 
 
 def test_the_sales_history_does_not_depend_on_batching_order_or_repeats(spark, awkward, tmp_path):
@@ -89,7 +91,9 @@ def test_the_sales_history_does_not_depend_on_batching_order_or_repeats(spark, a
 
 def test_a_late_older_edit_does_not_revive_a_withdrawn_price(spark, tmp_path):
     def edit(serial, price, withdrawn, hour):
-        return frame(spark, schemas.PRICE_CHANGES, [(serial, "S", "A", 1, price, withdrawn, moment(hour))])
+        return frame(
+            spark, schemas.PRICE_CHANGES, [(serial, "S", "A", 1, price, withdrawn, moment(hour))]
+        )
 
     book = PriceBook(spark, str(tmp_path))
     book.initialize(frame(spark, schemas.PRICES, [("S", "A", 1, 2.0)]))
@@ -106,8 +110,8 @@ def test_a_repriced_panel_equals_one_built_from_the_merged_prices(spark, awkward
     panel = RepricedPanel(spark, str(tmp_path))
     panel.initialize(build_panel(inputs))
     assert not panel.reprice(awkward.price_changes()).isEmpty()
-    merged = spark.createDataFrame(run_sql(awkward.folder, feeds_sql.PRICE_UPSERT)).drop("change_id")
-    assert_same_table(panel.read(), build_panel(inputs._replace(prices=merged)))
+    merged = spark.createDataFrame(run_sql(awkward.folder, feeds_sql.PRICE_UPSERT))
+    assert_same_table(panel.read(), build_panel(inputs._replace(prices=merged.drop("change_id"))))
 
     written = data_files(tmp_path)
     assert panel.reprice(awkward.price_changes()).isEmpty()
@@ -177,6 +181,9 @@ def test_a_sales_file_is_loaded_line_by_line(awkward, tmp_path):
         ('p, "q"', " s ", "d_2", 7),
     ]
     shuffled = loaded.where("file_name = 'shuffled.csv'")
-    assert rows_of(shuffled, "id", "state_id", "d", "sales") == [("k", "t", "d,9", 4), ("k", "t", "d_3", 5)]
+    assert rows_of(shuffled, "id", "state_id", "d", "sales") == [
+        ("k", "t", "d,9", 4),
+        ("k", "t", "d_3", 5),
+    ]
     reasons = [reason for _, reason in rows_of(rejected, "line_no", "reason")]
     assert reasons == ["field_count"] * 2 + ["missing_id"] + ["bad_number"] * 7 + ["field_count"]

@@ -13,12 +13,20 @@ from shelfcast.streaming.requests import LookupTrafficMonitor
 from tests.support import assert_same_table, day, frame, moment, rows_of, run_sql, small_inputs
 
 JOBS = {
-    "STREAM_FEED_LANDING": ("sales_feed", lambda t, *at: ReportLanding(*at, t.calendar(), t.prices())),
+    "STREAM_FEED_LANDING": (
+        "sales_feed", lambda t, *at: ReportLanding(*at, t.calendar(), t.prices())
+    ),
     "STREAM_DAILY_SALES": ("sales_feed", lambda t, *at: StoreDailySales(*at, t.calendar())),
     "STREAM_SERIES_FEATURES": ("sales_feed", lambda t, *at: NextDayFeatures(*at, t.calendar())),
-    "STREAM_RECOMMENDATIONS": ("outside_forecasts", lambda t, *at: CurrentRecommendations(t.spark, *at)),
-    "STREAM_FORECAST_ERROR": ("outside_forecasts", lambda t, *at: ForecastErrorMonitor(t.spark, *at)),
-    "STREAM_LOOKUP_TRAFFIC": ("stock_requests", lambda t, *at: LookupTrafficMonitor(*at, t.forecasts())),
+    "STREAM_RECOMMENDATIONS": (
+        "outside_forecasts", lambda t, *at: CurrentRecommendations(t.spark, *at)
+    ),
+    "STREAM_FORECAST_ERROR": (
+        "outside_forecasts", lambda t, *at: ForecastErrorMonitor(t.spark, *at)
+    ),
+    "STREAM_LOOKUP_TRAFFIC": (
+        "stock_requests", lambda t, *at: LookupTrafficMonitor(*at, t.forecasts())
+    ),
 }
 
 
@@ -58,12 +66,17 @@ def test_invalid_reports_are_quarantined_once(spark, places):
     job = ReportLanding(*places, calendar.withColumn("event_name_1", F.lit("Fair")), prices)
     landed = job.replay([delivery.where("report_id > 1"), delivery])
     assert rows_of(landed, "report_id", "d", "sell_price") == [(1, "d_1", 2.0)]
-    assert rows_of(job.quarantine.read(), "report_id", "reason") == [(2, "missing_key"), (3, "unknown_date")]
+    assert rows_of(job.quarantine.read(), "report_id", "reason") == [
+        (2, "missing_key"),
+        (3, "unknown_date"),
+    ]
 
 
 def test_a_late_first_report_turns_unknown_days_into_zeros(spark, places):
     def report(serial, number, sales):
-        return frame(spark, schemas.SALES_FEED, [(serial, "S", "A", day(number), sales, moment(0), None)])
+        return frame(
+            spark, schemas.SALES_FEED, [(serial, "S", "A", day(number), sales, moment(0), None)]
+        )
 
     job = NextDayFeatures(*places, small_inputs(spark, {"A": [1]}, calendar_days=60).calendar)
     shown = ("next_date", "lag_1", "lag_28", "rolling_mean_7")

@@ -22,7 +22,10 @@ def examples(spark, monkeypatch):
     random = np.random.default_rng(3)
     matrix = random.integers(-8, 9, (600, 3)) / 2
     sales = (matrix[:, 0] ** 2 + 9 * (matrix[:, 1] > 1) + random.integers(0, 40, 600)).astype(int)
-    rows = [("S", f"I{n}", day(1), *row, int(y)) for n, (row, y) in enumerate(zip(matrix.tolist(), sales))]
+    rows = [
+        ("S", f"I{n}", day(1), *row, int(y))
+        for n, (row, y) in enumerate(zip(matrix.tolist(), sales))
+    ]
     ddl = "store_id string, item_id string, date date, a double, b double, c double, sales int"
     return frame(spark, ddl, rows), matrix.astype(np.float32), sales
 
@@ -48,7 +51,13 @@ def test_boosting_equals_an_exhaustive_search(examples):
     expected = np.full(len(sales), sales.mean())
     for _ in range(8):
         expected += 0.3 * exhaustive_tree(matrix, sales - expected, depth=3, penalty=1.0)
-    settings = {"rounds": 8, "max_depth": 3, "learning_rate": 0.3, "row_share": 1, "feature_share": 1}
+    settings = {
+        "rounds": 8,
+        "max_depth": 3,
+        "learning_rate": 0.3,
+        "row_share": 1,
+        "feature_share": 1,
+    }
     model = BoostedTrees(features=FEATURES, overlap=False, **settings).fit(rows)
     np.testing.assert_allclose(model.predictor()(matrix), expected, atol=1e-4)
 
@@ -58,7 +67,9 @@ def test_overlapping_trees_are_as_accurate_as_consecutive_ones(seasonal):
     matrix = holdout[list(MODEL_FEATURES)].to_numpy(np.float32)
     with binned_rows(seasonal.train, MODEL_FEATURES, 256) as rows:
         models = [
-            BoostedTrees(rounds=30, max_depth=4, learning_rate=0.15, overlap=overlap).fit_binned(rows)
+            BoostedTrees(
+                rounds=30, max_depth=4, learning_rate=0.15, overlap=overlap
+            ).fit_binned(rows)
             for overlap in (True, False)
         ]
     overlapped, consecutive = (np.abs(m.predictor()(matrix) - holdout.sales).mean() for m in models)
@@ -67,10 +78,15 @@ def test_overlapping_trees_are_as_accurate_as_consecutive_ones(seasonal):
 
 @pytest.mark.parametrize(
     "estimator",
-    [RandomForest(features=FEATURES, trees=4, max_depth=5), BoostedTrees(features=FEATURES, rounds=4, max_depth=4)],
+    [
+        RandomForest(features=FEATURES, trees=4, max_depth=5),
+        BoostedTrees(features=FEATURES, rounds=4, max_depth=4),
+    ],
     ids=["forest", "boosting"],
 )
-def test_a_model_does_not_depend_on_sharding_or_on_where_sums_are_made(examples, monkeypatch, estimator):
+def test_a_model_does_not_depend_on_sharding_or_on_where_sums_are_made(
+    examples, monkeypatch, estimator
+):
     rows, _, _ = examples
     first = estimator.fit(rows)
     monkeypatch.setattr(shards, "MIN_SHARD_ROWS", 250)
@@ -110,7 +126,8 @@ def test_histograms_of_many_shards_are_summed_in_levels(spark):
 
 
 @pytest.mark.parametrize(
-    ("rows", "slots", "expected"), [(1, 8, 1), (12_000, 8, 3), (10**6, 8, 8), (10**12, 4000, 400_000)]
+    ("rows", "slots", "expected"),
+    [(1, 8, 1), (12_000, 8, 3), (10**6, 8, 8), (10**12, 4000, 400_000)],
 )
 def test_shards_are_neither_tiny_nor_huge(rows, slots, expected):
     assert shards.shard_count(rows, slots) == expected
@@ -127,12 +144,14 @@ def test_bins_are_equally_filled_and_few_values_keep_their_own(examples):
 
 def test_bootstrap_weights_follow_the_poisson_law():
     weights = bootstrap_weights()
-    assert (weights.mean(), weights.var(), (weights == 0).mean()) == pytest.approx((1, 1, np.exp(-1)), abs=0.005)
+    mean, variance, left_out = weights.mean(), weights.var(), (weights == 0).mean()
+    assert (mean, variance, left_out) == pytest.approx((1, 1, np.exp(-1)), abs=0.005)
 
 
 def test_importance_goes_to_the_features_that_matter(examples):
     rows = examples[0].withColumn("sales", F.when(F.col("b") > 1, 10).otherwise(0))
-    assert RandomForest(features=FEATURES, trees=3, max_depth=3).fit(rows).importances() == {"a": 0, "b": 1, "c": 0}
+    model = RandomForest(features=FEATURES, trees=3, max_depth=3).fit(rows)
+    assert model.importances() == {"a": 0, "b": 1, "c": 0}
 
 
 def test_constant_sales_give_no_split_and_that_constant(examples):
@@ -154,7 +173,9 @@ def test_the_error_curve_ends_at_the_error_of_the_whole_model(seasonal):
     model = BoostedTrees(rounds=5, max_depth=3, learning_rate=0.3).fit(seasonal.train)
     curve = rows_of(error_curve(model, seasonal))
     rmse = F.sqrt(F.avg((F.col("predicted_sales") - F.col("sales")) ** 2))
-    final = [model.transform(side).agg(rmse).first()[0] for side in (seasonal.train, seasonal.holdout)]
+    final = [
+        model.transform(side).agg(rmse).first()[0] for side in (seasonal.train, seasonal.holdout)
+    ]
     assert [row[:3] for row in curve] == [(number, 13_720, 1_160) for number in range(1, 6)]
     assert curve[-1][3:] == pytest.approx(final)
     assert [row[3] for row in curve] == sorted((row[3] for row in curve), reverse=True)
