@@ -30,3 +30,12 @@ def literal_array(values: Iterable, element_type: str) -> Column:
 def index_in(array: Column, value: Column) -> Column:
     """The position of ``value`` in ``array``, counted from 0; -1 if it isn't there."""
     return (F.array_position(array, value) - 1).cast("int")
+
+
+def computed_once(value: Column) -> Column:
+    """``value`` as a new column that the optimizer will not inline into later expressions.
+
+    Inlined into a filter or an array lambda, a costly expression runs again for every use or
+    element. The output of a generator is never inlined, and this one yields exactly one row.
+    """
+    return F.explode_outer(F.array(value))

@@ -45,7 +45,7 @@ def _predictions(history: SeriesHistory, model: Forecaster, past: int, ahead: in
 
     def known_on(day: Column) -> Column:
         values = calendar_features(history.date_on(day))
-        values["sell_price"] = history.prices_on(day)["sell_price"]
+        values["sell_price"] = history.price_on(day)
         return F.array(*[values[name].cast("double") for name in _KNOWN_AHEAD])
 
     def over(days: range, value: Callable[[Column], Column]) -> Column:

@@ -1,10 +1,13 @@
 """How complete and how intermittent each series is."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.columns import SERIES
-from shelfcast.functions.numbers import total
+from shelfcast.functions.arrays import literal_array
+from shelfcast.functions.numbers import ColumnOrName, total
 from shelfcast.operators.history import UNITS, SeriesHistory
 from shelfcast.operators.wide import DAY
 
@@ -23,25 +26,26 @@ def _longest_zero_run(units: Column) -> Column:
 def series_coverage(history: SeriesHistory) -> DataFrame:
     """One row per series: its length, gaps, date range, selling period and longest dry spell.
 
-    The history is already partitioned by series, so the grouping needs no shuffle.
+    Everything is read off the series' own arrays, so no daily row is made.
     """
-    dry_spell = _longest_zero_run(F.slice(UNITS, 1, history.dated_days))
-    sale_date = F.when(F.col("sales") > 0, F.col("date"))
-    return (
-        history.cells()
-        .groupBy(*SERIES)
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(F.col("sales") == 0).alias("zero_rows"),
-            F.count_if(F.col("sales").isNull()).alias("null_sales_rows"),
-            F.count_if(F.col("sell_price").isNull()).alias("unpriced_rows"),
-            F.min("date").alias("first_date"),
-            F.max("date").alias("last_date"),
-            F.min(sale_date).alias("first_sale_date"),
-            F.max(sale_date).alias("last_sale_date"),
-            # The run is read off the whole array, so once per series is enough.
-            F.max(F.when(F.col(DAY) == 0, dry_spell)).alias("longest_zero_run"),
-        )
+    days = literal_array(range(len(history.days)), "int")
+    dated_days = F.slice(days, 1, history.dated_days)
+    selling_days = F.filter(dated_days, lambda day: history.sales_on(day) > 0)
+
+    def count(values: ColumnOrName, test: Callable[[Column], Column]) -> Column:
+        return F.size(F.filter(values, test)).cast("long")
+
+    return history.frame.where(F.size(days) > 0).select(
+        *SERIES,
+        F.size(days).cast("long").alias("row_count"),
+        count(UNITS, lambda sales: sales == 0).alias("zero_rows"),
+        count(UNITS, F.isnull).alias("null_sales_rows"),
+        count(days, lambda day: history.price_on(day).isNull()).alias("unpriced_rows"),
+        history.date_on(F.array_min(dated_days)).alias("first_date"),
+        history.date_on(F.array_max(dated_days)).alias("last_date"),
+        history.date_on(F.array_min(selling_days)).alias("first_sale_date"),
+        history.date_on(F.array_max(selling_days)).alias("last_sale_date"),
+        _longest_zero_run(F.slice(UNITS, 1, history.dated_days)).alias("longest_zero_run"),
     )
 
 

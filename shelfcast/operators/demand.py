@@ -129,7 +129,7 @@ def top_items_per_store(series_totals: DataFrame, count: int = 10) -> DataFrame:
     large store never meet in one task.
     """
     # Both branches read this one exchange instead of summing the day columns twice.
-    items = series_totals.select(*SERIES, "total_sales").dropna().repartition(*SERIES)
+    items = series_totals.select(*SERIES, "total_sales").repartition(*SERIES)
     best_first = Window.partitionBy("store_id").orderBy(F.desc("total_sales"), "item_id")
     best = items.withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= count)
     stores = items.groupBy("store_id").agg(F.sum("total_sales").alias("store_total"))

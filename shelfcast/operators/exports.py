@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import ID_COLUMNS
-from shelfcast.functions.arrays import index_in
+from shelfcast.functions.arrays import computed_once, index_in
 from shelfcast.operators.joins import lookup_join
 
 # A comma, then a quoted field with its inner quotes doubled, or anything up to the next comma.
@@ -30,8 +30,7 @@ def _with_fields(lines: DataFrame, name: str) -> DataFrame:
     fields = F.when(text.contains('"'), F.transform(raw_fields, _unquote)).otherwise(
         F.split(text, ",")
     )
-    # As a generator's output the line is split once, not again wherever a filter inlines it.
-    return lines.withColumn(name, F.explode(F.array(fields)))
+    return lines.withColumn(name, computed_once(fields))
 
 
 def _layouts(lines: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.columns import ID_COLUMNS, SERIES, SERIES_WEEK
-from shelfcast.functions.arrays import column_array, index_in, literal_array, quoted
+from shelfcast.functions.arrays import column_array, computed_once, literal_array, quoted
 from shelfcast.functions.numbers import finite
 from shelfcast.operators.wide import DAY, Day, day_axis, day_columns, explode_days
 from shelfcast.sources import schemas
@@ -58,11 +58,11 @@ class SeriesHistory:
         """The series' sales at a position of ``days``; null outside it."""
         return F.get(UNITS, day)
 
-    def prices_on(self, day: Column) -> Column:
-        """The series' price columns, as a struct, in the week of a position of ``days``."""
+    def price_on(self, day: Column, column: str = "sell_price") -> Column:
+        """One of the series' price columns in the week of a position of ``days``."""
         slots = {week: slot for slot, week in enumerate(_weeks_of(self.days))}
         slot_of_day = literal_array([slots.get(entry.week) for entry in self.days], "int")
-        return F.get(_PRICES, F.get(slot_of_day, day))
+        return F.get(_PRICES, F.get(slot_of_day, day))[column]
 
     def cells(self) -> DataFrame:
         """One row per series and day: the ids, ``DAY``, d, sales, date, week and price columns.
@@ -71,18 +71,18 @@ class SeriesHistory:
         step selects the columns that it needs before any shuffle.
         """
         day = F.col(DAY)
-        prices = self.prices_on(day)
         return self.frame.select("*", explode_days(F.col(UNITS), len(self.days))).withColumns(
             {
                 "d": F.get(literal_array([entry.label for entry in self.days], "string"), day),
                 "date": self.date_on(day),
                 "wm_yr_wk": F.get(literal_array([entry.week for entry in self.days], "long"), day),
-                **{name: prices[name] for name in self.price_columns},
+                **{name: self.price_on(day, name) for name in self.price_columns},
             }
         )
 
 
-def _task_count(spark: SparkSession, cells: int) -> int:
+def tasks_for(spark: SparkSession, cells: int) -> int:
+    """How many partitions series need before they are spread into that many daily rows."""
     return max(spark.sparkContext.defaultParallelism, math.ceil(cells / CELLS_PER_TASK))
 
 
@@ -98,7 +98,7 @@ def unpriced_history(
     present = set(day_columns(sales))
     units = column_array([day.label if day.label in present else None for day in days], "int")
     series_count = sales.count()
-    tasks = _task_count(sales.sparkSession, series_count * len(days))
+    tasks = tasks_for(sales.sparkSession, series_count * len(days))
     packed = sales.select(*ID_COLUMNS, units.alias(UNITS)).repartition(tasks, *SERIES)
     return SeriesHistory(packed, days, series_count)
 
@@ -111,11 +111,11 @@ def priced_history(inputs: RawInputs, days: Sequence[Day] | None = None) -> Seri
     """
     sales, calendar, prices = inputs
     history = unpriced_history(sales, calendar, days)
-    tasks = _task_count(sales.sparkSession, history.series_count * len(history.days))
+    tasks = tasks_for(sales.sparkSession, history.series_count * len(history.days))
 
     schemas.require_columns(prices, schemas.PRICES, "the price table")
     price_columns = [name for name in prices.columns if name not in SERIES_WEEK]
-    weeks = literal_array(_weeks_of(history.days), "long")
+    weeks = _weeks_of(history.days)
     week = F.col("wm_yr_wk").cast("long")
     # The filter and the set bound each group by the number of weeks, on the map side already.
     entries = F.collect_set(F.struct(week.alias("week"), F.struct(*map(quoted, price_columns))))
@@ -123,7 +123,7 @@ def priced_history(inputs: RawInputs, days: Sequence[Day] | None = None) -> Seri
     conflict = F.format_string("The prices have different rows for one week of %s, %s.", *SERIES)
     by_week = F.when(one_per_week, F.map_from_entries(entries)).otherwise(F.raise_error(conflict))
     by_series = (
-        prices.where(index_in(weeks, week) >= 0)
+        prices.where(week.isin(weeks))
         .withColumn("sell_price", finite(F.col("sell_price").cast("double")))
         .groupBy(*SERIES)
         .agg(by_week.alias(_PRICES))
@@ -131,6 +131,8 @@ def priced_history(inputs: RawInputs, days: Sequence[Day] | None = None) -> Seri
     )
     # Prices compress so well that their file size would tempt Spark into a huge broadcast.
     joined = history.frame.join(by_series.hint("merge"), list(SERIES), "left")
-    in_week_order = F.transform(weeks, lambda key: F.try_element_at(_PRICES, key))
-    priced = joined.withColumn(_PRICES, in_week_order)
+    in_week_order = F.transform(
+        literal_array(weeks, "long"), lambda key: F.try_element_at(_PRICES, key)
+    )
+    priced = joined.withColumn(_PRICES, computed_once(in_week_order))
     return replace(history, frame=priced, price_columns=price_columns)

@@ -59,7 +59,7 @@ def promotion_effect(history: SeriesHistory) -> DataFrame:
     return (
         history.cells()
         .withColumn("old_sales", history.sales_on(earlier))
-        .withColumn("old_price", history.prices_on(earlier)["sell_price"])
+        .withColumn("old_price", history.price_on(earlier))
         .where(F.isnotnull("sales") & F.isnotnull("old_sales") & (price > 0) & (old_price > 0))
         .groupBy("cat_id", move.alias("price_move"))
         .agg(

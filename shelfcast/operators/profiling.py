@@ -1,6 +1,7 @@
 """Profiles of any table: shape, missing values, repeated rows and distinct values."""
 
 from collections import defaultdict
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,13 +70,13 @@ def duplicate_rows(table: DataFrame) -> DataFrame:
     )
 
 
-def count_unexpected_duplicates(table: DataFrame) -> int:
-    """The exact ``duplicate_rows`` of a table that should have none.
+def count_unexpected_duplicates(table: DataFrame, key: Sequence[str]) -> int:
+    """The exact ``duplicate_rows`` of a table that should have one row per ``key``.
 
-    Distinct hashes prove that the rows are distinct, and shuffle eight bytes per row. Whole rows
-    are compared only if a hash does come twice.
+    Distinct key hashes prove that the rows are distinct, and shuffle eight bytes per row. Whole
+    rows are compared only if a hash does come twice.
     """
-    hashes = table.groupBy(F.xxhash64(*map(quoted, table.columns))).count()
+    hashes = table.groupBy(F.xxhash64(*key)).count()
     if hashes.where(F.col("count") > 1).isEmpty():
         return 0
     return duplicate_rows(table).first()["duplicate_rows"]

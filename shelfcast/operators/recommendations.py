@@ -9,6 +9,7 @@ from shelfcast.functions.dates import midnight_text, utc_hour
 from shelfcast.functions.numbers import total
 from shelfcast.operators.joins import lookup_join
 from shelfcast.operators.ranking import newest
+from shelfcast.sources.workspace import checkpointed
 
 PLAN_COLUMNS = (*SERIES_DAY, TARGET, PREDICTION, "optimized_inventory")
 
@@ -85,16 +86,11 @@ def frequent_requests(requests: DataFrame, share: float = 0.005) -> DataFrame:
 
     Removing copies already takes a shuffle, after which exact counts cost no more than a sketch.
     """
-    counts = (
-        requests.select("request_id", *SERIES)
-        .dropna(subset=list(SERIES))
-        .distinct()
-        .groupBy(*SERIES)
-        .agg(F.count("*").alias("request_estimate"))
-    )
-    everything = counts.agg(F.sum("request_estimate")).scalar()
-    with_total = counts.withColumn("total_requests", everything)
-    return with_total.where(F.try_divide("request_estimate", "total_requests") >= share)
+    asked = requests.select("request_id", *SERIES).dropna(subset=list(SERIES)).distinct()
+    counts = checkpointed(asked.groupBy(*SERIES).agg(F.count("*").alias("request_estimate")))
+    total_requests = F.lit(counts.agg(total("request_estimate")).first()[0]).cast("long")
+    frequent = counts.where(F.try_divide("request_estimate", total_requests) >= share)
+    return frequent.withColumn("total_requests", total_requests)
 
 
 def hourly_traffic(requests: DataFrame, known_series: DataFrame) -> DataFrame:

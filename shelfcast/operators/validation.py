@@ -79,7 +79,7 @@ def validate_panel(panel: DataFrame) -> DataFrame:
     """
     declared = {**schemas.PANEL, **schemas.payout_flags(panel.columns)}
     names = schemas.require_schema(panel, declared, "the panel").columns
-    duplicates = count_unexpected_duplicates(panel)
+    duplicates = count_unexpected_duplicates(panel, key=(*SERIES, "d"))
 
     series = panel.groupBy(*SERIES).agg(
         F.count("*").alias("length"),

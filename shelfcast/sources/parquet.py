@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.sources.files import require_path, require_replaceable
 from shelfcast.sources.schemas import require_columns
 
+# Spark never reads Parquet's size statistics, and keeping them costs a tenth of a panel write.
+WRITE_OPTIONS = {"compression": "snappy", "parquet.size.statistics.enabled": False}
+
 
 def read_table(
     spark: SparkSession, path: str, what: str = "the table", required: Iterable[str] = ()
@@ -20,5 +23,5 @@ def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Write Snappy Parquet in place of any earlier table, and return the stored rows."""
     spark = frame.sparkSession
     require_replaceable(spark, path, own_names=r"part-.*\.parquet")
-    frame.write.parquet(path, mode="overwrite", compression="snappy")
+    frame.write.options(**WRITE_OPTIONS).parquet(path, mode="overwrite")
     return spark.read.schema(frame.schema).parquet(path)

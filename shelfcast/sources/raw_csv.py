@@ -31,6 +31,10 @@ _STRICT = {
     "nullValue": "\N{OBJECT REPLACEMENT CHARACTER}",
 }
 
+# An exported part stays small enough to be read by one task.
+_PART_ROWS = 1_000_000
+_PART_FIELDS = 40_000_000
+
 
 def read_raw_csv(
     spark: SparkSession, folder: str, sales_file: str = SALES_FILE, line_breaks: bool = False
@@ -61,4 +65,5 @@ def write_raw_csv(inputs: RawInputs, folder: str) -> None:
     """Export the three tables in the form that :func:`read_raw_csv` reads back unchanged."""
     for frame, name in zip(inputs, (SALES_FILE, CALENDAR_FILE, PRICES_FILE), strict=True):
         path = require_replaceable(frame.sparkSession, f"{folder}/{name}", r"part-.*\.csv")
-        frame.write.options(**_DIALECT).csv(path, mode="overwrite")
+        part_rows = min(_PART_ROWS, _PART_FIELDS // len(frame.columns))
+        frame.write.options(maxRecordsPerFile=part_rows, **_DIALECT).csv(path, mode="overwrite")

@@ -1,7 +1,9 @@
 """The Spark session and the tables that tests share."""
 
 import os
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +45,15 @@ def awkward_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(awkward_dir, tmp_path_factory) -> str:
+    """Tables without a single row."""
+    folder = tmp_path_factory.mktemp("empty")
+    for path in Path(awkward_dir).iterdir():
+        pq.write_table(pq.read_schema(path).empty_table(), folder / path.name)
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def awkward(spark, awkward_dir) -> RetailTables:
     return RetailTables(spark, awkward_dir)

@@ -58,13 +58,13 @@ def test_copies_count_beyond_the_first_and_null_differs_from_nan(spark):
         spark, "s string, x double", [("a", None)] * 3 + [("a", math.nan)] * 2 + [("A", None)]
     )
     assert rows_of(profiling.duplicate_rows(table)) == [(6, 3)]
-    assert profiling.count_unexpected_duplicates(table) == 3
+    assert profiling.count_unexpected_duplicates(table, key=["s"]) == 3
 
 
 def test_rows_that_only_hash_alike_are_not_copies(spark):
     # Spark's hashes skip nulls, so these two rows collide.
     table = frame(spark, "a int, b int", [(1, None), (None, 1)])
-    assert profiling.count_unexpected_duplicates(table) == 0
+    assert profiling.count_unexpected_duplicates(table, key=["a", "b"]) == 0
 
 
 def test_validation_reports_every_failed_check(awkward):

@@ -26,3 +26,9 @@ def test_on_awkward_tables(spark, awkward_dir, job, sql):
 @pytest.mark.parametrize(("job", "sql"), _jobs_with_sql())
 def test_on_sample_tables(spark, sample_dir, job, sql):
     assert_same_table(job(spark, sample_dir), run_sql(sample_dir, sql))
+
+
+@pytest.mark.slow
+@pytest.mark.parametrize(("job", "sql"), _jobs_with_sql())
+def test_on_empty_tables(spark, empty_dir, job, sql):
+    assert_same_table(job(spark, empty_dir), run_sql(empty_dir, sql))

@@ -41,15 +41,21 @@ def test_panel_and_features_are_built_without_shuffling_daily_rows(tables):
         assert physical_plan(result).count("BroadcastExchange") == 1
 
 
-@pytest.mark.parametrize("job", [quality.series_coverage, quality.price_gaps])
-def test_series_profiles_reuse_the_partitioning_by_series(spark, sample_dir, job):
-    assert shuffles_of_daily_rows(job(spark, sample_dir)) == 0
+def test_price_gaps_reuse_the_partitioning_by_series(spark, sample_dir):
+    assert shuffles_of_daily_rows(quality.price_gaps(spark, sample_dir)) == 0
 
 
-def test_the_state_filter_reaches_both_scans(spark, tables):
+def test_series_coverage_makes_no_daily_rows_and_no_shuffle_after_the_join(spark, sample_dir):
+    plan = physical_plan(quality.series_coverage(spark, sample_dir))
+    assert "posexplode" not in plan
+    assert "Exchange" not in plan.split("SortMergeJoin")[0]
+
+
+def test_the_state_and_week_filters_reach_the_scans(spark, tables):
     with settings(spark, {"spark.sql.maxMetadataStringLength": 500}):
         plan = physical_plan(build_panel(tables.raw_inputs(), "CA"))
-    assert "EqualTo(state_id,CA)" in plan and "StringStartsWith(store_id,CA)" in plan
+    for pushed in ("EqualTo(state_id,CA)", "StringStartsWith(store_id,CA)", "In(wm_yr_wk"):
+        assert pushed in plan
 
 
 def test_daily_sales_reads_no_ids_and_reduces_before_it_shuffles(spark, sample_dir):

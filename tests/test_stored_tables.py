@@ -14,6 +14,7 @@ from shelfcast.plans.sales_history import SalesHistory
 from shelfcast.queries import feeds_sql, shared_sql
 from shelfcast.sources import schemas
 from shelfcast.sources.sliced import SlicedTable, by_date, period_for
+from tests.awkward import HISTORY_DAYS
 from tests.support import (
     assert_same_table,
     data_files,
@@ -123,9 +124,15 @@ def test_refreshing_features_batch_by_batch_equals_a_full_rebuild(awkward, tmp_p
     store = FeatureStore(str(tmp_path), unpriced_history(awkward.sales_wide(), calendar), calendar)
     store.initialize()
     reports = feed.sales_figures(awkward.sales_feed(), feed.calendar_by_date(calendar))
-    is_new_series, is_late = F.col("item_id") == "new", F.col("date") > day(128)
-    for batch in (~is_late & ~is_new_series, is_late, is_new_series & ~is_late):
-        store.refresh(reports.where(batch))
+    # Corrections alone, then new days, then an unknown series' last days, then its earlier ones.
+    batch = (
+        F.when(F.col("date") > day(130), 3)
+        .when(F.col("item_id") == "new", 4)
+        .when(F.col("date") > day(HISTORY_DAYS), 2)
+        .otherwise(1)
+    )
+    for number in (1, 2, 3, 4):
+        store.refresh(reports.where(batch == number))
     assert_same_table(store.read(), run_sql(awkward.folder, feeds_sql.FEATURE_REFRESH))
 
     written = data_files(tmp_path)
