@@ -1,4 +1,4 @@
-"""The command line: run the chain on raw CSV files, look up an answer, or run a ready-made job."""
+"""The command line: run the chain, look up an answer, load sales files or run a job."""
 
 import argparse
 import inspect
@@ -17,9 +17,11 @@ from shelfcast.models.forest import RandomForest
 from shelfcast.models.neural import NeuralNetwork
 from shelfcast.operators.recommendations import as_responses, one_series
 from shelfcast.plans.chain import run_chain
+from shelfcast.plans.intake import load_exports
 from shelfcast.queries import demand, feeds, forecasts, panel, quality, stock, streams
 from shelfcast.sources.parquet import read_table, write_table
 from shelfcast.sources.raw_csv import SALES_FILE, read_raw_csv
+from shelfcast.sources.text_lines import read_numbered_lines
 
 FORECASTERS = {
     "trailing-mean": lambda: None,
@@ -67,6 +69,12 @@ def _lookup(options: argparse.Namespace) -> int:
     return 0
 
 
+def _load_exports(options: argparse.Namespace) -> int:
+    intake = load_exports(read_numbered_lines(_session(), options.export_folder), options.folder)
+    print(f"{intake.accepted.count()} rows loaded, {intake.quarantined.count()} lines set aside")
+    return 0
+
+
 def _job(options: argparse.Namespace) -> int:
     result = ready_made_jobs()[options.name](_session(), options.data_dir)
     if options.output:
@@ -103,6 +111,11 @@ def _parser() -> argparse.ArgumentParser:
     lookup.add_argument("item_id")
     lookup.set_defaults(run=_lookup)
 
+    load = commands.add_parser("load", help="load franchise CSV files whose headers differ")
+    load.add_argument("export_folder", help="holds the wide sales files")
+    load.add_argument("folder", help="receives the accepted rows and the quarantine")
+    load.set_defaults(run=_load_exports)
+
     job = commands.add_parser("job", help="run a ready-made job on a folder of Parquet tables")
     job.add_argument("name", choices=ready_made_jobs(), metavar="name")
     job.add_argument("data_dir")

@@ -1,8 +1,10 @@
 """What all forecasters share: their settings, scoring a DataFrame, saving and loading."""
 
+import math
 from abc import abstractmethod
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,9 @@ from shelfcast.sources.files import require_path, require_replaceable
 # Maps a matrix with one row per example and one column per feature to one value per row.
 Predict = Callable[[np.ndarray], np.ndarray]
 
+POSITIVE = (0, math.inf)
+SHARE = (0, 1)
+
 
 def feature_matrix(columns: Iterable[pa.Array]) -> np.ndarray:
     """Arrow columns side by side in single precision, with NaN for null."""
@@ -49,11 +54,17 @@ def list_column(matrix: np.ndarray) -> pa.Array:
 class SalesRegressor(Estimator):
     """An estimator of ``sales`` from ``features``, fitted on ``features.labelled_rows``."""
 
+    # For each numeric setting, a value that it must exceed and one that it must not.
+    limits: ClassVar[dict[str, tuple[float, float]]] = {}
+
     features: tuple[str, ...] = MODEL_FEATURES
     seed: int = defaults.SEED
 
     def __post_init__(self) -> None:
         super().__init__()
+        for name, (low, high) in self.limits.items():
+            if not low < getattr(self, name) <= high:
+                raise ValueError(f"{name} must be above {low} and at most {high}.")
 
     @property
     def settings(self) -> dict:

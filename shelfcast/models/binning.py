@@ -54,8 +54,6 @@ def _count_values(shard: tuple) -> Iterator[tuple[int, np.ndarray]]:
 @contextmanager
 def binned_rows(rows: DataFrame, features: Sequence[str], max_bins: int) -> Iterator[BinnedRows]:
     """Bin all rows and keep them cached for the length of the block."""
-    if not 2 <= max_bins <= MAX_BINS:
-        raise ValueError(f"max_bins must lie between 2 and {MAX_BINS}.")
     # Long fits checkpoint, so a cluster without a shared folder should fail now, not then.
     shared_folder(rows.sparkSession)
 

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations_with_replacement
 from operator import add
+from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import PREDICTION, TARGET
 from shelfcast.functions.numbers import at_least_zero
-from shelfcast.models.base import SalesRegressor, list_column, list_matrix
+from shelfcast.models.base import POSITIVE, SalesRegressor, list_column, list_matrix
 from shelfcast.operators.accuracy import SEASONAL_NAIVE
 from shelfcast.operators.joins import lookup_join
 from shelfcast.sources.workspace import checkpointed
@@ -61,11 +62,11 @@ class PerStoreRidge(SalesRegressor):
     doesn't, gets a weight near 0 instead of a wild one.
     """
 
+    limits: ClassVar = {"penalty": POSITIVE}
+
     penalty: float = 50.0
 
     def _fit(self, dataset: DataFrame) -> StoreModels:
-        if self.penalty <= 0:
-            raise ValueError("The penalty must be positive, or a constant feature has no solution.")
         terms = [*_terms(self.features), F.col(TARGET).cast("double")]
         size = len(terms)
         ridge = np.diag([0.0] + [self.penalty] * len(self.features))

@@ -13,6 +13,8 @@ scatter adds both.
 from abc import abstractmethod
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
+from typing import ClassVar
 
 import numpy as np
 from pyspark import RDD
@@ -23,8 +25,9 @@ from shelfcast.models.binning import MAX_BINS, BinnedRows, binned_rows
 from shelfcast.models.histograms import reduce_histograms
 from shelfcast.models.shards import chunks
 
-# A row's weight in a tree is looked up at one of this many equally likely draws.
-DRAWS = 2**12
+# A row's weight in a tree is looked up at one of a fixed number of equally likely draws.
+_DRAW_BITS = 12
+DRAWS = 2**_DRAW_BITS
 
 _NO_SPLIT = MAX_BINS - 1
 
@@ -68,7 +71,9 @@ class Tree:
         """The number of levels grown so far."""
         return len(self.feature).bit_length() - 1
 
-    def add_level(self, feature, cut, gain, leaf_totals) -> None:
+    def add_level(
+        self, feature: np.ndarray, cut: np.ndarray, gain: np.ndarray, leaf_totals: np.ndarray
+    ) -> None:
         """Split the current leaves."""
         self.feature = np.append(self.feature, feature.astype(np.uint16))
         self.cut = np.append(self.cut, cut.astype(np.uint8))
@@ -129,18 +134,19 @@ def grow_level(
     offsets = np.cumsum([0, *(len(cuts) + 1 for cuts in edges)])
     sizes = {number: len(tree.feature) * int(offsets[-1]) for number, tree in enumerate(trees)}
     plans = [(tree.scrambler, tree.eligible, tree.feature, tree.cut) for tree in trees]
+    repeats_rows = row_weights.max() > 1
 
     def count(shard: tuple) -> Iterator[tuple[int, np.ndarray]]:
         hashes, bins, target = shard
+        once = target.astype(complex) + 1j
         for number, (scrambler, eligible, feature, cut) in enumerate(plans):
             histogram = np.zeros(sizes[number], complex)
             for chunk in chunks(len(target)):
-                weights = row_weights.take(hashes[chunk] * scrambler // (2**32 // DRAWS))
+                weights = row_weights.take(hashes[chunk] * scrambler >> (32 - _DRAW_BITS))
                 drawn = np.flatnonzero(weights != 0)
-                rows = bins[chunk].take(drawn, axis=0)
-                amounts = np.empty(len(drawn), complex)
-                amounts.imag = weights.take(drawn)
-                amounts.real = amounts.imag * target[chunk].take(drawn)
+                rows, amounts = bins[chunk].take(drawn, axis=0), once[chunk].take(drawn)
+                if repeats_rows:
+                    amounts *= weights.take(drawn)
                 node_starts = leaf_of(rows, feature, cut) * offsets[-1]
                 for column in eligible:
                     np.add.at(histogram[offsets[column] :], node_starts + rows[:, column], amounts)
@@ -151,11 +157,14 @@ def grow_level(
         tree.add_level(*levels[number])
 
 
+def _tree_outputs(arrays: dict, matrix: np.ndarray) -> Iterator[np.ndarray]:
+    for feature, threshold, leaves in zip(arrays["feature"], arrays["threshold"], arrays["leaves"]):
+        yield leaves.take(leaf_of(matrix, feature, threshold))
+
+
 def running_predictions(arrays: dict, matrix: np.ndarray) -> Iterator[np.ndarray]:
     """The output of an ensemble's first tree, of its first two trees, and so on."""
-    so_far = np.zeros(len(matrix))
-    for feature, threshold, leaves in zip(arrays["feature"], arrays["threshold"], arrays["leaves"]):
-        so_far += leaves.take(leaf_of(matrix, feature, threshold))
+    for so_far in accumulate(_tree_outputs(arrays, matrix)):
         yield arrays["base"] + so_far / arrays["divisor"]
 
 
@@ -198,19 +207,17 @@ class TreeEnsemble(Forecaster):
 
     def _raw_predictor(self) -> Predict:
         arrays = self.arrays
-
-        def predict(matrix: np.ndarray) -> np.ndarray:
-            for prediction in running_predictions(arrays, matrix):
-                pass
-            return prediction
-
-        return predict
+        return lambda rows: arrays["base"] + sum(_tree_outputs(arrays, rows)) / arrays["divisor"]
 
 
 @dataclass(eq=False, kw_only=True)
 class TreeRegressor(SalesRegressor):
     """An estimator of a tree ensemble, whose result doesn't depend on the partitioning."""
 
+    # A tree is stored with all its possible nodes, so each level doubles its histograms.
+    limits: ClassVar = {"max_depth": (0, 14), "max_bins": (1, MAX_BINS)}
+
+    max_depth: int
     max_bins: int = MAX_BINS
 
     @abstractmethod

@@ -52,15 +52,15 @@ def check_lines(lines: DataFrame) -> DataFrame:
     ``lines`` has ``file_name``, ``line_no`` and ``line_text``. Pass the result to
     :func:`loaded_sales` and :func:`rejected_lines`.
     """
-    data = lines.where((F.col("line_no") != _HEADER_LINE) & (F.col("line_text") != ""))
-    laid_out = lookup_join(data, _layouts(lines), ["file_name"], spread_by=["line_no"])
+    laid_out = lookup_join(lines, _layouts(lines), ["file_name"], spread_by=["line_no"])
+    data = laid_out.where((F.col("line_no") != _HEADER_LINE) & (F.col("line_text") != ""))
     reason = (
         F.when(F.col("names").isNull(), "bad_header")
         .when(F.size("fields") != F.size("names"), "field_count")
         .when(F.exists("id_at", lambda at: F.get("fields", at) == ""), "missing_id")
         .when(F.exists("day_at", lambda at: ~F.get("fields", at).rlike(_UNIT_COUNT)), "bad_number")
     )
-    return _with_fields(laid_out, "fields").withColumn("reason", reason)
+    return _with_fields(data, "fields").withColumn("reason", reason)
 
 
 def loaded_sales(checked: DataFrame) -> DataFrame:

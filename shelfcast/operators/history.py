@@ -34,11 +34,12 @@ def _weeks_of(days: Iterable[Day]) -> list[int]:
 
 @dataclass(frozen=True)
 class SeriesHistory:
-    """One row per series in ``frame``, with arrays that follow ``days``."""
+    """One row per series, with arrays that follow ``days``, hashed into ``partitions``."""
 
     frame: DataFrame
     days: Sequence[Day]
     series_count: int
+    partitions: int
     price_columns: Sequence[str] = ()
 
     @property
@@ -100,7 +101,7 @@ def unpriced_history(
     series_count = sales.count()
     tasks = tasks_for(sales.sparkSession, series_count * len(days))
     packed = sales.select(*ID_COLUMNS, units.alias(UNITS)).repartition(tasks, *SERIES)
-    return SeriesHistory(packed, days, series_count)
+    return SeriesHistory(packed, days, series_count, tasks)
 
 
 def priced_history(inputs: RawInputs, days: Sequence[Day] | None = None) -> SeriesHistory:
@@ -111,7 +112,6 @@ def priced_history(inputs: RawInputs, days: Sequence[Day] | None = None) -> Seri
     """
     sales, calendar, prices = inputs
     history = unpriced_history(sales, calendar, days)
-    tasks = tasks_for(sales.sparkSession, history.series_count * len(history.days))
 
     schemas.require_columns(prices, schemas.PRICES, "the price table")
     price_columns = [name for name in prices.columns if name not in SERIES_WEEK]
@@ -127,7 +127,7 @@ def priced_history(inputs: RawInputs, days: Sequence[Day] | None = None) -> Seri
         .withColumn("sell_price", finite(F.col("sell_price").cast("double")))
         .groupBy(*SERIES)
         .agg(by_week.alias(_PRICES))
-        .repartition(tasks, *SERIES)
+        .repartition(history.partitions, *SERIES)
     )
     # Prices compress so well that their file size would tempt Spark into a huge broadcast.
     joined = history.frame.join(by_series.hint("merge"), list(SERIES), "left")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.sources.literal import literal_frame
@@ -40,7 +40,7 @@ def lookup_join(
     salts = F.broadcast(literal_frame(rows.sparkSession, hot_keys, "_key long, _salts long"))
     salt_count = F.coalesce("_salts", F.lit(1))
 
-    def salted(frame: DataFrame, salt) -> DataFrame:
+    def salted(frame: DataFrame, salt: Column) -> DataFrame:
         counted = frame.withColumn("_key", key_hash).join(salts, "_key", "left")
         return counted.withColumn("_salt", salt).drop("_key", "_salts")
 

@@ -73,11 +73,10 @@ def duplicate_rows(table: DataFrame) -> DataFrame:
 def count_unexpected_duplicates(table: DataFrame, key: Sequence[str]) -> int:
     """The exact ``duplicate_rows`` of a table that should have one row per ``key``.
 
-    Distinct key hashes prove that the rows are distinct, and shuffle eight bytes per row. Whole
-    rows are compared only if a hash does come twice.
+    Distinct keys prove that the rows are distinct, so whole rows are read and compared only if a
+    key does come twice.
     """
-    hashes = table.groupBy(F.xxhash64(*key)).count()
-    if hashes.where(F.col("count") > 1).isEmpty():
+    if table.groupBy(*key).count().where(F.col("count") > 1).isEmpty():
         return 0
     return duplicate_rows(table).first()["duplicate_rows"]
 

@@ -9,15 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast import defaults
-from shelfcast.columns import MODEL_FEATURES, PREDICTION, SERIES_DAY, TARGET
+from shelfcast.columns import MODEL_FEATURES, PREDICTION, SERIES, SERIES_DAY, TARGET
 from shelfcast.functions.stock import STANDARD_COSTS, Costs
 from shelfcast.models.base import load_model, save_model
 from shelfcast.operators import features, stock
 from shelfcast.operators.demand import demand_report
-from shelfcast.operators.panel import build_panel
+from shelfcast.operators.history import priced_history
+from shelfcast.operators.panel import spread_history
 from shelfcast.operators.recommendations import PLAN_COLUMNS, recommend
 from shelfcast.operators.split import TimeSplit, split_by_time
+from shelfcast.operators.wide import keep_state
 from shelfcast.sources import schemas
+from shelfcast.sources.bucketed import read_bucketed, write_bucketed
 from shelfcast.sources.parquet import read_table, write_table
 from shelfcast.sources.tables import RawInputs
 
@@ -27,7 +30,7 @@ FORECAST_COLUMNS = (*schemas.FORECAST, "recommended_stock")
 
 def read_panel(spark: SparkSession, path: str) -> DataFrame:
     """A stored panel."""
-    return read_table(spark, path, "the panel", (*SERIES_DAY, TARGET, "sell_price"))
+    return read_bucketed(spark, path, "the panel", (*SERIES_DAY, TARGET, "sell_price"))
 
 
 def read_features(spark: SparkSession, path: str) -> DataFrame:
@@ -43,8 +46,14 @@ def read_split(
 
 
 def write_panel(inputs: RawInputs, path: str, state: str | None = None) -> DataFrame:
-    """Store the daily panel of one state, or of all states if ``state`` is empty."""
-    return write_table(build_panel(inputs, state), path)
+    """Store the daily panel of one state, or of all states if ``state`` is empty.
+
+    The panel is by far the largest table. It is stored in the buckets by series in which it was
+    built, so that no later window or grouping by series has to shuffle it.
+    """
+    history = priced_history(keep_state(inputs, state))
+    panel = spread_history(history, inputs.calendar)
+    return write_bucketed(panel, path, SERIES, history.partitions)
 
 
 def write_demand_report(spark: SparkSession, panel_path: str, path: str) -> DataFrame:

@@ -17,6 +17,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(settings), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system and from the root, as the catalog needs it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, location = _locate(spark, path)

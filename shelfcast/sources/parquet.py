@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from shelfcast.sources.files import require_path, require_replaceable
 from shelfcast.sources.schemas import require_columns
@@ -19,9 +19,13 @@ def read_table(
     return require_columns(frame, required, f"{what} at {path}")
 
 
+def table_writer(frame: DataFrame, path: str) -> DataFrameWriter:
+    """A writer of Snappy Parquet that replaces an earlier table at ``path``, but nothing else."""
+    require_replaceable(frame.sparkSession, path, own_names=r"part-.*\.parquet")
+    return frame.write.format("parquet").options(**WRITE_OPTIONS).mode("overwrite")
+
+
 def write_table(frame: DataFrame, path: str) -> DataFrame:
-    """Write Snappy Parquet in place of any earlier table, and return the stored rows."""
-    spark = frame.sparkSession
-    require_replaceable(spark, path, own_names=r"part-.*\.parquet")
-    frame.write.options(**WRITE_OPTIONS).parquet(path, mode="overwrite")
-    return spark.read.schema(frame.schema).parquet(path)
+    """Store the rows in place of any earlier table, and return them as read from there."""
+    table_writer(frame, path).save(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

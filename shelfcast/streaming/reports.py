@@ -21,7 +21,8 @@ class ReportLanding(InboxJob):
     """Lands each valid report once with its calendar day and price, and quarantines the rest.
 
     A redelivered report is an exact copy, so it falls in the slice of its first delivery. Only
-    that slice is searched for it, however much later it comes.
+    that slice is searched for it, however much later it comes. Calendar and prices are the tables
+    as they were opened; restart the job to take up newer ones.
     """
 
     schema = schemas.SALES_FEED
@@ -41,6 +42,7 @@ class ReportLanding(InboxJob):
         insert_new(self.quarantine, invalid.distinct(), ["report_id"])
 
         accepted = feed.accepted_reports(checked.drop("note"))
+        # The batch's few retail weeks, at most the calendar's, narrow the scan of the prices.
         weeks = [week for (week,) in accepted.select("wm_yr_wk").distinct().collect()]
         prices = distinct_prices(self._prices.where(F.col("wm_yr_wk").isin(weeks)))
         priced = lookup_join(accepted, prices, SERIES_WEEK, spread_by=["report_id"])

@@ -10,6 +10,7 @@ from shelfcast.models.boosting import BoostedTrees
 from shelfcast.plans import chain, stages
 from shelfcast.sources import files
 from shelfcast.sources.raw_csv import PRICES_FILE, read_raw_csv, write_raw_csv
+from tests.awkward import EXPORTS
 from tests.support import data_files, rows_of, small_inputs
 
 STAGES = ("panel", "features", "model", "forecast", "plan", "recommendations")
@@ -117,3 +118,11 @@ def test_the_command_line_lists_and_runs_jobs(spark, awkward_dir, tmp_path, caps
     assert "weekday_sales" in capsys.readouterr().out
     assert cli.main(["job", "weekday_sales", awkward_dir, "--output", str(tmp_path / "out")]) == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() == 7
+
+
+def test_the_command_line_loads_franchise_files(spark, tmp_path, capsys):
+    (tmp_path / "in").mkdir()
+    for name in ("shuffled.csv", "misnamed.csv"):
+        (tmp_path / "in" / name).write_text("\n".join(EXPORTS[name]))
+    assert cli.main(["load", str(tmp_path / "in"), str(tmp_path / "out")]) == 0
+    assert capsys.readouterr().out == "2 rows loaded, 1 lines set aside\n"

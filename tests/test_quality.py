@@ -61,10 +61,9 @@ def test_copies_count_beyond_the_first_and_null_differs_from_nan(spark):
     assert profiling.count_unexpected_duplicates(table, key=["s"]) == 3
 
 
-def test_rows_that_only_hash_alike_are_not_copies(spark):
-    # Spark's hashes skip nulls, so these two rows collide.
-    table = frame(spark, "a int, b int", [(1, None), (None, 1)])
-    assert profiling.count_unexpected_duplicates(table, key=["a", "b"]) == 0
+def test_rows_that_share_only_their_key_are_not_copies(spark):
+    table = frame(spark, "key int, a int, b int", [(1, 1, None), (1, None, 1)])
+    assert profiling.count_unexpected_duplicates(table, key=["key"]) == 0
 
 
 def test_validation_reports_every_failed_check(awkward):

@@ -11,6 +11,7 @@ from shelfcast.operators.joins import lookup_join
 from shelfcast.operators.panel import build_panel
 from shelfcast.operators.ranking import newest, place_many
 from shelfcast.operators.stock import plan_inventory
+from shelfcast.plans import stages
 from shelfcast.queries import demand, quality
 from shelfcast.sources.tables import RetailTables
 from tests.support import assert_same_table, physical_plan, rows_of, settings
@@ -64,11 +65,23 @@ def test_daily_sales_reads_no_ids_and_reduces_before_it_shuffles(spark, sample_d
     assert "partial_sum" in plan.split("Generate posexplode")[0].rsplit("Exchange", 1)[1]
 
 
-def test_all_windows_of_a_stored_panel_share_one_shuffle_and_sort(tables):
+def test_all_windows_share_one_shuffle_and_sort(tables):
     plan = physical_plan(features.add_features(tables.forecasts()))
     assert re.findall(r"\b(Window|Sort|Exchange) ", plan) == ["Window", "Sort", "Exchange"]
 
 
+def test_the_stored_panel_needs_no_shuffle_even_in_another_session(spark, awkward, tmp_path):
+    path = str(tmp_path / "the planner's panel")
+    stages.write_panel(awkward.raw_inputs(), path, state="CAV")
+    stages.write_panel(awkward.raw_inputs(), path)
+    table = features.add_features(stages.read_panel(spark.newSession(), path))
+    assert "Exchange" not in physical_plan(table)
+    assert_same_table(table, features.add_features(spark.read.parquet(path)))
+    assert_same_table(spark.read.parquet(path), build_panel(awkward.raw_inputs()))
+    assert spark.catalog.listTables() == []
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 def test_feature_code_stays_small_enough_for_the_jvm_to_compile(tables, capsys):
     inputs = tables.raw_inputs()
     features.labelled_days(priced_history(inputs)).explain("codegen")
