@@ -127,8 +127,12 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit status."""
+    """Run one command and return its exit status, which is 2 for unusable input or settings."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("shelfcast").setLevel(logging.INFO)
-    return options.run(options)
+    try:
+        return options.run(options)
+    except (FileNotFoundError, FileExistsError, ValueError) as error:
+        print(f"shelfcast: {error}", file=sys.stderr)
+        return 2

@@ -31,6 +31,9 @@ _STRICT = {
     "nullValue": "\N{OBJECT REPLACEMENT CHARACTER}",
 }
 
+# Python tools write these spellings. Spark accepts "NaN" and "Infinity" besides them.
+_SPECIAL_NUMBERS = {"nanValue": "nan", "positiveInf": "inf", "negativeInf": "-inf"}
+
 # An exported part stays small enough to be read by one task.
 _PART_ROWS = 1_000_000
 _PART_FIELDS = 40_000_000
@@ -52,7 +55,8 @@ def read_raw_csv(
         header = schemas.require_columns(spark.read.options(**dialect).csv(path), required, path)
         types = {**schemas.payout_flags(header.columns), **known}
         schema = {column: types.get(column, other) for column in header.columns}
-        return spark.read.options(**dialect, **_STRICT).schema(schemas.ddl(schema)).csv(path)
+        reader = spark.read.options(**dialect, **_STRICT, **_SPECIAL_NUMBERS)
+        return reader.schema(schemas.ddl(schema)).csv(path)
 
     return RawInputs(
         sales=read(sales_file, schemas.SALES_IDS, schemas.SALES_IDS, "int"),

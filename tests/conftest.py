@@ -16,13 +16,14 @@ from tests.awkward import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory) -> SparkSession:
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # A zone that is off by a fraction of an hour exposes any result that depends on it.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .getOrCreate()

@@ -111,6 +111,8 @@ def test_the_command_line_goes_from_csv_files_to_an_answer(inputs, tmp_path, cap
         "business_action": "El sistema recomienda mantener 3 unidades en stock.",
     }
     assert cli.main(["lookup", work, "CA_1", "Z"]) == 1
+    assert cli.main(["chain", raw, work, "--holding-cost-rate", "0"]) == 2
+    assert "rates must be positive" in capsys.readouterr().err
 
 
 def test_the_command_line_lists_and_runs_jobs(spark, awkward_dir, tmp_path, capsys):

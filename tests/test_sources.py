@@ -42,6 +42,15 @@ def test_csv_columns_are_typed_by_name_in_any_order(spark, tmp_path):
     assert math.isnan(prices.first().sell_price)
 
 
+def test_special_numbers_are_read_in_their_java_and_python_spellings(spark, tmp_path):
+    spellings = ["NaN", "nan", "Infinity", "inf", "-Infinity", "-inf"]
+    lines = [f"CA_1,A,{week},{price}" for week, price in enumerate(spellings)]
+    text = "\n".join(["store_id,item_id,wm_yr_wk,sell_price", *lines])
+    folder = write_files(tmp_path, {**RAW_FILES, raw_csv.PRICES_FILE: text})
+    prices = [repr(row[-1]) for row in rows_of(raw_csv.read_raw_csv(spark, folder).prices)]
+    assert prices == ["nan", "nan", "inf", "inf", "-inf", "-inf"]
+
+
 @pytest.mark.parametrize(
     ("text", "error", "message"),
     [
