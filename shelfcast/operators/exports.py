@@ -17,6 +17,9 @@ _FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
 _UNIT_COUNT = r"\A(?:-?[0-9]{1,9})?\z"
 _HEADER_LINE = 1
 
+# A line becomes hundreds of rows, so even a file of modest length is spread over tasks.
+LINES_PER_SALT = 2_000
+
 
 def _unquote(field: Column) -> Column:
     is_quoted = (F.length(field) >= 2) & field.startswith('"') & field.endswith('"')
@@ -52,7 +55,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
     ``lines`` has ``file_name``, ``line_no`` and ``line_text``. Pass the result to
     :func:`loaded_sales` and :func:`rejected_lines`.
     """
-    laid_out = lookup_join(lines, _layouts(lines), ["file_name"], spread_by=["line_no"])
+    laid_out = lookup_join(lines, _layouts(lines), ["file_name"], ["line_no"], LINES_PER_SALT)
     data = laid_out.where((F.col("line_no") != _HEADER_LINE) & (F.col("line_text") != ""))
     reason = (
         F.when(F.col("names").isNull(), "bad_header")

@@ -1,5 +1,6 @@
 """Joining a log to a lookup table when a few keys hold much of the log."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -7,7 +8,10 @@ from pyspark.sql import functions as F
 
 from shelfcast.sources.literal import literal_frame
 
-ROWS_PER_SALT = 100_000
+ROWS_PER_SALT = 50_000
+
+# Beyond this many salts, a key is already spread over as many tasks as a shuffle has.
+_MAX_SALTS = 100_000
 
 # A key outside the heaviest ten thousand holds under 0.01 percent of the rows, and joins unsalted.
 _HOT_KEYS = 10_000
@@ -28,16 +32,17 @@ def lookup_join(
     """
     key_hash = F.xxhash64(*keys)
     hot_keys = (
-        rows.groupBy(key_hash.alias("_key"))
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"))
+        rows.groupBy(key_hash)
+        .count()
+        .where(F.col("count") > rows_per_salt)
+        .orderBy(F.desc("count"))
         .take(_HOT_KEYS)
     )
     if not hot_keys:
         return rows.join(lookup, list(keys), "left")
 
-    salts = F.broadcast(literal_frame(rows.sparkSession, hot_keys, "_key long, _salts long"))
+    needed = [(key, min(math.ceil(count / rows_per_salt), _MAX_SALTS)) for key, count in hot_keys]
+    salts = F.broadcast(literal_frame(rows.sparkSession, needed, "_key long, _salts long"))
     salt_count = F.coalesce("_salts", F.lit(1))
 
     def salted(frame: DataFrame, salt: Column) -> DataFrame:

@@ -3,11 +3,13 @@
 import datetime
 from collections import defaultdict
 from collections.abc import Iterable
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.columns import SERIES
 from shelfcast.functions.numbers import total
 from shelfcast.operators.history import priced_history
 from shelfcast.operators.panel import spread_history
@@ -93,7 +95,9 @@ class PanelBackfill:
         sales = self._inputs.sales.where(F.col("state_id").isin(states))
         days = [day for day in self._days if day.date.replace(day=1) in months]
         history = priced_history(self._inputs._replace(sales=sales), days)
-        return spread_history(history, self._inputs.calendar)
+        # In even ranges of state and series, a task writes to a few folders instead of to all.
+        by_state = history.frame.repartitionByRange(history.partitions, "state_id", *SERIES)
+        return spread_history(replace(history, frame=by_state), self._inputs.calendar)
 
     def _write_wave(self, states: list[str], months: list[datetime.date]) -> None:
         # The state stays a data column too, as a folder name can't hold every text exactly.

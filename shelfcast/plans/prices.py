@@ -8,7 +8,7 @@ from shelfcast.functions.arrays import quoted
 from shelfcast.functions.numbers import finite
 from shelfcast.operators.panel import distinct_prices
 from shelfcast.operators.ranking import newest
-from shelfcast.plans.merges import merge_newest
+from shelfcast.plans.merges import load_history, merge_newest
 from shelfcast.sources import schemas
 from shelfcast.sources.sliced import SlicedTable, by_date, by_hash
 from shelfcast.sources.workspace import checkpointed
@@ -53,10 +53,11 @@ class RepricedPanel:
 
     def __init__(self, spark: SparkSession, path: str, period: str = "month"):
         self.table = SlicedTable(spark, path, by_date("date", period))
+        self._period = period
 
     def initialize(self, panel: DataFrame) -> None:
         """Store the panel with the prices that it has."""
-        self.table.overwrite(panel)
+        load_history(self.table, panel, self._period)
 
     def reprice(self, changes: DataFrame) -> DataFrame:
         """Apply the log of edits so far, and return the days whose price moved.

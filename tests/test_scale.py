@@ -5,16 +5,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.operators import features
+from shelfcast.operators import exports, features
 from shelfcast.operators.history import priced_history
 from shelfcast.operators.joins import lookup_join
 from shelfcast.operators.panel import build_panel
 from shelfcast.operators.ranking import newest, place_many
 from shelfcast.operators.stock import plan_inventory
 from shelfcast.plans import stages
-from shelfcast.queries import demand, quality
+from shelfcast.queries import demand, feeds_sql, quality
 from shelfcast.sources.tables import RetailTables
-from tests.support import assert_same_table, physical_plan, rows_of, settings
+from tests.support import assert_same_table, physical_plan, rows_of, run_sql, settings
 
 
 @pytest.fixture(autouse=True)
@@ -109,6 +109,17 @@ def test_a_hot_key_is_spread_over_tasks_and_joins_as_usual(spark):
     assert max(sizes) < 0.3 * sum(sizes)
 
 
+def test_long_sales_files_load_the_same_when_they_are_salted(awkward, monkeypatch):
+    monkeypatch.setattr(exports, "LINES_PER_SALT", 2)
+    checked = exports.check_lines(awkward.export_lines())
+    assert "_salt" in physical_plan(checked)
+    for result, sql in (
+        (exports.loaded_sales(checked), feeds_sql.CSV_INGEST),
+        (exports.rejected_lines(checked), feeds_sql.CSV_REJECTS),
+    ):
+        assert_same_table(result, run_sql(awkward.folder, sql))
+
+
 def test_places_run_on_across_partitions(spark):
     scores = spark.range(2000, numPartitions=5).withColumn("score", F.xxhash64("id") % 3)
     placed = rows_of(place_many(scores, F.desc("score"), "id"), "place", "score", "id")

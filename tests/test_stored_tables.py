@@ -12,7 +12,7 @@ from shelfcast.plans.feature_store import FeatureStore
 from shelfcast.plans.prices import PriceBook, RepricedPanel
 from shelfcast.plans.sales_history import SalesHistory
 from shelfcast.queries import feeds_sql, shared_sql
-from shelfcast.sources import schemas
+from shelfcast.sources import schemas, sliced
 from shelfcast.sources.sliced import SlicedTable, by_date, period_for
 from tests.awkward import HISTORY_DAYS
 from tests.support import (
@@ -30,9 +30,9 @@ from tests.support import (
 @pytest.fixture
 def table(spark, tmp_path):
     """A table with one row in January, one in February and one undated."""
-    sliced = SlicedTable(spark, str(tmp_path), by_date("date", "month"))
-    sliced.overwrite(figures(spark, (day(1), 1), (day(40), 1), (None, 1)))
-    return sliced
+    stored = SlicedTable(spark, str(tmp_path), by_date("date", "month"))
+    stored.overwrite(figures(spark, (day(1), 1), (day(40), 1), (None, 1)))
+    return stored
 
 
 def figures(spark, *rows):
@@ -81,7 +81,11 @@ def test_larger_chains_get_shorter_slices():
     assert periods == ["month", "month", "week", "day"]
 
 
-def test_the_sales_history_does_not_depend_on_batching_order_or_repeats(spark, awkward, tmp_path):
+@pytest.mark.parametrize("slice_rows", [1, 10**6], ids=["daily slices", "monthly slices"])
+def test_the_sales_history_does_not_depend_on_batching_order_or_repeats(
+    spark, awkward, tmp_path, monkeypatch, slice_rows
+):
+    monkeypatch.setattr(sliced, "MIN_SLICE_ROWS", slice_rows)
     history = SalesHistory(spark, str(tmp_path))
     history.initialize(unpriced_history(awkward.sales_wide(), awkward.calendar()))
     reports = feed.sales_figures(awkward.sales_feed(), feed.calendar_by_date(awkward.calendar()))
@@ -90,6 +94,15 @@ def test_the_sales_history_does_not_depend_on_batching_order_or_repeats(spark, a
     assert_same_table(history.read(), run_sql(awkward.folder, feeds_sql.SALES_UPSERT))
 
 
+def test_short_slices_are_loaded_as_one_file_each(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sliced, "MIN_SLICE_ROWS", 20)
+    sales, calendar, _ = small_inputs(spark, {item: [1] * 16 for item in "ABCDEF"})
+    history = SalesHistory(spark, str(tmp_path))
+    history.initialize(unpriced_history(sales, calendar))
+    assert history.table.slices == {"2019-12-30", "2020-01-06", "2020-01-13"}
+    assert len(history.read().inputFiles()) == 3
+
+
 def test_a_late_older_edit_does_not_revive_a_withdrawn_price(spark, tmp_path):
     def edit(serial, price, withdrawn, hour):
         return frame(
