@@ -50,6 +50,14 @@ def modified_at(spark: SparkSession, uri: str) -> int:
     return file_system.getFileStatus(location).getModificationTime()
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a name that is not in use."""
+    file_system, location = _locate(spark, path)
+    target = spark._jvm.org.apache.hadoop.fs.Path(new_path)
+    if file_system.exists(target) or not file_system.rename(location, target):
+        raise FileExistsError(f"Cannot rename {path} to {new_path}.")
+
+
 def require_replaceable(spark: SparkSession, path: str, own_names: str) -> str:
     """Return ``path`` if it holds nothing but earlier output, which matches ``own_names``.
 
