@@ -186,7 +186,9 @@ class Mixture:
         )
 
     def _spans(self) -> DataFrame:
-        return self._block_contents().join(self._dealt_blocks(), ["source_no", "block"])
+        # The blocks all grow from one row, so Spark would take them for small enough to broadcast.
+        dealt = self._dealt_blocks().hint("merge")
+        return self._block_contents().join(dealt, ["source_no", "block"])
 
     def _block_contents(self) -> DataFrame:
         """Cut each source's stream of shuffled documents into numbered blocks."""
