@@ -6,12 +6,24 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Working arrays are many times the size of their text, so tasks take this much of it at a time.
 SLICE_BYTES = 2**20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark send texts to Python a few slices at a time, unless the session names a size.
+
+    Spark and each Python worker hold several copies of a batch, which by default has up to 64 MB.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 4 * SLICE_BYTES)
+
 
 def arrow_schema(ddl: str) -> pa.Schema:
     """The Arrow schema in which a task returns rows of this Spark schema."""

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm import bpe, warc
+from shelfcast.llm.batches import prefer_small_batches
 from shelfcast.llm.boilerplate import drop_boilerplate
 from shelfcast.llm.byte_vocabulary import ByteVocabulary
 from shelfcast.llm.exact_dedup import duplicate_groups, normalised
@@ -109,6 +110,7 @@ def token_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Encode every document as byte-level BPE ids, decode those, and give the digests of both."""
+    prefer_small_batches(spark)
     vocabulary = ByteVocabulary.from_rank_file(tokenizer_file(RANK_FILE, tokenizer_dir))
     ids = F.col("token_ids")
     return bpe.encode_texts(read_documents(spark, data_dir), vocabulary).select(
