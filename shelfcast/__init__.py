@@ -4,4 +4,11 @@ Daily unit sales, a calendar and weekly prices become a store-by-item panel, the
 forecasts, and finally the number of units that each store should hold of each item.
 """
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Tasks carry the few functions that they need, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

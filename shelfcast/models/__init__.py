@@ -2,10 +2,3 @@
 
 Training rows stay on the executors. Only sums, split choices and weights travel.
 """
-
-from pyspark import cloudpickle
-
-import shelfcast
-
-# Tasks carry the few functions that they need, so executors don't need this package installed.
-cloudpickle.register_pickle_by_value(shelfcast)
