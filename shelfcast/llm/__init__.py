@@ -16,10 +16,3 @@ Nothing else in Shelfcast depends on this package.
 ``queries``         one ready-made job per operator
 ==================  ==========================================================================
 """
-
-from pyspark import cloudpickle
-
-import shelfcast
-
-# Tasks carry the few functions that they need, so executors don't need this package installed.
-cloudpickle.register_pickle_by_value(shelfcast)

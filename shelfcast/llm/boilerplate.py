@@ -15,7 +15,7 @@ from shelfcast.llm.skew import lookup_join
 MAX_RATIO = 0.1
 MIN_PAGES = 3
 
-# Spark searches maps and arrays from the start, so a site's lines are filed in this many short lists.
+# Spark searches maps and arrays from the start, so a site's lines are filed in this many lists.
 _DRAWERS = 512
 
 

@@ -118,12 +118,9 @@ def _examples(labelled: DataFrame, training: Training) -> pa.Table:
     lot = F.xxhash64(F.lit(training.seed), "text")
     last_start = F.greatest(F.octet_length("text") - training.window_bytes, F.lit(0))
     start = F.pmod(F.col("lot"), last_start + 1).cast("int") + 1
-    windows = (
-        labelled.where(F.col("text").rlike(_LETTER))
-        .withColumn("lot", lot)
-        .withColumn("window", F.substring(F.col("text").cast("binary"), start, training.window_bytes))
-        .drop("text")
-    )
+    window = F.substring(F.col("text").cast("binary"), start, training.window_bytes)
+    lettered = labelled.where(F.col("text").rlike(_LETTER)).withColumn("lot", lot)
+    windows = lettered.select("language", "lot", window.alias("window"))
     # About a text's place in a shuffle of its language, so a cut at any place is balanced.
     place = F.shiftrightunsigned("lot", 11) / 2.0**53 * F.col("count")
     return (

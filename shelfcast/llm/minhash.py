@@ -73,7 +73,7 @@ class Banding:
         return 1 - (1 - similarity**self.rows) ** self.bands
 
     def buckets(self, sets: Sequence[np.ndarray], seed: int) -> np.ndarray:
-        """For each of some non-empty sets, one hash per band, which also covers the band's number."""
+        """For each of some non-empty sets, one hash per band, salted by the band's number."""
         values = np.concatenate(sets).astype(np.uint32) | np.uint32(1)
         starts = offsets_of([len(grams) for grams in sets])[:-1]
         random = np.random.default_rng(seed)

@@ -62,7 +62,8 @@ def repeating_weights(
     """Weigh the sources by ``cycle``, over and over, in order of their names with null last."""
     place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
     weight = F.get(F.lit([float(value) for value in cycle]), place % len(cycle))
-    return docs.select(column(source_column).alias("source")).distinct().withColumn("weight", weight)
+    sources = docs.select(column(source_column).alias("source")).distinct()
+    return sources.withColumn("weight", weight)
 
 
 def _targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
@@ -226,9 +227,8 @@ class Mixture:
         """The ``shard`` and ``position`` of every block."""
         seed = F.lit(self._recipe.seed)
         quotas = self._sources.select("source_no", "blocks")
-        ranges = split_quotas(
-            quotas.toDF("source_no", "count"), self._block_count, self.shard_count, self._recipe.seed
-        )
+        counts = quotas.toDF("source_no", "count")
+        ranges = split_quotas(counts, self._block_count, self.shard_count, self._recipe.seed)
         ranges = lookup_join(ranges, quotas, "source_no", "shard", entries=self._source_count)
         scrambled = F.col("draw").cast("decimal(18)") * _PRIME + F.xxhash64(seed, "source_no")
         lot = F.xxhash64(seed, "source_no", "block")

@@ -73,9 +73,9 @@ class Tuning(NamedTuple):
 
 def _usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     """``id``, ``vector`` and ``length`` of the rows with an id and a finite, non-zero vector."""
-    rows = vectors.select(column(id_column).cast("long"), column(vector_column)).toDF("id", "vector")
+    rows = vectors.select(column(id_column).cast("long"), column(vector_column))
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    rows = one_row_per_id(rows, "id").withColumn("length", F.sqrt(squares))
+    rows = one_row_per_id(rows.toDF("id", "vector"), "id").withColumn("length", F.sqrt(squares))
     return rows.where(F.isnotnull("id") & (F.col("length") > 0) & (F.col("length") < math.inf))
 
 
@@ -227,12 +227,13 @@ class VectorIndex:
         def tiles(rows: DataFrame, split: str, copied: str):
             own_part = F.pmod(F.xxhash64("id"), F.col(f"{split}s"))
             every_part = F.explode(F.sequence(F.lit(0), F.col(f"{copied}s") - 1))
-            tiled = rows.join(grid, "list").withColumn(split, own_part).withColumn(copied, every_part)
+            tiled = rows.join(grid, "list").withColumns({split: own_part, copied: every_part})
             return tiled.select(*_TILE, "id", "vector").groupBy(*_TILE)
 
         pairs = tiles(visits, "wave", "page").cogroup(tiles(self.postings, "page", "wave"))
-        ranked = _ranked(pairs.applyInArrow(scan, _HITS), k).sortWithinPartitions("query_id", "rank")
-        return ranked.withColumnRenamed("id", self._columns[0])
+        ranked = _ranked(pairs.applyInArrow(scan, _HITS), k)
+        in_order = ranked.sortWithinPartitions("query_id", "rank")
+        return in_order.withColumnRenamed("id", self._columns[0])
 
     def _centroids(self, rows: DataFrame, count: int) -> np.ndarray:
         settings = self._settings
@@ -276,7 +277,8 @@ class VectorIndex:
             return pa.array(lists, pa.list_(pa.int64()))
 
         routed = queries.select("id", "vector", lists_to_visit("vector").alias("lists"))
-        return stored(routed, "list-visits").select("id", "vector", F.explode("lists").alias("list"))
+        routed = stored(routed, "list-visits")
+        return routed.select("id", "vector", F.explode("lists").alias("list"))
 
 
 def _on_sphere(rows: pa.Table | pa.RecordBatch, dimensions: int, longest: float) -> np.ndarray:

@@ -48,7 +48,7 @@ def _without_attributions(lines: Column) -> Column:
 
 
 def _levels(lines: Column) -> Column:
-    """Per quote depth, its text in lower case and without spaces. Other depths leave blank lines."""
+    """Per quote depth, its lower-cased text without spaces. Other depths leave blank lines."""
 
     def level(depth: Column) -> Column:
         own = F.transform(lines, lambda line: F.when(line["depth"] == depth, line["body"]))
@@ -144,7 +144,7 @@ def _chains(parents: DataFrame) -> DataFrame:
     )
     chains = stored(chains, "reply-chains")
     while not chains.where("open").isEmpty():
-        ahead = chains.select(F.col("id").alias("head"), F.struct("head", "turn", "open").alias("up"))
+        ahead = chains.select("id", F.struct("head", "turn", "open")).toDF("head", "up")
         advanced = chains.where("open").join(ahead, "head", "left").select(
             "id",
             "parent",
@@ -192,7 +192,7 @@ def link_replies(
 def chat_transcripts(
     turns: DataFrame, template: str = CHAT_TEMPLATE, max_turns: int = MAX_TURNS
 ) -> DataFrame:
-    """The turns of :func:`link_replies` as ``conversation_id``, ``part``, ``messages`` and ``text``.
+    """Gather linked turns as ``conversation_id``, ``part``, ``messages`` and ``text``.
 
     A long conversation goes on in further parts of ``max_turns`` turns, so no row grows without
     bound. ``messages`` lists the turns in reply order. ``text`` renders them by ``template``, with

@@ -1,10 +1,10 @@
 """Counting the tokens of documents under a unigram vocabulary, without producing the tokens.
 
 A unigram tokenizer cuts each pre-token into the pieces whose log probabilities have the greatest
-sum; see Kudo, "Subword Regularization" (2018). The best sum for a prefix, its forward score, doesn't
-depend on what follows. Each task therefore inserts the distinct pre-tokens of a batch into a trie,
-and works out the score and the token count once per node. A document's count is the sum of the
-counts at its pre-tokens' terminal nodes. Nothing is shuffled.
+sum; see Kudo, "Subword Regularization" (2018). The best sum for a prefix, its forward score,
+doesn't depend on what follows. Each task therefore inserts the distinct pre-tokens of a batch into
+a trie, and works out the score and the token count once per node. A document's count is the sum of
+the counts at its pre-tokens' terminal nodes. Nothing is shuffled.
 """
 
 import math

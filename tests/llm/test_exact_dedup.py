@@ -26,8 +26,10 @@ def test_groups_and_their_keepers(spark, prefix_chars):
         (LONG + "2", 10, 1),
         (LONG + "1", 9, 2),
     ]
-    groups = duplicate_groups(numbered(spark, [row[0] for row in expected]), prefix_chars=prefix_chars)
-    assert rows_of(groups) == [(i, keep, size, i == keep) for i, (_, keep, size) in enumerate(expected)]
+    docs = numbered(spark, [text for text, *_ in expected])
+    groups = duplicate_groups(docs, prefix_chars=prefix_chars)
+    rows = [(id_, keep, size, id_ == keep) for id_, (_, keep, size) in enumerate(expected)]
+    assert rows_of(groups) == rows
     assert_native(groups)
 
 
@@ -43,7 +45,7 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark, no_broadcasts):
 
 def test_a_third_of_all_rows_are_copies(spark):
     text = F.when(F.col("id") % 3 == 1, "same").otherwise(F.col("id").cast("string"))
-    groups = duplicate_groups(spark.range(9000).select(F.col("id").alias("doc_id"), text.alias("text")))
+    groups = duplicate_groups(spark.range(9000).select("id", text).toDF("doc_id", "text"))
     summary = groups.groupBy("group_size").agg(F.count("*"), F.count_if("kept"), F.min("keep_id"))
     assert rows_of(summary) == [(1, 6000, 6000, 0), (3000, 3000, 1, 1)]
 

@@ -54,7 +54,8 @@ def test_visiting_every_list_is_exact_with_many_copies_and_small_tiles(spark, cl
     matrix[::3] = 3 * matrix[0]
     vectors = as_frame(spark, matrix)
     index = VectorIndex(vectors, IndexSettings(tile_rows=12))
-    assert rows_of(index.search(vectors.where("vec_id % 20 = 0"), 5, math.inf)) == exhaustive(matrix, 5)
+    found = index.search(vectors.where("vec_id % 20 = 0"), 5, math.inf)
+    assert rows_of(found) == exhaustive(matrix, 5)
 
 
 def test_odd_vectors_take_no_part_and_few_candidates_all_come_back(spark):

@@ -17,7 +17,7 @@ DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars big
 
 def test_each_stage_takes_effect(spark):
     clean = {id_: " ".join(words(60, id_)) for id_ in range(60)}
-    rows = [(id_, f"Menu\n{text}", "xx", "a" if id_ < 30 else None, 0) for id_, text in clean.items()]
+    rows = [(id_, f"Menu\n{clean[id_]}", "xx", "a" if id_ < 30 else None, 0) for id_ in clean]
     rows += [rows[7], (100, clean[3] + " end", None, None, None), (101, clean[40], "xx", "a", 0)]
     rows += [(102, None, "xx", "a", 0), (103, "", None, "a", 0), (104, "12 34", "xx", "a", 5)]
     rows += [(None, "no id", "xx", "a", 5)]

@@ -35,11 +35,13 @@ def test_lookup_join_equals_a_plain_join(spark, hot, entries):
 
 def test_preceding_sums_equal_a_running_window(hot):
     rows = hot.withColumn("stretch", F.floor(F.col("id") / 700))
-    result = skew.with_preceding(
-        rows, ["key"], "stretch", ["id"], "id", F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b)
-    )
+
+    def plus(carried, own):
+        return F.zeroifnull(carried) + F.zeroifnull(own)
+
+    result = skew.with_preceding(rows, ["key"], "stretch", ["id"], "id", F.sum, plus)
     running = F.sum("id").over(Window.partitionBy("key").orderBy("id")) - F.col("id")
-    assert_same_table(result.select("id", "preceding"), hot.select("id", running.alias("preceding")))
+    assert rows_of(result, "id", "preceding") == rows_of(hot.select("id", running))
 
 
 def test_a_sieve_keeps_every_wanted_row_even_when_it_is_full(spark, monkeypatch):
@@ -51,7 +53,8 @@ def test_a_sieve_keeps_every_wanted_row_even_when_it_is_full(spark, monkeypatch)
 
 def test_components_of_a_long_scrambled_path_and_a_star(spark):
     path = [(step * 17 % 41, (step + 1) * 17 % 41) for step in range(40)]
-    edges = frame(spark, "a bigint, b bigint", [*path, *((200, n) for n in range(100, 201)), (7, 7)])
+    star = [(200, node) for node in range(100, 201)]
+    edges = frame(spark, "a bigint, b bigint", [*path, *star, (7, 7)])
     expected = [(node, 0) for node in range(1, 41)] + [(node, 100) for node in range(101, 201)]
     assert rows_of(connected_components(edges)) == expected
 

@@ -109,7 +109,8 @@ def test_segments_from_other_writers_are_joined_across_files_and_checked(spark,
         record("cut", b"abcdef", {})[:-7],
     ]
     (tmp_path / "a.warc").write_bytes(b"".join(good[::-2]))
-    (tmp_path / "b.warc.gz").write_bytes(gzip.compress(b"".join(good[-2::-2] + good[3:5] + damaged)))
+    others = b"".join(good[-2::-2] + good[3:5] + damaged)
+    (tmp_path / "b.warc.gz").write_bytes(gzip.compress(others))
     records = read_archives(spark, str(tmp_path))
     assert rows_of(records, "record_id", "payload", "problem") == [
         ("cut", None, "wrong content length"),
@@ -141,6 +142,7 @@ def test_chunked_framing_round_trips(payload, size):
 @given(st.lists(st.binary() | st.just(NESTED.encode()), max_size=4), st.integers(1, 90))
 def test_records_are_framed_however_the_bytes_arrive(blocks, size):
     data = b"junk\r\n" + b"".join(record("id", block, {}) for block in blocks)
-    junk, *records = warc_format.parse_records(data[i : i + size] for i in range(0, len(data), size))
+    pieces = (data[start : start + size] for start in range(0, len(data), size))
+    junk, *records = warc_format.parse_records(pieces)
     assert junk.problem == "unreadable header"
     assert [(each.block, each.problem) for each in records] == [(block, None) for block in blocks]
