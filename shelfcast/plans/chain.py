@@ -7,7 +7,6 @@ written, which happens last. The receipt names the stage's settings and the exac
 before it, so changing a cost rate redoes the plan and what follows, and nothing earlier.
 """
 
-import hashlib
 import logging
 import uuid
 from collections.abc import Callable
@@ -37,14 +36,14 @@ class _Stage(NamedTuple):
 
 
 def _input_fingerprint(inputs: RawInputs) -> str:
-    """Changes whenever a raw file is added, removed or replaced."""
-    digest = hashlib.sha256()
-    for table in inputs:
-        names = sorted(table.inputFiles())
-        # Part files get new names when rewritten; a single file keeps its name but not its time.
-        times = [files.modified_at(table.sparkSession, name) for name in names[:1]]
-        digest.update(repr((names, times)).encode())
-    return digest.hexdigest()
+    """Changes whenever a raw file is added, removed or replaced.
+
+    Nothing tells whether an input without files has changed, so it counts as new every time.
+    """
+    names = [sorted(table.inputFiles()) for table in inputs]
+    if not all(names):
+        return uuid.uuid4().hex
+    return files.fingerprint(inputs.sales.sparkSession, [name for own in names for name in own])
 
 
 def _finish(spark: SparkSession, stage: _Stage, upstream: str) -> str:
@@ -79,8 +78,9 @@ def run_chain(
     the mean of the last seven days is the forecast. ``keep`` names plan columns to add to the
     recommendations.
 
-    Inputs are recognised by the files that they read. To run on the same files filtered or
-    otherwise prepared in another way, use another ``folder``.
+    Inputs are recognised by the name, size and time of every file that they read. If one reads no
+    files, all stages run again. To run on the same files filtered or otherwise prepared in another
+    way, use another ``folder``.
     """
     spark = inputs.sales.sparkSession
     panel, features, forecast, plan, answers = (

@@ -1,15 +1,20 @@
 """Small bookkeeping files on whichever Hadoop file system holds the data."""
 
+import hashlib
 import json
 import re
 import uuid
+from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 # Markers, receipts, checksums and staging folders that writers leave beside their output.
 _BOOKKEEPING = r"_.*|\..*\.crc|\.spark-staging-.*"
 
+_GLOB_CHARACTER = r"[\\*?\[\]{}]"
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -44,10 +49,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def modified_at(spark: SparkSession, uri: str) -> int:
-    """When a file, named as ``DataFrame.inputFiles`` names it, was last written."""
-    file_system, location = _locate(spark, unquote(uri))
-    return file_system.getFileStatus(location).getModificationTime()
+def fingerprint(spark: SparkSession, uris: Sequence[str]) -> str:
+    """A digest of the name, size and time of every file, named as ``DataFrame.inputFiles`` does.
+
+    Spark lists the files in parallel and sums their hashes. No content is read.
+    """
+    patterns = [re.sub(_GLOB_CHARACTER, r"\\\g<0>", unquote(uri)) for uri in set(uris)]
+    listing = spark.read.format("binaryFile").load(patterns)
+    entry = F.xxhash64("path", "length", "modificationTime").cast("decimal(20)")
+    return hashlib.sha256(repr((uris, listing.agg(F.sum(entry)).first()[0])).encode()).hexdigest()
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:

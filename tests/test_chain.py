@@ -9,16 +9,24 @@ from shelfcast.functions.stock import Costs
 from shelfcast.models.boosting import BoostedTrees
 from shelfcast.plans import chain, stages
 from shelfcast.sources import files
-from shelfcast.sources.raw_csv import PRICES_FILE, read_raw_csv, write_raw_csv
+from shelfcast.sources.parquet import write_table
+from shelfcast.sources.raw_csv import SALES_FILE, read_raw_csv, write_raw_csv
+from shelfcast.sources.tables import RawInputs
 from tests.awkward import EXPORTS
 from tests.support import data_files, rows_of, small_inputs
 
 STAGES = ("panel", "features", "model", "forecast", "plan", "recommendations")
 
 
-@pytest.fixture
-def inputs(spark):
-    return small_inputs(spark, {"A": [3] * 70, "B": [n % 4 for n in range(70)]})
+@pytest.fixture(scope="module")
+def inputs(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("inputs")
+    tables = small_inputs(spark, {"A": [3] * 70, "B": [n % 4 for n in range(70)]})._asdict()
+    return RawInputs(*(write_table(table, str(folder / name)) for name, table in tables.items()))
+
+
+def stock_of(inputs, folder):
+    return rows_of(chain.run_chain(inputs, str(folder)), "item_id", "optimized_inventory_to_stock")
 
 
 def files_by_stage(folder):
@@ -66,19 +74,31 @@ def test_a_changed_setting_redoes_its_stage_and_the_later_ones(inputs, tmp_path)
     assert stages_run(costs=Costs(0.1, 0.2), state="") == every_table
 
 
-def test_a_raw_file_that_is_replaced_under_its_name_starts_the_chain_again(spark, inputs, tmp_path):
-    raw = tmp_path / "raw files"
-    write_raw_csv(inputs._replace(prices=inputs.prices.coalesce(1)), str(raw))
+def test_any_raw_file_that_is_replaced_under_its_name_gives_fresh_stock(spark, tmp_path):
+    raw, work = tmp_path / "raw files", tmp_path / "work"
+    write_raw_csv(small_inputs(spark, {"A": [3] * 70, "B": [3] * 70}), str(raw))
+    assert stock_of(read_raw_csv(spark, str(raw)), work) == [("A", 3), ("B", 3)]
+
+    *others, last = sorted((raw / SALES_FILE).glob("part-*"))
+    assert others
+    last.write_text(last.read_text().replace(",3", ",7"))
+    last.with_name(f".{last.name}.crc").unlink()
+    assert stock_of(read_raw_csv(spark, str(raw)), work) == [("A", 3), ("B", 7)]
+
+
+def test_an_input_without_files_never_reuses_a_stage(spark, inputs, tmp_path):
+    for units in (3, 7):
+        in_memory = inputs._replace(sales=small_inputs(spark, {"A": [units] * 70}).sales)
+        assert stock_of(in_memory, tmp_path) == [("A", units)]
 
-    def stock():
-        result = chain.run_chain(read_raw_csv(spark, str(raw)), str(tmp_path / "work"))
-        return rows_of(result.where("item_id = 'A'"), "optimized_inventory_to_stock")
 
-    assert stock() == [(3,)]
-    before = files_by_stage(tmp_path / "work")
-    next((raw / PRICES_FILE).glob("part-*")).touch()
-    assert stock() == [(3,)]
-    assert "panel" in rewritten(before, tmp_path / "work")
+def test_a_fingerprint_follows_files_with_odd_names(spark, tmp_path):
+    path = tmp_path / "week [1] {a,b} 5%.csv"
+    path.write_text("1")
+    before = files.fingerprint(spark, [path.as_uri()])
+    assert files.fingerprint(spark, [path.as_uri()]) == before
+    path.write_text("12")
+    assert files.fingerprint(spark, [path.as_uri()]) != before
 
 
 def test_each_stage_names_its_missing_input(spark, inputs, tmp_path):
