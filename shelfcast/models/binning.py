@@ -3,13 +3,14 @@
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark import RDD
 from pyspark.sql import DataFrame
 
 from shelfcast.models.histograms import reduce_histograms
-from shelfcast.models.shards import add_up, cached, training_shards
+from shelfcast.models.shards import add_up, cached, shard_count, training_shards
 from shelfcast.sources.workspace import shared_folder
 
 MAX_BINS = 256
@@ -64,8 +65,10 @@ def binned_rows(rows: DataFrame, features: Sequence[str], max_bins: int) -> Iter
             bins[:, feature] = np.searchsorted(cuts, matrix[:, feature])
         return hashes, bins, sales
 
+    # Counts add up exactly, so the sharding may suit the cluster without affecting any tree.
+    shards_for = partial(shard_count, slots=rows.sparkSession.sparkContext.defaultParallelism)
     with ExitStack() as held:
-        with cached(training_shards(rows, features)) as raw:
+        with cached(training_shards(rows, features, shards_for)) as raw:
             sizes = dict.fromkeys(range(len(features)), _COARSE_VALUES)
             found = reduce_histograms(raw, _count_values, sizes, lambda c: _edges(c, max_bins))
             edges = [found[feature] for feature in sizes]

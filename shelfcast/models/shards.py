@@ -9,7 +9,7 @@ however skewed the stores are, and a shard that is lost with its executor is reb
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 import numpy as np
@@ -53,8 +53,13 @@ def cached(shards: RDD) -> Iterator[RDD]:
         shards.unpersist()
 
 
-def training_shards(rows: DataFrame, features: Sequence[ColumnOrName]) -> RDD:
-    """One ``(row hashes, feature matrix, sales)`` tuple per partition, covering all rows."""
+def training_shards(
+    rows: DataFrame, features: Sequence[ColumnOrName], shards_for: Callable[[int], int]
+) -> RDD:
+    """One ``(row hashes, feature matrix, sales)`` tuple per partition, covering all rows.
+
+    ``shards_for`` gives the number of partitions from the number of rows.
+    """
     row_count = rows.count()
     if not row_count:
         raise ValueError("There are no rows to train on.")
@@ -79,10 +84,9 @@ def training_shards(rows: DataFrame, features: Sequence[ColumnOrName]) -> RDD:
         as_column(column).cast("float").alias(f"value_{index}")
         for index, column in enumerate([*features, TARGET])
     ]
-    shards = shard_count(row_count, rows.sparkSession.sparkContext.defaultParallelism)
     return (
         rows.select(F.xxhash64(*SERIES_DAY).alias("hash"), *values)
-        .repartition(shards, "hash")
+        .repartition(shards_for(row_count), "hash")
         .sortWithinPartitions("hash")
         .mapInArrow(pack, "hashes binary, values binary")
         .rdd.mapPartitions(unpack)
