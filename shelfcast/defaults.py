@@ -21,5 +21,9 @@ CATEGORY_LIMIT = 500
 
 SEED = 42
 
+# The size of the boosted trees that routine jobs fit. The README compares it with larger ones.
+SCORING_ROUNDS = 30
+SCORING_DEPTH = 6
+
 # The sentence shown to store staff, who read Spanish.
 ACTION_TEMPLATE = "El sistema recomienda mantener %d unidades en stock."

@@ -11,21 +11,42 @@ from shelfcast.models.shards import FAN_IN
 # Partial histograms with at most this many cells in all are fetched and summed without a shuffle.
 DIRECT_CELLS = 8_000_000
 
-# The positions of the non-zero cells and their values.
-Sparse = tuple[np.ndarray, np.ndarray]
+# One byte per value, and in full the values for which that byte says that they don't fit.
+Narrow = tuple[np.ndarray, np.ndarray]
+_DOES_NOT_FIT = 255
 
+# Of the non-zero cells: the gaps between their positions, their real parts and any imaginary parts.
+Sparse = list[Narrow]
 
-def _sparse(histogram: np.ndarray) -> Sparse:
+
+def _narrow(values: np.ndarray) -> Narrow:
+    small = values.clip(0, _DOES_NOT_FIT).astype(np.uint8)
+    small[small != values] = _DOES_NOT_FIT
+    return small, values[small == _DOES_NOT_FIT]
+
+
+def _widen(small: np.ndarray, others: np.ndarray) -> np.ndarray:
+    values = small.astype(others.dtype)
+    values[small == _DOES_NOT_FIT] = others
+    return values
+
+
+def sparse(histogram: np.ndarray) -> Sparse:
+    """A histogram as it is sent, without loss. Most gaps, counts and sums of units take a byte."""
     cells = np.flatnonzero(histogram != 0)
-    return cells.astype(np.uint32), histogram[cells]
+    values = histogram[cells]
+    parts = (values.real, values.imag) if np.iscomplexobj(values) else (values,)
+    return [_narrow(each) for each in (np.diff(cells, prepend=0), *parts)]
 
 
 def _merge(parts: Iterable[Sparse], size: int) -> np.ndarray:
     parts = list(parts)
-    histogram = np.zeros(size, parts[0][1].dtype)
-    for cells, values in parts:
-        np.add.at(histogram, cells, values)
-    return histogram
+    sums = np.zeros((size, len(parts[0]) - 1))
+    for gaps, *components in parts:
+        cells = _widen(*gaps).cumsum()
+        for column, values in zip(sums.T, components):
+            np.add.at(column, cells, _widen(*values))
+    return sums.view(complex if sums.shape[1] == 2 else float).ravel()
 
 
 def reduce_histograms(
@@ -45,7 +66,7 @@ def reduce_histograms(
     def count_shard(number: int, partition: Iterable[tuple]) -> Iterable[tuple]:
         for shard in partition:
             for key, histogram in count(shard):
-                yield (key, number), _sparse(histogram)
+                yield (key, number), sparse(histogram)
 
     def gather(partials: RDD, groups: int) -> RDD:
         regrouped = partials.map(lambda pair: ((pair[0][0], pair[0][1] % groups), pair[1]))
@@ -57,7 +78,7 @@ def reduce_histograms(
     copies = shards.getNumPartitions()
     while copies > fan_in:
         copies = math.ceil(copies / fan_in)
-        partials = gather(partials, copies).mapValues(_sparse)
+        partials = gather(partials, copies).mapValues(sparse)
 
     if copies * sum(sizes.values()) > DIRECT_CELLS:
         return {key: result for (key, _), result in gather(partials, 1).mapValues(finish).collect()}

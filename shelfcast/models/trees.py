@@ -2,7 +2,7 @@
 
 In each job, every shard sums the target and the row weights per tree, node, feature and bin.
 Spark adds these histograms up, and the best split of every node is read off the totals. All rows
-thus have a say in every split, while the traffic doesn't grow with their number.
+thus have a say in every split. What a shard sends is bounded by the trees, not by its rows.
 
 A tree is stored as a heap: node 1 is the root, and node ``i`` has the children ``2i`` and
 ``2i + 1``. A node without a useful split sends every row to the left. A histogram cell is one

@@ -58,7 +58,7 @@ def test_boosting_equals_an_exhaustive_search(examples):
         "row_share": 1,
         "feature_share": 1,
     }
-    model = BoostedTrees(features=FEATURES, overlap=False, **settings).fit(rows)
+    model = BoostedTrees(features=FEATURES, **settings).fit(rows)
     np.testing.assert_allclose(model.predictor()(matrix), expected, atol=1e-4)
 
 
@@ -116,6 +116,18 @@ def test_a_fit_leaves_nothing_cached(spark, examples):
     assert not spark.sparkContext._jsc.getPersistentRDDs()
 
 
+def test_histograms_are_sent_in_a_few_bytes_per_cell_and_without_loss(spark):
+    random = np.random.default_rng(0)
+    weights = random.poisson(3, 50_000) * (random.random(50_000) < 0.3)
+    histogram = random.poisson(4 * weights) + 1j * weights
+    histogram[:2000] = [*[0] * 1996, 255 + 255j, -1 + 254j, 0.25 + 1j, 2**40 + 70_000j]
+    sent = sum(array.nbytes for part in histograms.sparse(histogram) for array in part)
+    assert sent < 4 * np.count_nonzero(histogram)
+    two = spark.sparkContext.parallelize(range(2), 2)
+    sums = histograms.reduce_histograms(two, lambda _: [(0, histogram)], {0: 50_000}, np.copy)
+    np.testing.assert_array_equal(sums[0], 2 * histogram)
+
+
 def test_histograms_of_many_shards_are_summed_in_levels(spark):
     def count(number):
         return [(key, np.bincount([number % 3], [key + 1])) for key in range(2)]
