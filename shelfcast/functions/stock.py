@@ -43,7 +43,10 @@ class Costs:
     @property
     def safety_factor(self) -> float:
         """Standard deviations of buffer; negative if holding costs more than a lost sale."""
-        return NormalDist().inv_cdf(self.critical_ratio)
+        # A ratio near 1 rounds to 1, whereas the tail beyond it keeps its precision.
+        low, high = sorted((self.holding_cost_rate, self.lost_margin_rate))
+        below = NormalDist().inv_cdf(max(low / (low + high), math.ulp(0)))
+        return -below if self.lost_margin_rate > self.holding_cost_rate else below
 
 
 STANDARD_COSTS = Costs()

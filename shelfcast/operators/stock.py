@@ -3,8 +3,13 @@
 Days are planned independently: there is no lead time, and nothing carries over.
 """
 
+import math
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from shelfcast import defaults
 from shelfcast.columns import PREDICTION, SERIES_DAY, TARGET
@@ -16,12 +21,13 @@ from shelfcast.operators.accuracy import scored_runs
 from shelfcast.operators.profiling import FLOATING_TYPES
 from shelfcast.operators.ranking import newest
 from shelfcast.sources import schemas
-from shelfcast.sources.literal import literal_frame
 
 SPREAD = "rolling_std_7"
 PLAN_INPUTS = (PREDICTION, SPREAD, "sell_price")
 
-MAX_SCENARIOS = 10_000
+SCENARIOS_PER_BLOCK = 10_000
+
+_SCENARIO_FIGURES = ("critical_ratio", "safety_factor_z")
 
 
 def _newsvendor(safety_factor: Column | float) -> Column:
@@ -64,40 +70,50 @@ def plan_inventory(forecasts: DataFrame, costs: Costs = STANDARD_COSTS) -> DataF
     )
 
 
-def _scenario_costs(scenarios: DataFrame) -> dict[str, Costs | None]:
-    rows = scenarios.select(*schemas.COST_SCENARIOS).take(MAX_SCENARIOS + 1)
-    if len(rows) > MAX_SCENARIOS:
-        raise ValueError(f"Compare at most {MAX_SCENARIOS} cost scenarios at a time.")
-    return {name: Costs(*rates) if stock.usable_rates(*rates) else None for name, *rates in rows}
+@F.arrow_udf(StructType([StructField(name, DoubleType()) for name in _SCENARIO_FIGURES]))
+def _ratio_and_factor(holding_rates: pa.Array, margin_rates: pa.Array) -> pa.Array:
+    pairs = zip(holding_rates.to_pylist(), margin_rates.to_pylist())
+    costs = [Costs(*rates) if stock.usable_rates(*rates) else None for rates in pairs]
+    figures = [(each and each.critical_ratio, each and each.safety_factor) for each in costs]
+    return pa.array(figures, pa.struct(dict.fromkeys(_SCENARIO_FIGURES, pa.float64())))
+
+
+def _with_each_scenario(forecasts: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """Pair every forecast with every scenario.
+
+    Few scenarios are broadcast. Many are cut into blocks, and each block meets each part of the
+    forecasts under a key of its own.
+    """
+    blocks = max(math.ceil(scenarios.count() / SCENARIOS_PER_BLOCK), 1)
+    parts = 1 if blocks == 1 else forecasts.sparkSession.sparkContext.defaultParallelism
+
+    def dealt(rows: DataFrame, by: Sequence[str], own: str, every: str) -> DataFrame:
+        sizes = {"block": blocks, "part": parts}
+        placed = rows.withColumn(own, F.pmod(F.hash(*by), F.lit(sizes[own])))
+        return placed.withColumn(every, F.explode(literal_array(range(sizes[every]), "int")))
+
+    settings = dealt(scenarios, ["scenario"], own="block", every="part")
+    paired = dealt(forecasts, SERIES_DAY, own="part", every="block")
+    return paired.join(settings.hint("broadcast" if blocks == 1 else "merge"), ["block", "part"])
 
 
 def compare_scenarios(forecasts: DataFrame, scenarios: DataFrame) -> DataFrame:
-    """Each store's total newsvendor stock under each cost scenario.
+    """Each store's total newsvendor stock under each of any number of cost scenarios.
 
     Only the last forecast for a series and day counts. A scenario whose rates aren't both
     positive has null figures. All scenarios share one pass, and are summed before the shuffle.
     """
-    settings = [
-        (number, name, costs and costs.critical_ratio, costs and costs.safety_factor)
-        for number, (name, costs) in enumerate(_scenario_costs(scenarios).items())
-    ]
-    factors = literal_array([factor for *_, factor in settings], "double")
-    totals = (
-        newest(forecasts, SERIES_DAY, ["forecast_id"])
-        .select("store_id", *PLAN_INPUTS, F.posexplode(factors).alias("number", "factor"))
-        .withColumn("stock", _newsvendor(F.col("factor")))
-        .groupBy("store_id", "number")
-        .agg(F.count("stock").alias("planned_rows"), total("stock").alias("total_stock"))
-    )
-    ddl = "number int, scenario string, critical_ratio double, safety_factor_z double"
-    named = totals.join(F.broadcast(literal_frame(forecasts.sparkSession, settings, ddl)), "number")
+    figures = _ratio_and_factor("holding_cost_rate", "lost_margin_rate")
+    settings = scenarios.select("scenario", figures.alias("costs")).select("scenario", "costs.*")
     usable = F.isnotnull("critical_ratio")
-    return named.select(
-        "scenario",
-        "store_id",
-        "critical_ratio",
-        "safety_factor_z",
-        *[F.when(usable, F.col(name)).alias(name) for name in ("planned_rows", "total_stock")],
+    return (
+        _with_each_scenario(newest(forecasts, SERIES_DAY, ["forecast_id"]), settings)
+        .withColumn("stock", _newsvendor(F.col("safety_factor_z")))
+        .groupBy("scenario", "store_id", *_SCENARIO_FIGURES)
+        .agg(
+            F.when(usable, F.count("stock")).alias("planned_rows"),
+            F.when(usable, total("stock")).alias("total_stock"),
+        )
     )
 
 

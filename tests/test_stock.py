@@ -67,6 +67,20 @@ def test_a_dearer_lost_sale_raises_the_buffer(holding, margin, increase):
     assert Costs(holding, margin + increase).safety_factor > Costs(holding, margin).safety_factor
 
 
+def test_extreme_rates_have_a_finite_safety_factor():
+    assert Costs(1e-18, 0.3).safety_factor == -Costs(0.3, 1e-18).safety_factor
+    assert Costs(1e-18, 0.3).safety_factor == pytest.approx(8.62, abs=0.01)
+    assert math.isfinite(Costs(1e-300, 1e300).safety_factor)
+
+
+def test_any_number_of_scenarios_can_be_compared(spark):
+    rates = [(f"even {n}", 0.1, 0.1) for n in range(10_001)] + [("free", 1e-18, 0.3), ("bad", 0, 1)]
+    rows = forecasts(spark, ("A", 1, 9.0, 0.0, 1.0), ("A", 1, 2.5, 1.0, 1.0), ("B", 1, 1.0, 2.0, 1.0))
+    plan = stock.compare_scenarios(rows, frame(spark, schemas.COST_SCENARIOS, rates))
+    outcomes = plan.groupBy("planned_rows", "total_stock").count()
+    assert rows_of(outcomes) == [(None, None, 1), (2, 4, 10_001), (2, 12 + 19, 1)]
+
+
 def test_the_price_matters_only_if_it_is_missing_or_zero(spark):
     prices = [1.0, 100.0, 0.0, None, math.nan]
     plan = stock.plan_inventory(
