@@ -1,4 +1,4 @@
-"""The command line: run the chain, look up an answer, load sales files or run a job."""
+"""The command line: run the chain, score new days, look up an answer, load files or run a job."""
 
 import argparse
 import inspect
@@ -59,6 +59,14 @@ def _chain(options: argparse.Namespace) -> int:
     return 0
 
 
+def _score(options: argparse.Namespace) -> int:
+    folders = options.data_dir, options.registry_folder, options.folder
+    rates = options.holding_cost_rate, options.lost_margin_rate
+    plan = forecasts.score_new_days(_session(), *folders, *rates)
+    print(f"{plan.count()} planned days are in {options.folder}/plan")
+    return 0
+
+
 def _lookup(options: argparse.Namespace) -> int:
     stored = read_table(_session(), f"{options.folder}/recommendations", "recommendations", SERIES)
     answer = as_responses(one_series(stored, options.store_id, options.item_id)).first()
@@ -75,8 +83,22 @@ def _load_exports(options: argparse.Namespace) -> int:
     return 0
 
 
+def _job_settings(job: Callable, assignments: Sequence[str]) -> dict:
+    """Keyword arguments from ``name=value`` texts. Numbers and flags are written as in JSON."""
+    _, _, *parameters = inspect.signature(job).parameters.values()
+    known = {parameter.name: parameter.default for parameter in parameters}
+    settings = {}
+    for assignment in assignments:
+        name, _, value = assignment.partition("=")
+        if name not in known:
+            raise ValueError(f"{job.__name__} has no setting {name}; it has {list(known)}.")
+        settings[name] = json.loads(value) if isinstance(known[name], int | float) else value
+    return settings
+
+
 def _job(options: argparse.Namespace) -> int:
-    result = ready_made_jobs()[options.name](_session(), options.data_dir)
+    job = ready_made_jobs()[options.name]
+    result = job(_session(), options.data_dir, **_job_settings(job, options.set))
     if options.output:
         write_table(result, options.output)
     else:
@@ -93,18 +115,29 @@ def _list_jobs(_: argparse.Namespace) -> int:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shelfcast", description=__doc__)
     commands = parser.add_subparsers(required=True)
+    rates = argparse.ArgumentParser(add_help=False)
+    rates.add_argument("--holding-cost-rate", type=float, default=defaults.HOLDING_COST_RATE)
+    rates.add_argument("--lost-margin-rate", type=float, default=defaults.LOST_MARGIN_RATE)
 
-    chain = commands.add_parser("chain", help="turn raw CSV files into recommendations; resumes")
+    chain = commands.add_parser(
+        "chain", parents=[rates], help="turn raw CSV files into recommendations; resumes"
+    )
     chain.add_argument("raw_folder", help="holds the sales, calendar and price CSV files")
     chain.add_argument("folder", help="receives one table per stage")
     chain.add_argument("--sales-file", default=SALES_FILE)
     chain.add_argument("--state", default=defaults.STATE, help="empty for all states")
     chain.add_argument("--forecaster", choices=FORECASTERS, default="boosted-small")
     chain.add_argument("--models-folder", help="receives the model; by default the stage folder")
-    chain.add_argument("--holding-cost-rate", type=float, default=defaults.HOLDING_COST_RATE)
-    chain.add_argument("--lost-margin-rate", type=float, default=defaults.LOST_MARGIN_RATE)
     chain.set_defaults(run=_chain)
 
+    score = commands.add_parser(
+        "score", parents=[rates], help="plan newly reported days with the promoted model"
+    )
+    score.add_argument("data_dir", help="holds the Parquet tables, the store reports among them")
+    score.add_argument("registry_folder", help="holds the model versions")
+    score.add_argument("folder", help="receives the features, the forecast and the plan")
+    score.set_defaults(run=_score)
+
     lookup = commands.add_parser("lookup", help="print one recommendation as JSON")
     lookup.add_argument("folder", help="the stage folder of a finished chain")
     lookup.add_argument("store_id")
@@ -120,6 +153,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("name", choices=ready_made_jobs(), metavar="name")
     job.add_argument("data_dir")
     job.add_argument("--output", help="store the result here instead of showing its first rows")
+    job.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a setting")
     job.set_defaults(run=_job)
 
     commands.add_parser("jobs", help="list the ready-made jobs").set_defaults(run=_list_jobs)
@@ -133,6 +167,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("shelfcast").setLevel(logging.INFO)
     try:
         return options.run(options)
-    except (FileNotFoundError, FileExistsError, ValueError) as error:
+    except (FileNotFoundError, FileExistsError, LookupError, ValueError) as error:
         print(f"shelfcast: {error}", file=sys.stderr)
         return 2

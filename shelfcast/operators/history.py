@@ -104,6 +104,12 @@ def unpriced_history(
     return SeriesHistory(packed, days, series_count, tasks)
 
 
+def price_conflict() -> Column:
+    """Fails the job, naming the series that has two different price rows for one week."""
+    message = "The prices have different rows for one week of %s, %s."
+    return F.raise_error(F.format_string(message, *SERIES))
+
+
 def priced_history(inputs: RawInputs, days: Sequence[Day] | None = None) -> SeriesHistory:
     """An :func:`unpriced_history` with each series' weekly prices attached.
 
@@ -120,8 +126,7 @@ def priced_history(inputs: RawInputs, days: Sequence[Day] | None = None) -> Seri
     # The filter and the set bound each group by the number of weeks, on the map side already.
     entries = F.collect_set(F.struct(week.alias("week"), F.struct(*map(quoted, price_columns))))
     one_per_week = F.size(F.array_distinct(entries["week"])) == F.size(entries)
-    conflict = F.format_string("The prices have different rows for one week of %s, %s.", *SERIES)
-    by_week = F.when(one_per_week, F.map_from_entries(entries)).otherwise(F.raise_error(conflict))
+    by_week = F.when(one_per_week, F.map_from_entries(entries)).otherwise(price_conflict())
     by_series = (
         prices.where(week.isin(weeks))
         .withColumn("sell_price", finite(F.col("sell_price").cast("double")))

@@ -1,20 +1,19 @@
 """Joining a log to a lookup table when a few keys hold much of the log."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.sources.literal import literal_frame
+from shelfcast.sources.workspace import checkpointed
 
 ROWS_PER_SALT = 50_000
 
 # Beyond this many salts, a key is already spread over as many tasks as a shuffle has.
 _MAX_SALTS = 100_000
 
-# A key outside the heaviest ten thousand holds under 0.01 percent of the rows, and joins unsalted.
-_HOT_KEYS = 10_000
+# Hot keys are broadcast, at two numbers each, up to this many.
+BROADCAST_KEYS = 1_000_000
 
 
 def lookup_join(
@@ -28,27 +27,26 @@ def lookup_join(
 
     A counting pass over the key columns finds the keys with more than ``rows_per_salt`` rows.
     Their rows are salted by a hash of ``spread_by``, and only their lookup rows are repeated,
-    once per salt. Neither side has to fit in memory, and the result is that of a plain join.
+    once per salt. If they are too many to broadcast, every key is salted, and its lookup rows are
+    repeated for the salts that occur. Neither side has to fit in memory, and the result is that of
+    a plain join.
     """
-    key_hash = F.xxhash64(*keys)
-    hot_keys = (
-        rows.groupBy(key_hash)
-        .count()
-        .where(F.col("count") > rows_per_salt)
-        .orderBy(F.desc("count"))
-        .take(_HOT_KEYS)
-    )
-    if not hot_keys:
+    key_hash, salted_keys = F.xxhash64(*keys), [*keys, "_salt"]
+    needed = F.least(F.ceil(F.count("*") / rows_per_salt), F.lit(_MAX_SALTS)).alias("_salts")
+    hot_keys = checkpointed(rows.groupBy(key_hash.alias("_key")).agg(needed).where("_salts > 1"))
+    hot_count, most_salts = hot_keys.agg(F.count("*"), F.max("_salts")).first()
+    if not hot_count:
         return rows.join(lookup, list(keys), "left")
 
-    needed = [(key, min(math.ceil(count / rows_per_salt), _MAX_SALTS)) for key, count in hot_keys]
-    salts = F.broadcast(literal_frame(rows.sparkSession, needed, "_key long, _salts long"))
-    salt_count = F.coalesce("_salts", F.lit(1))
-
     def salted(frame: DataFrame, salt: Column) -> DataFrame:
-        counted = frame.withColumn("_key", key_hash).join(salts, "_key", "left")
+        counted = frame.withColumn("_key", key_hash).join(F.broadcast(hot_keys), "_key", "left")
         return counted.withColumn("_salt", salt).drop("_key", "_salts")
 
-    spread = salted(rows, F.pmod(F.xxhash64(*spread_by), salt_count))
-    repeated = salted(lookup, F.explode(F.sequence(F.lit(0), salt_count - 1)))
-    return spread.join(repeated, [*keys, "_salt"], "left").drop("_salt")
+    if hot_count <= BROADCAST_KEYS:
+        salt_count = F.coalesce("_salts", F.lit(1))
+        spread = salted(rows, F.pmod(F.xxhash64(*spread_by), salt_count))
+        repeated = salted(lookup, F.explode(F.sequence(F.lit(0), salt_count - 1)))
+    else:
+        spread = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(most_salts)))
+        repeated = spread.select(salted_keys).distinct().join(lookup, list(keys))
+    return spread.join(repeated, salted_keys, "left").drop("_salt")

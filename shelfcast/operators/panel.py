@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import ID_COLUMNS, SERIES, SERIES_WEEK
 from shelfcast.functions.arrays import quoted
-from shelfcast.functions.numbers import finite
-from shelfcast.operators.history import SeriesHistory, priced_history
+from shelfcast.functions.numbers import finite, varies
+from shelfcast.operators.history import SeriesHistory, price_conflict, priced_history
+from shelfcast.operators.narrowing import Narrowing, apply_types, choose_types
 from shelfcast.operators.ranking import place_few
 from shelfcast.operators.wide import DAY, calendar_of, day_columns, keep_state
 from shelfcast.sources.literal import literal_frame
@@ -45,9 +46,33 @@ def spread_history(
     return cells.join(days, DAY, "left").select(*leading, *from_calendar, *trailing)
 
 
+def narrow_panel(history: SeriesHistory, calendar: DataFrame) -> tuple[DataFrame, list[Narrowing]]:
+    """The panel with the narrowest numeric types, and those types.
+
+    Sales and prices are joined once. Finding the extremes reads only the checkpointed histories.
+    """
+    panel = spread_history(history.checkpointed(), calendar)
+    choices = choose_types(panel)
+    return apply_types(panel, choices), choices
+
+
 def distinct_prices(prices: DataFrame) -> DataFrame:
-    """One row per series and week, with NaN and infinite prices as null."""
-    return prices.withColumn("sell_price", finite("sell_price")).dropDuplicates(list(SERIES_WEEK))
+    """One row per series and week, with NaN and infinite prices as null.
+
+    As in the panel, two different rows for one series and week make the job fail.
+    """
+    values = {name: F.col(quoted(name)) for name in prices.drop(*SERIES_WEEK).columns}
+    values["sell_price"] = finite("sell_price")
+    conflict = F.when(varies(F.xxhash64(*values.values())), price_conflict())
+    agreed = [conflict.otherwise(F.first(value)).alias(name) for name, value in values.items()]
+    return prices.groupBy(*SERIES_WEEK).agg(*agreed).select(*map(quoted, prices.columns))
+
+
+def with_week_prices(rows: DataFrame, prices: DataFrame, weeks: Sequence[int]) -> DataFrame:
+    """Add the price columns to daily rows, all of whose ``wm_yr_wk`` are among ``weeks``."""
+    # Prices compress so well that their file size would tempt Spark into a huge broadcast.
+    needed = distinct_prices(prices.where(F.col("wm_yr_wk").isin(list(weeks)))).hint("merge")
+    return rows.join(needed, list(SERIES_WEEK), "left")
 
 
 def first_rows(inputs: RawInputs, count: int = 5) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import datetime
 import math
+from bisect import bisect_left, bisect_right
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate
@@ -10,6 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast import defaults
+from shelfcast.functions.trailing import MODEL_TRAILING_FEATURES
+from shelfcast.operators.features import labelled_days
+from shelfcast.operators.history import priced_history
+from shelfcast.operators.wide import day_axis
+from shelfcast.sources.tables import RawInputs
 
 
 @dataclass(frozen=True)
@@ -48,11 +54,33 @@ def split_by_time(rows: DataFrame, holdout_days: int = defaults.HOLDOUT_DAYS) ->
     """Cut ``holdout_days`` before the last date.
 
     Both ends belong to the holdout, so 28 days make a holdout of 29 dates. The cut is fetched
-    once and used as a literal, which lets both filters reach the scan.
+    once and used as a literal, which lets both filters reach the scan of a stored table.
     """
     return TimeSplit(rows, rows.agg(F.date_sub(F.max("date"), holdout_days)).first()[0])
 
 
+def holdout_rows(inputs: RawInputs, holdout_days: int = defaults.HOLDOUT_DAYS) -> DataFrame:
+    """The holdout of all labelled rows, from only the day columns and price weeks that it needs.
+
+    The last labelled date is searched backwards from the last day, in spans that double.
+    """
+    dated = [day for day in day_axis(inputs.sales, inputs.calendar) if day.date]
+    dates = [day.date for day in dated]
+
+    def labelled(start: int, stop: int) -> DataFrame:
+        lookback = max(start - MODEL_TRAILING_FEATURES.reach, 0)
+        return labelled_days(priced_history(inputs, dated[lookback:stop]))
+
+    stop, span = len(dated), 1
+    while stop > 0:
+        last = labelled(stop - span, stop).agg(F.max("date")).first()[0]
+        if last is not None:
+            cut = last - datetime.timedelta(days=holdout_days)
+            return labelled(bisect_left(dates, cut), bisect_right(dates, last))
+        stop, span = stop - span, max(2 * span, holdout_days)
+    return labelled(0, 0)
+
+
 def date_at_share(rows: DataFrame, share: float) -> datetime.date | None:
     """The earliest date on or before which at least ``share`` of the rows lie."""
     # One row per calendar day comes back.

@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.columns import SERIES, SERIES_WEEK
-from shelfcast.functions.arrays import quoted
 from shelfcast.functions.numbers import finite
 from shelfcast.operators.panel import distinct_prices
 from shelfcast.operators.ranking import newest
-from shelfcast.plans.merges import load_history, merge_newest
+from shelfcast.plans.merges import KeyedLog
+from shelfcast.plans.stages import read_panel, write_panel
 from shelfcast.sources import schemas
-from shelfcast.sources.sliced import SlicedTable, by_date, by_hash
+from shelfcast.sources.literal import literal_frame
+from shelfcast.sources.sliced import SlicedTable, by_hash, gathered
+from shelfcast.sources.tables import RawInputs
 from shelfcast.sources.workspace import checkpointed
 
 # Of two edits to one price, the greater by these columns stands.
@@ -31,57 +33,76 @@ class PriceBook:
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = 8):
         self.table = SlicedTable(spark, path, by_hash("wm_yr_wk", buckets=buckets))
+        self._log = KeyedLog(self.table, SERIES_WEEK, CHANGE_ORDER)
 
     def initialize(self, prices: DataFrame) -> None:
         """Start from a price table, counting copies of a row once."""
         unedited = {name: F.lit(None).cast(schemas.PRICE_CHANGES[name]) for name in CHANGE_ORDER}
         start = distinct_prices(prices).withColumns({"withdrawn": F.lit(False), **unedited})
-        self.table.overwrite(_edits(start))
+        self.table.overwrite(gathered(_edits(start), self.table.slice_by))
 
     def merge(self, changes: DataFrame) -> None:
-        """Apply a batch of edits. Batches may come in any order, and again."""
-        merge_newest(self.table, _edits(changes), SERIES_WEEK, CHANGE_ORDER)
+        """Apply a batch of edits, writing only those. Batches may come in any order, and again."""
+        self._log.merge(_edits(changes))
 
     def read(self) -> DataFrame:
         """The prices in force, with the ``change_id`` that set each; null if never edited."""
-        in_force = self.table.read().where(~F.col("withdrawn"))
+        in_force = self._log.read().where(~F.col("withdrawn"))
         return in_force.select(*SERIES_WEEK, "sell_price", "change_id")
 
 
-class RepricedPanel:
-    """A stored panel whose prices can be corrected without building it again."""
+def _with_edit(panel: DataFrame, edits: DataFrame) -> DataFrame:
+    """Add ``edit``, a struct of the other columns of the one edit to a row's week, if there is any.
 
-    def __init__(self, spark: SparkSession, path: str, period: str = "month"):
-        self.table = SlicedTable(spark, path, by_date("date", period))
-        self._period = period
+    The edits of a series travel as one row, so a panel in buckets by series stays where it is.
+    """
+    edit = F.struct(*edits.drop(*SERIES_WEEK).columns)
+    by_week = F.map_from_entries(F.collect_list(F.struct("wm_yr_wk", edit)))
+    by_series = edits.groupBy(*SERIES).agg(by_week.alias("edit")).hint("shuffle_hash")
+    joined = panel.join(by_series, list(SERIES), "left")
+    return joined.select(panel["*"], F.try_element_at("edit", "wm_yr_wk").alias("edit"))
 
-    def initialize(self, panel: DataFrame) -> None:
-        """Store the panel with the prices that it has."""
-        load_history(self.table, panel, self._period)
 
-    def reprice(self, changes: DataFrame) -> DataFrame:
-        """Apply the log of edits so far, and return the days whose price moved.
+class RepricedPanel:
+    """A stored panel whose prices can be corrected without rewriting or shuffling its rows.
 
-        Finding those days reads a few columns. Only the slices that hold one are rewritten.
-        """
-        panel = self.table.read()
-        edits = newest(_edits(changes), SERIES_WEEK, CHANGE_ORDER).select(
-            *SERIES_WEEK, F.col("sell_price").alias("new_price"), F.lit(True).alias("edited")
-        )
-        moved = checkpointed(
-            panel.join(edits, list(SERIES_WEEK))
-            .where(~F.col("sell_price").eqNullSafe(F.col("new_price")))
-            .withColumnRenamed("sell_price", "old_price")
-            .select(*SERIES, "d", "date", "sales", "old_price", "new_price")
+    Edits are scattered over all of the panel's files. The corrected weeks are therefore stored
+    beside it, and laid over it when it is read.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._panel_path = f"{path}/panel"
+        table = SlicedTable(spark, f"{path}/corrections", by_hash("wm_yr_wk", buckets=1))
+        self.corrections = KeyedLog(table, SERIES_WEEK, ["revision"])
+
+    def initialize(self, inputs: RawInputs) -> None:
+        """Store the panel of these inputs, without corrections."""
+        write_panel(inputs, self._panel_path)
+        columns = schemas.ddl({**schemas.PRICES, "revision": "int"})
+        self.corrections.table.overwrite(literal_frame(self._spark, [], columns))
+
+    def moved_by(self, changes: DataFrame) -> DataFrame:
+        """The days whose price the log of edits so far would move. Few columns are read."""
+        edits = newest(_edits(changes), SERIES_WEEK, CHANGE_ORDER).select(*schemas.PRICES)
+        first, last = changes.agg(F.min("wm_yr_wk"), F.max("wm_yr_wk")).first()
+        edited = _with_edit(self.read().where(F.col("wm_yr_wk").between(first, last)), edits)
+        old, new = F.col("sell_price"), F.col("edit.sell_price")
+        return edited.where(F.isnotnull("edit") & ~old.eqNullSafe(new)).select(
+            *SERIES_WEEK, "d", "date", "sales", old.alias("old_price"), new.alias("new_price")
         )
-        slices = self.table.slices_of(moved)
-        if slices:
-            price = F.when(F.col("edited"), F.col("new_price")).otherwise(F.col("sell_price"))
-            matched = self.table.read(slices).join(edits, list(SERIES_WEEK), "left")
-            corrected = matched.withColumn("sell_price", price).select(*map(quoted, panel.columns))
-            self.table.replace(corrected, slices)
-        return moved
+
+    def reprice(self, changes: DataFrame) -> DataFrame:
+        """Apply the log of edits so far, and return the days whose price moved."""
+        moved = checkpointed(self.moved_by(changes))
+        if not moved.isEmpty():
+            revision = F.lit(self.corrections.table.version).alias("revision")
+            price = F.col("new_price").alias("sell_price")
+            self.corrections.merge(moved.select(*SERIES_WEEK, price, revision))
+        return moved.drop("wm_yr_wk")
 
     def read(self) -> DataFrame:
         """The panel with all corrections so far."""
-        return self.table.read()
+        corrected = _with_edit(read_panel(self._spark, self._panel_path), self.corrections.read())
+        price = F.when(F.isnull("edit"), F.col("sell_price")).otherwise(F.col("edit.sell_price"))
+        return corrected.withColumn("sell_price", price).drop("edit")

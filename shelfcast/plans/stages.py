@@ -15,7 +15,8 @@ from shelfcast.models.base import load_model, save_model
 from shelfcast.operators import features, stock
 from shelfcast.operators.demand import demand_report
 from shelfcast.operators.history import priced_history
-from shelfcast.operators.panel import spread_history
+from shelfcast.operators.new_days import new_day_features
+from shelfcast.operators.panel import narrow_panel, spread_history
 from shelfcast.operators.recommendations import PLAN_COLUMNS, recommend
 from shelfcast.operators.split import TimeSplit, split_by_time
 from shelfcast.operators.wide import keep_state
@@ -45,14 +46,20 @@ def read_split(
     return split_by_time(features.labelled_rows(read_features(spark, features_path)), holdout_days)
 
 
-def write_panel(inputs: RawInputs, path: str, state: str | None = None) -> DataFrame:
+def write_panel(
+    inputs: RawInputs, path: str, state: str | None = None, narrow: bool = False
+) -> DataFrame:
     """Store the daily panel of one state, or of all states if ``state`` is empty.
 
     The panel is by far the largest table. It is stored in the buckets by series in which it was
-    built, so that no later window or grouping by series has to shuffle it.
+    built, so that no later window or grouping by series has to shuffle it. With ``narrow``, each
+    numeric column gets the narrowest type that holds it, and prices single precision.
     """
     history = priced_history(keep_state(inputs, state))
-    panel = spread_history(history, inputs.calendar)
+    if narrow:
+        panel, _ = narrow_panel(history, inputs.calendar)
+    else:
+        panel = spread_history(history, inputs.calendar)
     return write_bucketed(panel, path, SERIES, history.partitions)
 
 
@@ -66,6 +73,11 @@ def write_features(spark: SparkSession, panel_path: str, path: str) -> DataFrame
     return write_table(features.add_features(read_panel(spark, panel_path)), path)
 
 
+def write_new_day_features(inputs: RawInputs, reports: DataFrame, path: str) -> DataFrame:
+    """Store the feature table of the days that stores have reported since the history ended."""
+    return write_table(new_day_features(inputs, reports), path)
+
+
 def write_model(spark: SparkSession, features_path: str, path: str, estimator: Estimator) -> None:
     """Fit a model on the rows of a stored feature table before its holdout, and save it."""
     save_model(estimator.fit(read_split(spark, features_path).train), path)

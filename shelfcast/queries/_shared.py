@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators.features import labelled_days, scorable_days
+from shelfcast.operators.features import build_features, labelled_days
 from shelfcast.operators.history import priced_history
 from shelfcast.operators.split import TimeSplit, split_by_time
 from shelfcast.plans.stages import write_panel
@@ -32,9 +32,9 @@ def store_panel(spark: SparkSession, data_dir: str) -> str:
 
 
 def store_features(spark: SparkSession, data_dir: str) -> str:
-    """Store the rows and columns of the feature table that models use, and return its path."""
+    """Store the whole feature table of all states, and return its path."""
     path = new_folder(spark, "features")
-    write_table(scorable_days(priced_history(raw_inputs(spark, data_dir))), path)
+    write_table(build_features(raw_inputs(spark, data_dir)), path)
     return path
 
 

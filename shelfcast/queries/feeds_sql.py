@@ -100,3 +100,21 @@ SELECT state_id, date_trunc('month', date)::DATE AS month_start, count(*) AS row
     count(sell_price) AS priced_rows, coalesce(sum(sales), 0)::BIGINT AS total_sales
 FROM ({shared.PANEL}) WHERE date IS NOT NULL GROUP BY ALL
 """
+
+COMPACT_PANEL_REFRESH = f"""
+WITH panel AS ({shared.PANEL}),
+    refreshed AS (
+        FROM panel WHERE date IS NULL
+        UNION ALL BY NAME
+        FROM (SELECT store_id, item_id, date, sales FROM ({FEATURE_REFRESH}))
+        JOIN retail_calendar USING (date)
+        LEFT JOIN (SELECT id, item_id, dept_id, cat_id, store_id, state_id FROM sales_wide)
+            USING (store_id, item_id)
+        LEFT JOIN ({shared.DISTINCT_PRICES}) USING (store_id, item_id, wm_yr_wk))
+SELECT * REPLACE (sell_price::FLOAT AS sell_price), (
+    SELECT CASE WHEN min(sales) < -32768 OR max(sales) > 32767 THEN 'int'
+        WHEN min(sales) < -128 OR max(sales) > 127 THEN 'smallint' ELSE 'tinyint' END
+    FROM (SELECT sales FROM panel UNION ALL SELECT sales FROM refreshed)
+) AS stored_sales_type
+FROM refreshed
+"""

@@ -1,4 +1,9 @@
-"""Training forecasters, forecasting with them, and measuring how far forecasts miss."""
+"""Training forecasters, forecasting with them, and measuring how far forecasts miss.
+
+Jobs that save a model take a ``models_folder``, and those that store a forecast an
+``output_folder``. Without one, they use a new folder in shared storage. Jobs that boost 400 rounds
+let the trees ``overlap``; set it to false for plain boosting at nine times the passes.
+"""
 
 from itertools import product
 
@@ -6,7 +11,9 @@ from pyspark.ml import Estimator, Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.columns import PREDICTION, SERIES_DAY, TARGET
+from shelfcast.columns import MODEL_FEATURES, PREDICTION, SERIES_DAY, TARGET
+from shelfcast.defaults import HOLDING_COST_RATE, LOST_MARGIN_RATE, SCORING_DEPTH, SCORING_ROUNDS
+from shelfcast.functions.stock import Costs
 from shelfcast.models import experiments
 from shelfcast.models.base import load_model, save_model
 from shelfcast.models.boosting import BoostedTrees, scoring_model
@@ -16,19 +23,26 @@ from shelfcast.models.neural import DEEP_LAYERS, NeuralNetwork
 from shelfcast.models.per_store import PerStoreRidge
 from shelfcast.models.registry import ModelRegistry
 from shelfcast.operators import accuracy
+from shelfcast.operators.drift import weekly_drift
+from shelfcast.operators.history import priced_history
+from shelfcast.operators.new_days import new_day_features
 from shelfcast.operators.ranking import place_few
-from shelfcast.operators.split import TimeSplit
+from shelfcast.operators.scaled_error import hierarchy_errors
+from shelfcast.operators.split import TimeSplit, holdout_rows
 from shelfcast.operators.stock import plan_inventory
-from shelfcast.plans import stages
+from shelfcast.plans import scoring, stages
 from shelfcast.queries._shared import raw_inputs, standard_split, store_features
 from shelfcast.sources.literal import literal_frame
 from shelfcast.sources.tables import RetailTables
 from shelfcast.sources.workspace import new_folder
 
-# The grid that model_tuning searches, and the number of trees that all its candidates share.
+# The grid that model_tuning searches.
 TUNING_RATES = (0.05, 0.1)
 TUNING_DEPTHS = (3, 6, 9)
-TUNING_ROUNDS = 40
+
+
+def _path(spark: SparkSession, folder: str | None, name: str) -> str:
+    return f"{folder}/{name}" if folder else new_folder(spark, name)
 
 
 def _holdout_predictions(model: Transformer, split: TimeSplit, *extra: str) -> DataFrame:
@@ -42,12 +56,12 @@ def _fit_and_forecast(estimator: Estimator, split: TimeSplit, *extra: str) -> Da
 
 def naive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the holdout with the sales of a week earlier."""
-    return accuracy.naive_forecast(standard_split(spark, data_dir).holdout)
+    return accuracy.naive_forecast(holdout_rows(raw_inputs(spark, data_dir)))
 
 
 def naive_mae(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout error of the seasonal naive forecast: the figure that a model has to beat."""
-    return standard_split(spark, data_dir).holdout.agg(
+    return holdout_rows(raw_inputs(spark, data_dir)).agg(
         F.count("*").alias("holdout_rows"),
         accuracy.mean_absolute_error(accuracy.SEASONAL_NAIVE).alias("mae"),
     )
@@ -55,7 +69,7 @@ def naive_mae(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place the forecasts that need no training by their holdout error."""
-    holdout = standard_split(spark, data_dir).holdout
+    holdout = holdout_rows(raw_inputs(spark, data_dir))
     return accuracy.leaderboard(holdout, accuracy.untrained_forecasts())
 
 
@@ -64,11 +78,13 @@ def forest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fit_and_forecast(RandomForest(), standard_split(spark, data_dir))
 
 
-def boosted_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosted_forecast(
+    spark: SparkSession, data_dir: str, models_folder: str | None = None, overlap: bool = True
+) -> DataFrame:
     """Train and save gradient-boosted trees over all series, and forecast the holdout."""
     split = standard_split(spark, data_dir)
-    model = BoostedTrees().fit(split.train)
-    save_model(model, new_folder(spark, "boosted-model"))
+    model = BoostedTrees(overlap=overlap).fit(split.train)
+    save_model(model, _path(spark, models_folder, "boosted-model"))
     return _holdout_predictions(model, split)
 
 
@@ -87,45 +103,114 @@ def per_store_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fit_and_forecast(PerStoreRidge(), standard_split(spark, data_dir), "store_train_rows")
 
 
-def saved_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def saved_model_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    models_folder: str | None = None,
+    rounds: int = SCORING_ROUNDS,
+    max_depth: int = SCORING_DEPTH,
+) -> DataFrame:
     """Fit and save the routine model, and forecast the holdout with the loaded copy."""
-    split, model_path = standard_split(spark, data_dir), new_folder(spark, "model")
-    save_model(scoring_model().fit(split.train), model_path)
+    split, model_path = standard_split(spark, data_dir), _path(spark, models_folder, "model")
+    save_model(scoring_model(rounds, max_depth).fit(split.train), model_path)
     return _holdout_predictions(load_model(spark, model_path), split)
 
 
-def batch_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    models_folder: str | None = None,
+    output_folder: str | None = None,
+    rounds: int = SCORING_ROUNDS,
+    max_depth: int = SCORING_DEPTH,
+) -> DataFrame:
     """Score the whole stored history with a saved model, add service-level stock, and store it."""
-    features_path, model_path = store_features(spark, data_dir), new_folder(spark, "model")
-    stages.write_model(spark, features_path, model_path, scoring_model())
-    return stages.write_forecast(spark, features_path, model_path, new_folder(spark, "forecast"))
+    features_path = store_features(spark, data_dir)
+    model_path = _path(spark, models_folder, "model")
+    stages.write_model(spark, features_path, model_path, scoring_model(rounds, max_depth))
+    path = _path(spark, output_folder, "forecast")
+    return stages.write_forecast(spark, features_path, model_path, path)
 
 
-def holdout_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_forecast(
+    spark: SparkSession, data_dir: str, output_folder: str | None = None
+) -> DataFrame:
     """Train the neural regressor, and store its holdout forecast with a 20 percent stock buffer."""
-    features_path, path = store_features(spark, data_dir), new_folder(spark, "forecast")
+    features_path, path = store_features(spark, data_dir), _path(spark, output_folder, "forecast")
     return stages.write_holdout_forecast(spark, features_path, path, NeuralNetwork())
 
 
-def recursive_forecast(spark: SparkSession, data_dir: str, days: int = 28) -> DataFrame:
+def score_new_days(
+    spark: SparkSession,
+    data_dir: str,
+    registry_folder: str | None = None,
+    output_folder: str | None = None,
+    holding_cost_rate: float = HOLDING_COST_RATE,
+    lost_margin_rate: float = LOST_MARGIN_RATE,
+) -> DataFrame:
+    """Forecast the newly reported days with the promoted model, and plan their stock.
+
+    Given a ``registry_folder``, the job never fits. Without one, a run of its own first promotes
+    the routine model in a new registry, fitted on the wide history alone.
+    """
+    costs = Costs(holding_cost_rate, lost_margin_rate)
+    if registry_folder is None:
+        registry_folder = new_folder(spark, "registry")
+        registry, split = ModelRegistry(spark, registry_folder), standard_split(spark, data_dir)
+        registry.promote(registry.train("boosted_trees", scoring_model(), split))
+    tables, folder = RetailTables(spark, data_dir), output_folder or new_folder(spark, "scoring")
+    stages.write_new_day_features(tables.raw_inputs(), tables.sales_feed(), f"{folder}/features")
+    plan = scoring.score_with_promoted(spark, f"{folder}/features", registry_folder, folder, costs)
+    return plan.drop("critical_ratio", "safety_factor_z")
+
+
+def recursive_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    days: int = 28,
+    rounds: int = SCORING_ROUNDS,
+    max_depth: int = SCORING_DEPTH,
+) -> DataFrame:
     """Forecast past the history, feeding each day's predictions into the next day's lags."""
-    model = scoring_model().fit(standard_split(spark, data_dir).train)
+    model = scoring_model(rounds, max_depth).fit(standard_split(spark, data_dir).train)
     return forecast_ahead(raw_inputs(spark, data_dir), model, days)
 
 
-def next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_day_forecast(
+    spark: SparkSession, data_dir: str, rounds: int = SCORING_ROUNDS, max_depth: int = SCORING_DEPTH
+) -> DataFrame:
     """Forecast the first day after the history, with the stock to hold for it."""
-    plan = plan_inventory(recursive_forecast(spark, data_dir, days=1))
+    plan = plan_inventory(recursive_forecast(spark, data_dir, 1, rounds, max_depth))
     return plan.drop("horizon", "critical_ratio", "safety_factor_z")
 
 
-def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_leaderboard(spark: SparkSession, data_dir: str, overlap: bool = True) -> DataFrame:
     """Place the naive forecast, the forest and the boosted trees by their error on one holdout."""
     split = stages.read_split(spark, store_features(spark, data_dir))
-    estimators = {"random_forest": RandomForest(), "boosted_trees": BoostedTrees()}
+    estimators = {"random_forest": RandomForest(), "boosted_trees": BoostedTrees(overlap=overlap)}
     return experiments.compare_models(split, estimators)
 
 
+def model_selection(
+    spark: SparkSession,
+    data_dir: str,
+    models_folder: str | None = None,
+    output_folder: str | None = None,
+    overlap: bool = True,
+) -> DataFrame:
+    """Place all five forecasters on one holdout, save the winner and store its forecast."""
+    estimators = {
+        "random_forest": RandomForest(),
+        "boosted_trees": BoostedTrees(overlap=overlap),
+        "network": NeuralNetwork(),
+        "deep_network": NeuralNetwork(hidden=DEEP_LAYERS),
+    }
+    features_path = store_features(spark, data_dir)
+    model_path = _path(spark, models_folder, "winner")
+    folder = output_folder or new_folder(spark, "selection")
+    return scoring.select_model(spark, features_path, estimators, model_path, folder)
+
+
 def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit the forest at three cut dates, to see whether it beats the naive forecast each time."""
     return experiments.rolling_backtest(standard_split(spark, data_dir).rows, RandomForest())
@@ -136,10 +221,10 @@ def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return NeuralNetwork().fit(standard_split(spark, data_dir).train).history(spark)
 
 
-def boosting_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosting_curve(spark: SparkSession, data_dir: str, overlap: bool = True) -> DataFrame:
     """Train and holdout error after each boosted tree, to show where more stop helping."""
     split = standard_split(spark, data_dir)
-    return experiments.error_curve(BoostedTrees().fit(split.train), split)
+    return experiments.error_curve(BoostedTrees(overlap=overlap).fit(split.train), split)
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,23 +237,40 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return place_few(report, F.desc("importance"), "feature")
 
 
-def model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the features of newly reported days have moved from the train rows, week by week."""
+    tables = RetailTables(spark, data_dir)
+    recent = new_day_features(tables.raw_inputs(), tables.sales_feed())
+    train = standard_split(spark, data_dir).train
+    return weekly_drift(train, recent.dropna(subset=list(MODEL_FEATURES)))
+
+
+def model_tuning(
+    spark: SparkSession, data_dir: str, models_folder: str | None = None, rounds: int = 40
+) -> DataFrame:
     """Choose the boosted trees' depth and learning rate on an inner split, and save the winner."""
     candidates = [
-        BoostedTrees(rounds=TUNING_ROUNDS, learning_rate=rate, max_depth=depth)
+        BoostedTrees(rounds=rounds, learning_rate=rate, max_depth=depth)
         for rate, depth in product(TUNING_RATES, TUNING_DEPTHS)
     ]
     tuning = experiments.tune(standard_split(spark, data_dir), candidates)
-    save_model(tuning.model, new_folder(spark, "tuned-model"))
+    save_model(tuning.model, _path(spark, models_folder, "tuned-model"))
     return tuning.report(spark)
 
 
-def model_versioning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train rival models as versions in a registry, promote the best, and list the runs."""
+def model_versioning(
+    spark: SparkSession,
+    data_dir: str,
+    registry_folder: str | None = None,
+    trees: int = RandomForest.trees,
+    rounds: int = SCORING_ROUNDS,
+    max_depth: int = SCORING_DEPTH,
+) -> DataFrame:
+    """Add a forest and the routine model to a registry, promote the best, and list all its runs."""
     split = standard_split(spark, data_dir)
-    registry = ModelRegistry(spark, new_folder(spark, "registry"))
-    registry.train("random_forest", RandomForest(trees=20, max_depth=6), split)
-    registry.train("boosted_trees", scoring_model(), split)
+    registry = ModelRegistry(spark, registry_folder or new_folder(spark, "registry"))
+    registry.train("random_forest", RandomForest(trees=trees), split)
+    registry.train("boosted_trees", scoring_model(rounds, max_depth), split)
     registry.promote_best()
     return registry.runs()
 
@@ -181,3 +283,9 @@ def store_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_model_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most accurate delivered forecast for each store and item."""
     return accuracy.best_model_per_series(RetailTables(spark, data_dir).forecasts())
+
+
+def hierarchy_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge delivered forecasts at every store and product level by a scaled, weighted error."""
+    tables = RetailTables(spark, data_dir)
+    return hierarchy_errors(tables.forecasts(), priced_history(tables.raw_inputs()))

@@ -7,7 +7,7 @@ from shelfcast import defaults
 from shelfcast.columns import SERIES
 from shelfcast.operators import coverage, narrowing, profiling, validation
 from shelfcast.operators.history import priced_history, unpriced_history
-from shelfcast.operators.panel import build_panel, first_rows, panel_column_sources
+from shelfcast.operators.panel import build_panel, first_rows, narrow_panel, panel_column_sources
 from shelfcast.operators.stacking import stack, union_all
 from shelfcast.plans import stages
 from shelfcast.queries._shared import raw_inputs, store, store_panel
@@ -30,13 +30,10 @@ def panel_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def narrow_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store calendar, prices and panel with the narrowest numeric types, and list those types."""
     inputs = raw_inputs(spark, data_dir)
-    tables = {
-        "retail_calendar": inputs.calendar,
-        "sell_prices": inputs.prices,
-        "retail_panel": build_panel(inputs),
-    }
-    report = []
-    for name, table in tables.items():
+    panel, choices = narrow_panel(priced_history(inputs), inputs.calendar)
+    store(panel, "narrow-retail_panel")
+    report = [("retail_panel", *choice) for choice in choices]
+    for name, table in {"retail_calendar": inputs.calendar, "sell_prices": inputs.prices}.items():
         choices = narrowing.choose_types(table)
         store(narrowing.apply_types(table, choices), f"narrow-{name}")
         report += [(name, *choice) for choice in choices]

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.columns import PREDICTION, SERIES_DAY
+from shelfcast.defaults import HOLDING_COST_RATE, LOST_MARGIN_RATE, SCORING_DEPTH, SCORING_ROUNDS
+from shelfcast.functions.stock import Costs
 from shelfcast.models.boosting import scoring_model
 from shelfcast.operators import recommendations, stock
 from shelfcast.plans import stages
@@ -23,10 +25,13 @@ def raw_to_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_chain(raw_inputs(spark, data_dir), new_folder(spark, "chain"), state=None)
 
 
-def trained_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def trained_recommendations(
+    spark: SparkSession, data_dir: str, rounds: int = SCORING_ROUNDS, max_depth: int = SCORING_DEPTH
+) -> DataFrame:
     """Run the resumable chain for the default state, with boosted trees as the forecaster."""
     inputs, folder = raw_inputs(spark, data_dir), new_folder(spark, "trained-chain")
-    return run_chain(inputs, folder, estimator=scoring_model(), keep=(stock.SPREAD,))
+    estimator = scoring_model(rounds, max_depth)
+    return run_chain(inputs, folder, estimator=estimator, keep=(stock.SPREAD,))
 
 
 def service_level_stock(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,10 +58,17 @@ def critical_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select(*_FORECAST_ROW, "sell_price", "critical_ratio", "safety_factor_z")
 
 
-def inventory_plan(spark: SparkSession, data_dir: str, plan_path: str | None = None) -> DataFrame:
+def inventory_plan(
+    spark: SparkSession,
+    data_dir: str,
+    plan_path: str | None = None,
+    holding_cost_rate: float = HOLDING_COST_RATE,
+    lost_margin_rate: float = LOST_MARGIN_RATE,
+) -> DataFrame:
     """Turn the delivered forecasts into the stored newsvendor plan."""
     forecast_path = RetailTables(spark, data_dir).path("outside_forecasts")
-    return stages.write_plan(spark, forecast_path, plan_path or new_folder(spark, "plan"))
+    costs = Costs(holding_cost_rate, lost_margin_rate)
+    return stages.write_plan(spark, forecast_path, plan_path or new_folder(spark, "plan"), costs)
 
 
 def latest_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,14 @@ its catalog, so the layout is recorded beside the files, and an external table i
 for the moment of writing or opening them. Dropping it leaves the files alone.
 """
 
+import logging
+import threading
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -18,26 +22,35 @@ from shelfcast.sources.parquet import read_table, table_writer
 from shelfcast.sources.schemas import require_columns
 
 _LAYOUT = "_BUCKETS.json"
+_MAX_BUCKETS = "spark.sql.sources.bucketing.maxBuckets"
+_SETTINGS_LOCK = threading.Lock()
+
+log = logging.getLogger(__name__)
 
 
 @contextmanager
-def _catalog_entry(spark: SparkSession, buckets: int) -> Iterator[str]:
-    """An unused table name, and the settings that a table with so many buckets needs."""
+def _at_least(spark: SparkSession, wanted: dict[str, int]) -> Iterator[None]:
+    """Raise session settings that are too low for the length of a block, one thread at a time."""
+    with _SETTINGS_LOCK:
+        before = {setting: int(spark.conf.get(setting)) for setting in wanted}
+        raised = [setting for setting in wanted if before[setting] < wanted[setting]]
+        try:
+            for setting in raised:
+                spark.conf.set(setting, wanted[setting])
+            yield
+        finally:
+            for setting in raised:
+                spark.conf.set(setting, before[setting])
+
+
+def _opened(spark: SparkSession, register: Callable[[str], object]) -> DataFrame:
+    """The table that ``register`` enters in the catalog, under a name that is dropped at once."""
     name = f"shelfcast_{uuid.uuid4().hex}"
-    # Allowing an open writer spares each task a sort by bucket, of which it holds only one.
-    at_least = {
-        "spark.sql.sources.bucketing.maxBuckets": buckets,
-        "spark.sql.maxConcurrentOutputFileWriters": 2,
-    }
-    before = {setting: spark.conf.get(setting) for setting in at_least}
+    register(name)
     try:
-        for setting, value in at_least.items():
-            spark.conf.set(setting, max(value, int(before[setting])))
-        yield name
+        return spark.table(name)
     finally:
-        for setting, value in before.items():
-            spark.conf.set(setting, value)
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"DROP TABLE {name}")
 
 
 def write_bucketed(frame: DataFrame, path: str, keys: Sequence[str], buckets: int) -> DataFrame:
@@ -47,9 +60,9 @@ def write_bucketed(frame: DataFrame, path: str, keys: Sequence[str], buckets: in
     """
     spark = frame.sparkSession
     writer = table_writer(frame.repartition(buckets, *keys), path).bucketBy(buckets, *keys)
-    with _catalog_entry(spark, buckets) as name:
-        writer.saveAsTable(name, path=files.qualified(spark, path))
-        stored = spark.table(name)
+    # Allowing an open writer spares each task a sort by bucket, of which it holds only one.
+    with _at_least(spark, {_MAX_BUCKETS: buckets, "spark.sql.maxConcurrentOutputFileWriters": 2}):
+        stored = _opened(spark, writer.option("path", files.qualified(spark, path)).saveAsTable)
     layout = {"schema": frame.schema.jsonValue(), "keys": list(keys), "buckets": buckets}
     files.publish_record(spark, f"{path}/{_LAYOUT}", layout)
     return stored
@@ -58,16 +71,25 @@ def write_bucketed(frame: DataFrame, path: str, keys: Sequence[str], buckets: in
 def read_bucketed(
     spark: SparkSession, path: str, what: str = "the table", required: Iterable[str] = ()
 ) -> DataFrame:
-    """Like ``read_table``, and if the table was bucketed, Spark knows that it is."""
+    """Like ``read_table``, and if the table was bucketed, Spark knows that it is.
+
+    A session that may not create tables, or none with so many buckets, gets a plain Parquet read.
+    """
     if not files.exists(spark, f"{path}/{_LAYOUT}"):
         return read_table(spark, path, what, required)
     layout = files.read_record(spark, f"{path}/{_LAYOUT}")
     columns = StructType.fromJson(layout["schema"]).toNullable().toDDL()
     keys, buckets = ", ".join(map(quoted, layout["keys"])), int(layout["buckets"])
-    with _catalog_entry(spark, buckets) as name:
+
+    def register(name: str) -> None:
         spark.sql(
             f"CREATE TABLE {name} ({columns}) USING parquet"
             f" CLUSTERED BY ({keys}) INTO {buckets} BUCKETS LOCATION :location",
             args={"location": files.qualified(spark, path)},
         )
-        return require_columns(spark.table(name), required, f"{what} at {path}")
+
+    try:
+        return require_columns(_opened(spark, register), required, f"{what} at {path}")
+    except (PySparkException, Py4JJavaError) as refusal:
+        log.warning("Reading %s without its buckets: %s", path, refusal)
+        return read_table(spark, path, what, required)

@@ -6,7 +6,7 @@ from shelfcast.columns import PREDICTION, SERIES, TARGET
 from shelfcast.functions.stock import STANDARD_COSTS, Costs
 from shelfcast.operators.accuracy import FORECAST_KEY, daily_errors
 from shelfcast.operators.stock import plan_inventory
-from shelfcast.plans.merges import merge_newest
+from shelfcast.plans.merges import KeyedLog, merge_newest
 from shelfcast.sources import schemas
 from shelfcast.sources.sliced import by_date, by_hash
 from shelfcast.streaming.jobs import InboxJob
@@ -27,16 +27,17 @@ class CurrentRecommendations(InboxJob):
     ):
         super().__init__(spark, inbox, folder)
         self.current = self.table("current", by_hash(*SERIES, buckets=buckets))
+        self._log = KeyedLog(self.current, SERIES, ["date", "forecast_id"])
         self._costs = costs
 
     def process(self, batch: DataFrame) -> None:
         plan = plan_inventory(batch, self._costs).select(
             *SERIES, "forecast_id", "date", PREDICTION, "optimized_inventory"
         )
-        merge_newest(self.current, plan, SERIES, ["date", "forecast_id"])
+        self._log.merge(plan)
 
     def read(self) -> DataFrame:
-        return self.current.read()
+        return self._log.read()
 
 
 class ForecastErrorMonitor(InboxJob):

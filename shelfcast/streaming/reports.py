@@ -9,7 +9,7 @@ from shelfcast.functions.trailing import STANDARD_FEATURES, TrailingFeatures
 from shelfcast.operators import feed
 from shelfcast.operators.joins import lookup_join
 from shelfcast.operators.panel import distinct_prices
-from shelfcast.plans.merges import insert_new, merge_newest
+from shelfcast.plans.merges import KeyedLog, insert_new, merge_newest
 from shelfcast.sources import schemas
 from shelfcast.sources.sliced import by_date, by_hash, by_time
 from shelfcast.streaming.jobs import InboxJob
@@ -77,6 +77,7 @@ class NextDayFeatures(InboxJob):
 
     The state of a series is one row: its first reported date and the winning reports that the
     features can still reach. The last date never moves back, so older reports can't matter again.
+    A batch writes the states of only the series that it touches.
     """
 
     schema = schemas.SALES_FEED
@@ -91,26 +92,19 @@ class NextDayFeatures(InboxJob):
     ):
         super().__init__(calendar.sparkSession, inbox, folder)
         self.series = self.table("series", by_hash(*SERIES, buckets=buckets))
+        self._log = KeyedLog(self.series, SERIES, ["revision"])
         self._days = feed.calendar_by_date(calendar)
         self._features = features
 
     def process(self, batch: DataFrame) -> None:
         figures = feed.sales_figures(batch, self._days).withColumn("first_date", F.col("date"))
-        if not self.series.version:
-            self.series.overwrite(self._state_of(figures))
-            return
-        touched = figures.select(*SERIES).distinct()
-        buckets = self.series.slices_of(figures)
-        stored = self.series.read(buckets)
-        remembered = stored.join(touched, list(SERIES), "left_semi").select(
-            *SERIES, "first_date", F.inline("recent")
-        )
-        untouched = stored.join(touched, list(SERIES), "left_anti")
-        updated = self._state_of(figures.unionByName(remembered))
-        self.series.replace(updated.unionByName(untouched), buckets)
+        if self.series.version:
+            remembered = self._log.read(figures).select(*SERIES, "first_date", F.inline("recent"))
+            figures = figures.unionByName(remembered)
+        self._log.merge(self._state_of(figures).withColumn("revision", F.lit(self.series.version)))
 
     def read(self) -> DataFrame:
-        return self.series.read().drop("first_date", "recent")
+        return self._log.read().drop("first_date", "recent", "revision")
 
     def _state_of(self, figures: DataFrame) -> DataFrame:
         report = F.struct(*feed.REPORT_ORDER, "date", "sales")

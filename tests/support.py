@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from shelfcast.sources import schemas
@@ -106,6 +107,11 @@ def data_files(folder) -> dict[str, int]:
     return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
 
 
+def stored_rows(folder) -> int:
+    """The rows in all Parquet files under a folder, whether or not they are still in use."""
+    return sum(pq.read_metadata(path).num_rows for path in data_files(folder))
+
+
 @contextmanager
 def settings(spark, values: dict) -> Iterator[None]:
     """Apply session settings that are otherwise unset, for the length of a block."""

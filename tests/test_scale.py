@@ -1,20 +1,24 @@
 """The plans have the shape that large inputs need, and hot keys are spread without loss."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from shelfcast.operators import exports, features
+from shelfcast.operators import exports, features, joins
 from shelfcast.operators.history import priced_history
-from shelfcast.operators.joins import lookup_join
 from shelfcast.operators.panel import build_panel
 from shelfcast.operators.ranking import newest, place_many
+from shelfcast.operators.split import holdout_rows, split_by_time
 from shelfcast.operators.stock import plan_inventory
 from shelfcast.plans import stages
+from shelfcast.plans.prices import RepricedPanel
 from shelfcast.queries import demand, feeds_sql, quality
+from shelfcast.sources.parquet import write_table
 from shelfcast.sources.tables import RetailTables
-from tests.support import assert_same_table, physical_plan, rows_of, run_sql, settings
+from tests.support import assert_same_table, physical_plan, rows_of, run_sql, settings, small_inputs
 
 
 @pytest.fixture(autouse=True)
@@ -59,6 +63,28 @@ def test_the_state_and_week_filters_reach_the_scans(spark, tables):
         assert pushed in plan
 
 
+@pytest.mark.parametrize(("sold", "weeks", "last"), [(200, 29, 200), (150, 29, 150), (200, 13, 91)])
+def test_the_holdout_reads_only_its_days_and_their_lookback(spark, tmp_path, sold, weeks, last):
+    units = [number % 5 if number <= sold else None for number in range(1, 201)]
+    inputs = small_inputs(spark, {"A": units}, [("A", week, 2.0) for week in range(1, weeks + 1)])
+    inputs = inputs._replace(sales=write_table(inputs.sales, str(tmp_path)))
+    holdout = holdout_rows(inputs)
+    all_rows = features.labelled_days(priced_history(inputs))
+    assert_same_table(holdout, split_by_time(all_rows).holdout)
+    with settings(spark, {"spark.sql.debug.maxToStringFields": 500}):
+        (scanned,) = re.findall(r"FileScan parquet \[(.*?)]", physical_plan(holdout))
+    assert [*map(int, re.findall(r"\bd_(\d+)", scanned))] == [*range(last - 56, last + 1)]
+
+
+def test_repricing_moves_only_the_edits(spark, tables, tmp_path):
+    panel = RepricedPanel(spark, str(tmp_path))
+    panel.initialize(tables.raw_inputs())
+    panel.reprice(tables.price_changes().where("change_id % 2 = 0"))
+    for result in (panel.moved_by(tables.price_changes()), panel.read()):
+        above_the_panel, _ = physical_plan(result).split("Bucketed: true")
+        assert "Exchange" not in above_the_panel and "Sort " not in above_the_panel
+
+
 def test_daily_sales_reads_no_ids_and_reduces_before_it_shuffles(spark, sample_dir):
     plan = physical_plan(demand.daily_sales(spark, sample_dir))
     assert "item_id" not in plan
@@ -82,6 +108,13 @@ def test_the_stored_panel_needs_no_shuffle_even_in_another_session(spark, awkwar
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
 
 
+def test_a_session_that_cannot_register_the_panel_reads_it_plainly(spark, awkward, tmp_path):
+    panel = stages.write_panel(awkward.raw_inputs(), str(tmp_path))
+    restricted = spark.newSession()
+    restricted.sql = Mock(side_effect=AnalysisException("permission denied"))
+    assert_same_table(stages.read_panel(restricted, str(tmp_path)), panel)
+
+
 def test_feature_code_stays_small_enough_for_the_jvm_to_compile(tables, capsys):
     inputs = tables.raw_inputs()
     features.labelled_days(priced_history(inputs)).explain("codegen")
@@ -99,11 +132,13 @@ def test_the_newest_row_is_chosen_on_the_map_side_too(tables):
     assert re.search(r"WindowGroupLimit .* Partial", plan.split("Exchange")[1])
 
 
-def test_a_hot_key_is_spread_over_tasks_and_joins_as_usual(spark):
+@pytest.mark.parametrize("broadcast_keys", [0, 10])
+def test_a_hot_key_is_spread_over_tasks_and_joins_as_usual(spark, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(joins, "BROADCAST_KEYS", broadcast_keys)
     key = F.when(F.col("id") % 2 == 0, "hot").when(F.col("id") % 10 > 1, F.col("id").cast("string"))
     log = spark.range(8000).withColumn("key", key)
     lookup = spark.range(3000).selectExpr("if(id < 2, 'hot', string(id)) AS key", "id AS value")
-    joined = lookup_join(log, lookup, ["key"], spread_by=["id"], rows_per_salt=100)
+    joined = joins.lookup_join(log, lookup, ["key"], spread_by=["id"], rows_per_salt=100)
     assert_same_table(joined, log.join(lookup, "key", "left"))
     sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < 0.3 * sum(sizes)

@@ -8,9 +8,11 @@ from shelfcast.operators.history import unpriced_history
 from shelfcast.operators.panel import build_panel
 from shelfcast.plans import intake, merges
 from shelfcast.plans.backfill import PanelBackfill, Slice
+from shelfcast.plans.compact_panel import CompactPanel
 from shelfcast.plans.feature_store import FeatureStore
 from shelfcast.plans.prices import PriceBook, RepricedPanel
 from shelfcast.plans.sales_history import SalesHistory
+from shelfcast.plans.stages import write_panel
 from shelfcast.queries import feeds_sql, shared_sql
 from shelfcast.sources import schemas, sliced
 from shelfcast.sources.sliced import SlicedTable, by_date, period_for
@@ -24,6 +26,7 @@ from tests.support import (
     rows_of,
     run_sql,
     small_inputs,
+    stored_rows,
 )
 
 
@@ -122,7 +125,8 @@ def test_a_late_older_edit_does_not_revive_a_withdrawn_price(spark, tmp_path):
 def test_a_repriced_panel_equals_one_built_from_the_merged_prices(spark, awkward, tmp_path):
     inputs = awkward.raw_inputs()
     panel = RepricedPanel(spark, str(tmp_path))
-    panel.initialize(build_panel(inputs))
+    panel.initialize(inputs)
+    assert not panel.reprice(awkward.price_changes().where("change_id % 2 = 0")).isEmpty()
     assert not panel.reprice(awkward.price_changes()).isEmpty()
     merged = spark.createDataFrame(run_sql(awkward.folder, feeds_sql.PRICE_UPSERT))
     assert_same_table(panel.read(), build_panel(inputs._replace(prices=merged.drop("change_id"))))
@@ -132,6 +136,65 @@ def test_a_repriced_panel_equals_one_built_from_the_merged_prices(spark, awkward
     assert data_files(tmp_path) == written
 
 
+def test_edits_to_one_price_in_a_hundred_write_only_as_many_rows(spark, tmp_path):
+    inputs = small_inputs(spark, {f"I{number}": [1] * 70 for number in range(200)})
+    edits = [(n, "CA_1", f"I{10 * n}", n % 10 + 1, 9.0, False, moment(0)) for n in range(20)]
+    changes = frame(spark, schemas.PRICE_CHANGES, edits * 2)
+    book, panel = PriceBook(spark, f"{tmp_path}/book"), RepricedPanel(spark, f"{tmp_path}/panel")
+    book.initialize(inputs.prices)
+    panel.initialize(inputs)
+    assert (stored_rows(tmp_path / "book"), stored_rows(tmp_path / "panel")) == (2000, 14_000)
+
+    book.merge(changes)
+    assert panel.reprice(changes).count() == 140
+    assert (stored_rows(tmp_path / "book"), stored_rows(tmp_path / "panel")) == (2020, 14_020)
+    assert rows_of(book.read().groupBy("sell_price").count()) == [(2.0, 1980), (9.0, 20)]
+    assert rows_of(panel.read().groupBy("sell_price").count()) == [(2.0, 13_860), (9.0, 140)]
+
+
+def test_compaction_drops_the_beaten_rows_of_a_keyed_log(spark, table, monkeypatch):
+    monkeypatch.setattr(merges, "MAX_PARTS_PER_SLICE", 2)
+    log = merges.KeyedLog(table, ["date"], ["n"])
+    expected = [(None, 1), (day(1), 5), (day(40), 1)]
+    log.merge(figures(spark, (day(1), 5)))
+    assert (rows_of(log.read()), table.read().count()) == (expected, 4)
+    log.merge(figures(spark, (day(1), 3)))
+    assert rows_of(log.read()) == rows_of(table.read()) == expected
+
+
+def test_a_compact_panel_widens_a_column_without_rewriting_its_old_slices(spark, tmp_path):
+    inputs = small_inputs(spark, {"A": [1] * 70}, calendar_days=80)
+    assert dict(write_panel(inputs, f"{tmp_path}/plain", narrow=True).dtypes)["sales"] == "tinyint"
+    panel = CompactPanel(f"{tmp_path}/compact", inputs)
+    panel.initialize()
+    before = panel.read()
+    assert dict(before.dtypes)["sales"] == "tinyint"
+
+    reports = [(1, "CA_1", "A", day(70), -200), (2, "CA_1", "new", day(71), 40_000)]
+    reports = frame(spark, schemas.SALES_FEED, [(*row, moment(0), None) for row in reports])
+    reported = feed.sales_figures(reports, feed.calendar_by_date(inputs.calendar))
+    panel.refresh(reported)
+    after = panel.read()
+    assert dict(after.dtypes) == dict(before.dtypes) | {"sales": "int"}
+    assert rows_of(after.subtract(before), "id", "d", "sales", "sell_price") == [
+        (None, "d_71", 40_000, None),
+        ("A", "d_70", -200, 2.0),
+        ("A", "d_71", 0, 2.0),
+    ]
+    rewritten = set(after.inputFiles()) - set(before.inputFiles())
+    assert {path.split("/")[-2] for path in rewritten} == {"slice=2020-03-01"}
+
+    written = data_files(tmp_path)
+    panel.refresh(reported)
+    assert data_files(tmp_path) == written
+
+
+def test_conflicting_prices_stop_the_price_book_as_they_stop_the_panel(spark, tmp_path):
+    prices = frame(spark, schemas.PRICES, [("S", "A", 1, 2.0), ("S", "A", 1, None)])
+    with pytest.raises(Exception, match="different rows for one week of S, A"):
+        PriceBook(spark, str(tmp_path)).initialize(prices)
+
+
 def test_refreshing_features_batch_by_batch_equals_a_full_rebuild(awkward, tmp_path):
     calendar = awkward.calendar()
     store = FeatureStore(str(tmp_path), unpriced_history(awkward.sales_wide(), calendar), calendar)

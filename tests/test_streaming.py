@@ -10,7 +10,16 @@ from shelfcast.sources.files import RecordLog
 from shelfcast.streaming.forecasts import CurrentRecommendations, ForecastErrorMonitor
 from shelfcast.streaming.reports import NextDayFeatures, ReportLanding, StoreDailySales
 from shelfcast.streaming.requests import LookupTrafficMonitor
-from tests.support import assert_same_table, day, frame, moment, rows_of, run_sql, small_inputs
+from tests.support import (
+    assert_same_table,
+    day,
+    frame,
+    moment,
+    rows_of,
+    run_sql,
+    small_inputs,
+    stored_rows,
+)
 
 JOBS = {
     "STREAM_FEED_LANDING": (
@@ -84,6 +93,22 @@ def test_a_late_first_report_turns_unknown_days_into_zeros(spark, places):
     assert rows_of(job.replay([report(2, 1, 99)]), *shown) == [(day(51), 14.0, 0.0, 2.0)]
 
 
+def test_a_batch_writes_only_the_series_that_it_touches(spark, tmp_path):
+    def batch(schema, step: int, number: int):
+        known = {"store_id": "S", "date": day(number), "sales": 1}
+        rows = [{**known, "item_id": f"I{item}"} for item in range(0, 2000, step)]
+        return frame(spark, schema, [[row.get(name) for name in schema] for row in rows])
+
+    calendar = small_inputs(spark, {"A": [1, 1]}).calendar
+    jobs = {
+        "stock": CurrentRecommendations(spark, f"{tmp_path}/forecasts", f"{tmp_path}/stock"),
+        "features": NextDayFeatures(f"{tmp_path}/reports", f"{tmp_path}/features", calendar),
+    }
+    for name, job in jobs.items():
+        result = job.replay([batch(job.schema, 1, 1), batch(job.schema, 100, 2)])
+        assert (result.count(), stored_rows(tmp_path / name)) == (2000, 2020)
+
+
 def test_a_running_stream_takes_files_one_batch_at_a_time(spark, awkward, places):
     awkward.forecasts().repartition(2).write.parquet(places[0])
     job = CurrentRecommendations(spark, *places)
