@@ -23,6 +23,7 @@ def spark(tmp_path_factory) -> SparkSession:
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # A zone that is off by a fraction of an hour exposes any result that depends on it.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
@@ -35,6 +36,8 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest set of the supplied retail tables."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
