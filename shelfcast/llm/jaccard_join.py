@@ -9,16 +9,19 @@
    counted and reduced to a spanning forest on the spot, and pairs never become rows.
 
 A bucket of any size is thus verified whole, by many tasks. Exact copies cost time in proportion to
-their number. Counting the links among different, mutually similar texts costs the square of theirs.
+their number. Counting the links in a *crowd*, a group of near copies that fills several blocks,
+costs the square of its size. Deduplication needs no counts: it first ties each crowd together
+through one of its blocks, and then verifies only what that left unconnected.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast import defaults
@@ -27,6 +30,7 @@ from shelfcast.llm.components import connected_components
 from shelfcast.llm.frames import column, one_row_per_id, stored, without_ids
 from shelfcast.llm.minhash import Banding, least_connected, ngram_sets, similarities
 from shelfcast.llm.skew import lookup_join, sieve, with_group_values
+from shelfcast.operators.stacking import union_all
 
 _SKETCH = "id bigint, fingerprint binary, ngrams bigint, buckets array<bigint>"
 _TILE = ("low_block", "high_block")
@@ -80,28 +84,58 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.mapInArrow(sketch, _SKETCH)
 
 
-def _blocks(collisions: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each candidate's block. Those with the same least candidate stay together while they fit."""
-    led = collisions.groupBy("id", "ngrams").agg(F.min("leader").alias("leader"))
+def _collisions(sketches: DataFrame) -> DataFrame:
+    """The ``id`` of each document in a shared ``bucket``, and the least id there as ``leader``."""
+    entries = sketches.select("id", F.explode("buckets").alias("bucket"))
+    shared = with_group_values(
+        entries, ["bucket"], "id", having="members > 1", members=F.count("*"), leader=F.min("id")
+    )
+    return shared.drop("members")
+
+
+def _block(part: Column) -> Column:
+    return F.xxhash64("leader", "connected", part.cast("long"))
+
+
+def _blocks(candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add each candidate's ``block``. Those with one ``leader`` stay together while they fit.
+
+    Candidates that are known to be ``connected`` to their leader get blocks of their own.
+    """
     parts = F.greatest(
         F.ceil(F.count("*") / similarity.block_documents),
         F.ceil(F.sum("ngrams") / similarity.block_ngrams),
     )
-    block = F.xxhash64("leader", F.pmod(F.xxhash64("id"), F.col("parts")))
-    return with_group_values(led, ["leader"], "id", parts=parts).select("id", block.alias("block"))
+    sized = with_group_values(candidates, ["leader", "connected"], "id", parts=parts)
+    block = _block(F.pmod(F.xxhash64("id"), F.col("parts")))
+    return stored(sized.withColumn("block", block), "blocks")
 
 
-def _routes(sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each candidate, its own block and the blocks in which its candidates lie."""
-    entries = sketches.select("id", "copies", "ngrams", F.explode("buckets").alias("bucket"))
-    collisions = with_group_values(
-        entries, ["bucket"], "id", having="members > 1", members=F.count("*"), leader=F.min("id")
+def _routes(collisions: DataFrame, blocks: DataFrame) -> DataFrame:
+    """For each candidate, the blocks that it must meet as ``others``.
+
+    These are all the blocks in its buckets, except that a bucket's largest connected crowd needn't
+    meet itself.
+    """
+    placed = collisions.drop("leader").join(blocks, "id")
+    placed = placed.withColumn("crowd", F.when(F.col("connected"), F.col("leader")))
+    largest = F.max_by("crowd", F.when(F.col("connected"), F.struct("parts", "crowd")))
+    present = F.collect_set(F.struct("block", "crowd"))
+    outside = F.filter(present, lambda block: ~block["crowd"].eqNullSafe(largest))
+    met = with_group_values(
+        placed, ["bucket"], "id", largest=largest, every=present["block"], outside=outside["block"]
     )
-    collisions = stored(collisions.drop("members"), "band-collisions")
-    placed = collisions.join(stored(_blocks(collisions, similarity), "blocks"), "id")
-    met = with_group_values(placed, ["bucket"], "id", others=F.collect_set("block"))
-    others = F.array_distinct(F.flatten(F.collect_list("others")))
-    return met.groupBy("id", "copies", "block").agg(others.alias("others"))
+    others = F.flatten(F.collect_set(F.expr("if(crowd = largest, outside, every)")))
+    routes = met.groupBy("id", "copies", "block").agg(F.array_distinct(others).alias("others"))
+    return stored(routes.where(F.size("others") > 0), "tile-routes")
+
+
+def _routes_to_first_block(crowds: DataFrame) -> DataFrame:
+    """Have the first block of each crowd meet all of its blocks, and the others only the first."""
+    first = _block(F.lit(0))
+    every = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), _block)
+    others = F.when(F.col("block") == first, every).otherwise(F.array(first))
+    return crowds.select("id", "copies", "block", others.alias("others"))
 
 
 def _verify(tile: pa.Table, similarity: Similarity) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -145,15 +179,19 @@ class JaccardJoin:
 
         sketches = stored(_sketches(self._texts, similarity), "sketches")
         alike = with_group_values(
-            sketches.select("id", "fingerprint"),
+            sketches.drop("buckets"),
             ["fingerprint"],
             "id",
             representative=F.min("id"),
             copies=F.count("*"),
         )
         self._members = stored(alike.drop("fingerprint"), "equal-sets")
-        distinct = sketches.join(self._members.where("id = representative"), "id")
-        self._routes = stored(_routes(distinct, similarity), "tile-routes")
+        self._represented = self._members.where("id != representative").select("id")
+        distinct = without_ids(sketches, self._represented, "id")
+        self._collisions = stored(_collisions(distinct), "band-collisions")
+        leaders = self._collisions.groupBy("id").agg(F.min("leader").alias("leader"))
+        candidates = leaders.join(self._members, "id").withColumn("connected", F.lit(False))
+        self._blocks = _blocks(candidates, similarity)
 
     def classes(self) -> DataFrame:
         """One row per document: its id, ``class_id`` and ``links``.
@@ -161,10 +199,10 @@ class JaccardJoin:
         ``class_id`` is the least id that a chain of links leads to. ``links`` counts the other
         documents that are similar enough to this one, copies included.
         """
-        summaries = stored(self._summaries(), "tile-summaries")
+        summaries = self._summaries(self._all_routes)
         roots = connected_components(summaries.select("id", "root")).toDF("id", "root")
-        linked = summaries.groupBy("id").agg(F.sum("links").alias("links")).join(roots, "id", "left")
-        linked = linked.withColumnRenamed("id", "representative")
+        linked = summaries.groupBy("id").agg(F.sum("links").alias("links"))
+        linked = linked.join(roots, "id", "left").withColumnRenamed("id", "representative")
         members = lookup_join(self._members, linked, "representative", "id", "left")
         links = F.coalesce("links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))
         return (
@@ -191,19 +229,33 @@ class JaccardJoin:
             return pa.table({"left_id": left, "right_id": right, "jaccard": jaccard})
 
         schema = "left_id bigint, right_id bigint, jaccard double"
-        return self._tiles().groupBy(*_TILE).applyInArrow(list_links, schema)
+        return self._tiles(self._all_routes).groupBy(*_TILE).applyInArrow(list_links, schema)
 
     def deduplicated(self) -> DataFrame:
         """The documents with all their columns, of each class only the one with the least id.
 
         Rows without an id stay.
         """
-        id_ = column(self._id_column)
-        surplus = stored(self.classes().where(id_ != F.col("class_id")).select(id_), "near-copies")
+        blocks, forests = self._blocks, []
+        crowds = blocks.where("parts > 1")
+        if not crowds.isEmpty():
+            forests.append(self._summaries(_routes_to_first_block(crowds)).select("id", "root"))
+            tied = connected_components(forests[0]).toDF("id", "root")
+            tied = tied.union(tied.withColumn("id", F.col("root")).distinct())
+            regrouped = blocks.join(tied, "id", "left").withColumns(
+                {"leader": F.coalesce("root", "leader"), "connected": F.isnotnull("root")}
+            )
+            blocks = _blocks(regrouped.drop("root", "parts", "block"), self._similarity)
+        forests.append(self._summaries(_routes(self._collisions, blocks)).select("id", "root"))
+        surplus = connected_components(union_all(forests)).select("node").union(self._represented)
         return without_ids(self._docs, surplus, self._id_column)
 
-    def _tiles(self) -> DataFrame:
-        candidates = sieve(self._texts, self._routes, "id").join(self._routes, "id")
+    @cached_property
+    def _all_routes(self) -> DataFrame:
+        return _routes(self._collisions, self._blocks)
+
+    def _tiles(self, routes: DataFrame) -> DataFrame:
+        candidates = sieve(self._texts, routes, "id").join(routes.hint("merge"), "id")
         return candidates.withColumn("other", F.explode("others")).select(
             F.least("block", "other").alias("low_block"),
             F.greatest("block", "other").alias("high_block"),
@@ -213,7 +265,7 @@ class JaccardJoin:
             "text",
         )
 
-    def _summaries(self) -> DataFrame:
+    def _summaries(self, routes: DataFrame) -> DataFrame:
         """Per tile and linked document: its links there, and the least id that they lead to."""
         similarity = self._similarity
 
@@ -227,4 +279,5 @@ class JaccardJoin:
             return pa.table({"id": ids, "root": roots, "links": links}).filter(links > 0)
 
         schema = "id bigint, root bigint, links bigint"
-        return self._tiles().groupBy(*_TILE).applyInArrow(summarise, schema)
+        summaries = self._tiles(routes).groupBy(*_TILE).applyInArrow(summarise, schema)
+        return stored(summaries, "tile-summaries")

@@ -71,7 +71,24 @@ def test_classes_links_and_pairs_equal_brute_force(spark, texts):
 
 def test_a_group_cut_into_many_tiles_counts_each_link_once(spark, texts, no_broadcasts):
     join = JaccardJoin(numbered(spark, texts), Similarity(block_documents=7, block_ngrams=20_000))
-    assert rows_of(join.classes()) == brute_force_classes(texts)
+    classes = brute_force_classes(texts)
+    assert rows_of(join.classes()) == classes
+    assert rows_of(join.deduplicated(), "doc_id") == sorted({(root,) for _, root, _ in classes})
+
+
+def test_deduplicating_a_crowd_sends_each_text_to_only_a_few_tiles(spark, monkeypatch):
+    base = " ".join(words(100, 1))
+    docs = numbered(spark, [f"{base} {number}" for number in range(3000)])
+    sent, tiles = [], JaccardJoin._tiles
+
+    def counted_tiles(join, routes):
+        sent.append(tiles(join, routes).count())
+        return tiles(join, routes)
+
+    monkeypatch.setattr(JaccardJoin, "_tiles", counted_tiles)
+    kept = JaccardJoin(docs, Similarity(block_documents=100)).deduplicated()
+    assert rows_of(kept, "doc_id") == [(0,)]
+    assert sum(sent) < 3 * 3000
 
 
 def test_deduplication_keeps_all_columns_and_one_of_repeated_rows(spark):
