@@ -169,7 +169,7 @@ class Mixture:
         )
 
     def documents(self) -> DataFrame:
-        """The mix as whole documents with all their columns, each shard together and in order.
+        """The mix as whole documents with all columns, in order and one partition per shard.
 
         A document stands wherever the mix takes its middle word, so a repeated one has several
         rows, and a source misses its target by half a document at most.
@@ -181,7 +181,7 @@ class Mixture:
         places = broadcast_if_small(stored(places, "mix-places"))
         return (
             self._docs.join(places, column(self._id_column) == F.col(place)["id"])
-            .repartition(F.col(place)["shard"])
+            .repartitionById(self.shard_count, F.col(place)["shard"].cast("int"))
             .sortWithinPartitions(place)
             .drop(place)
         )
