@@ -62,12 +62,12 @@ def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
             yield from batch.slice(start, 256).to_pylist()
 
 
-def batches_of(rows: Iterable[dict], schema: pa.Schema, large: str) -> Iterator[pa.RecordBatch]:
-    """Gather dictionaries into batches, each closed once its column ``large`` fills a slice."""
+def batches_of(rows: Iterable[dict], schema: pa.Schema, *large: str) -> Iterator[pa.RecordBatch]:
+    """Gather dictionaries into batches, each closed once its ``large`` columns fill a slice."""
     held, size = [], 0
     for row in rows:
         held.append(row)
-        size += 100 + len(row.get(large) or "")
+        size += 100 + sum(len(row.get(name) or "") for name in large)
         if size >= SLICE_BYTES:
             yield pa.RecordBatch.from_pylist(held, schema)
             held, size = [], 0

@@ -58,7 +58,7 @@ def archive_round_trip(
     pages = read_table(spark, f"{data_dir}/pages.parquet", "pages", ("page_id", "url", "html"))
     archive_dir = archive_dir or new_folder(spark, "archives")
     warc.write_archives(pages, archive_dir)
-    return warc.page_index(warc.read_archives(spark, archive_dir))
+    return warc.page_index(warc.read_archives(spark, archive_dir, payloads=False))
 
 
 def source_mix(

@@ -1,9 +1,10 @@
 """Writing pages to WARC archives, and reading archives whose records may be segmented.
 
 Files pass through Spark's own readers and writers, so any file system works and a task that is
-repeated leaves no trace. A compressed archive streams through its task record by record. Whole
-records are decoded where they are read. Only segments are shuffled, by the id of their origin,
-because the parts of one record may lie in different files.
+repeated leaves no trace. A compressed archive streams through its task once, record by record.
+Whole records are decoded where they are read. Only segments are shuffled, by the id of their
+origin, because the parts of one record may lie in different files. Copies of a segment collapse
+before that shuffle, so a record is put together once however often it is stored.
 """
 
 import datetime
@@ -25,11 +26,19 @@ from shelfcast.llm.frames import broadcast_if_small, column, stored
 from shelfcast.llm.skew import lookup_join, with_group_values
 from shelfcast.sources import files
 
-RECORDS = (
+_HEADER = (
     "record_id string, record_type string, page_id bigint, url string, captured_at string, "
-    "refers_to string, payload binary, payload_bytes bigint, payload_digest string, problem string"
+    "refers_to string"
 )
-_SEGMENTS = "origin string, number bigint, total bigint, fields map<string, string>, block binary"
+_CONTENT = "payload binary, payload_bytes bigint, payload_digest string, problem string"
+RECORDS = f"{_HEADER}, {_CONTENT}"
+
+_SEGMENT = "origin string, number bigint, total bigint, decoding array<string>, block binary"
+_PARSED = f"{RECORDS}, {_SEGMENT}"
+_REASSEMBLED = f"origin string, has_first boolean, {_CONTENT}"
+
+# The fields that say how a block is decoded and checked.
+_DECODING_FIELDS = ("warc-type", "content-type", "warc-payload-digest")
 
 # Compressed archives are read as text that is cut wherever a record may start.
 _SEPARATOR = warc.BLANK_LINE + warc.RECORD_START
@@ -169,10 +178,6 @@ def _parse(batches: Iterable[pa.RecordBatch]) -> Iterator[warc.Record]:
         )
 
 
-def _is_segment(record: warc.Record) -> bool:
-    return "warc-segment-number" in record.fields and not record.problem
-
-
 def _payload(record: warc.Record) -> dict:
     """The payload without transfer framing, its size and its digest, which must be as declared."""
     if record.problem:
@@ -197,9 +202,18 @@ def _payload(record: warc.Record) -> dict:
     }
 
 
-def _decoded(record: warc.Record) -> dict:
+def _content(record: warc.Record, payloads: bool) -> dict:
+    try:
+        content = _payload(record)
+    except warc.DamagedRecord as damage:
+        return {"problem": str(damage)}
+    return content if payloads else content | {"payload": None}
+
+
+def _parsed_row(record: warc.Record, payloads: bool) -> dict:
+    """A record's header with its content, or a segment's with its block."""
     fields = record.fields
-    row = {
+    header = {
         "record_id": fields.get("warc-record-id"),
         "record_type": fields.get("warc-type"),
         "page_id": warc.integer(fields.get("page-id")),
@@ -207,26 +221,23 @@ def _decoded(record: warc.Record) -> dict:
         "captured_at": fields.get("warc-date"),
         "refers_to": fields.get("warc-refers-to"),
     }
-    try:
-        return row | _payload(record)
-    except warc.DamagedRecord as damage:
-        return row | {"problem": str(damage)}
-
-
-def _segment(record: warc.Record) -> dict:
-    fields = record.fields
+    if record.problem or "warc-segment-number" not in fields:
+        return header | _content(record, payloads)
+    origin = fields.get("warc-segment-origin-id", header["record_id"])
+    if not origin:
+        return header | {"problem": "segment without an origin"}
     number = warc.integer(fields["warc-segment-number"])
-    return {
-        "origin": fields.get("warc-segment-origin-id", fields.get("warc-record-id")),
+    return header | {
+        "origin": origin,
         "number": number,
         "total": warc.integer(fields.get("warc-segment-total-length")),
-        "fields": fields if number == 1 else None,
+        "decoding": [fields.get(name, "") for name in _DECODING_FIELDS] if number == 1 else None,
         "block": record.block,
     }
 
 
 def _gathered(segments: DataFrame) -> DataFrame:
-    """One row per origin: its first ``headers``, its ``parts`` in order, and any ``problem``."""
+    """One row per origin: its ``decoding``, distinct ``parts`` in order, and any ``problem``."""
     parts = F.col("parts")
     numbered = parts["number"] == F.sequence(F.lit(1), F.size(parts)).cast("array<bigint>")
     length = F.aggregate(parts["block"], F.lit(0).cast("long"), lambda n, b: n + F.length(b))
@@ -236,47 +247,58 @@ def _gathered(segments: DataFrame) -> DataFrame:
     return (
         segments.groupBy("origin")
         .agg(
-            F.collect_list("fields").alias("headers"),
-            F.sort_array(F.collect_list(F.struct("number", "block"))).alias("parts"),
+            F.max("decoding").alias("decoding"),
+            F.sort_array(F.collect_set(F.struct("number", "block"))).alias("parts"),
             F.max("total").alias("total"),
         )
-        .withColumn("parts", F.filter(parts, lambda part, i: ~part.eqNullSafe(F.get(parts, i - 1))))
         .withColumn("problem", problem)
     )
 
 
-def _reassembled(group: dict) -> Iterator[warc.Record]:
-    block = b"".join(part["block"] for part in group["parts"])
-    for fields in group["headers"] or [{"warc-record-id": group["origin"]}]:
-        yield warc.Record(dict(fields), block, group["problem"])
+def _reassembled(segments: DataFrame, payloads: bool) -> DataFrame:
+    """A record for each first segment, and one with a problem for each origin that has none."""
+    schema = arrow_schema(_REASSEMBLED)
 
+    def joined(group: dict) -> dict:
+        fields = dict(zip(_DECODING_FIELDS, group["decoding"] or ()))
+        block = b"".join(part["block"] for part in group["parts"])
+        content = _content(warc.Record(fields, block, group["problem"]), payloads)
+        return {"origin": group["origin"], "has_first": bool(fields), **content}
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """One row per logical record of the ``*.warc.gz`` and ``*.warc`` files under ``path``.
+    def join_segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return batches_of(map(joined, rows_of(batches)), schema, "payload")
 
-    The columns are those of ``RECORDS``. Segments are put together in order of their numbers and
-    checked against their total length, and chunked HTTP bodies are decoded. A damaged record has a
-    ``problem`` and no payload, and never fails the job. A revisit has only the digest of its
-    payload. A record that is stored twice comes back twice. An uncompressed file is read in one
-    piece and must be under 2 GB.
-    """
-    pieces = _pieces(spark, files.require_path(spark, path, "the archives"))
-    record_schema, segment_schema = arrow_schema(RECORDS), arrow_schema(_SEGMENTS)
+    contents = stored(_gathered(segments).mapInArrow(join_segments, _REASSEMBLED), "reassembled")
+    firsts = segments.where("number = 1").select("origin", *arrow_schema(_HEADER).names, "place")
+    records = lookup_join(firsts, contents, "origin", "place").drop("origin", "place")
+    orphans = contents.where("NOT has_first").withColumnRenamed("origin", "record_id")
+    return records.unionByName(orphans, allowMissingColumns=True).drop("has_first")
 
-    def read_whole(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        whole = (record for record in _parse(batches) if not _is_segment(record))
-        return batches_of(map(_decoded, whole), record_schema, "payload")
 
-    def read_segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segments = map(_segment, filter(_is_segment, _parse(batches)))
-        return batches_of(segments, segment_schema, "block")
+def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
+    """One row per logical record of the ``*.warc.gz`` and ``*.warc`` files under ``path``.
 
-    def join_segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        joined = (record for group in rows_of(batches) for record in _reassembled(group))
-        return batches_of(map(_decoded, joined), record_schema, "payload")
+    The columns are those of ``RECORDS``. The archives are parsed at once, into shared storage.
+    Without ``payloads``, each payload is still decoded, measured and checked, but not kept.
 
-    groups = _gathered(pieces.mapInArrow(read_segments, _SEGMENTS))
-    return pieces.mapInArrow(read_whole, RECORDS).union(groups.mapInArrow(join_segments, RECORDS))
+    Segments are put together in order of their numbers and checked against their total length, and
+    chunked HTTP bodies are decoded. A damaged record has a ``problem`` and no payload, and never
+    fails the job. A revisit has only the digest of its payload. A record that is stored twice comes
+    back twice. An uncompressed file is read in one piece and must be under 2 GB.
+    """
+    pieces = _pieces(spark, files.require_path(spark, path, "the archives"))
+    schema = arrow_schema(_PARSED)
+
+    def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (_parsed_row(record, payloads) for record in _parse(batches))
+        return batches_of(rows, schema, "payload", "block")
+
+    parsed = stored(pieces.mapInArrow(parse, _PARSED), "records")
+    # Copies of a record differ in nothing but where they are stored.
+    place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+    segments = parsed.withColumn("place", place).where("origin IS NOT NULL")
+    whole = parsed.where("origin IS NULL").select(arrow_schema(RECORDS).names)
+    return whole.unionByName(_reassembled(segments, payloads))
 
 
 def page_index(records: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm import warc_format
 from shelfcast.llm.warc import Layout, page_index, read_archives, write_archives
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, settings
 
 PAGES = "page_id bigint, url string, html string"
 TINY = Layout(segment_bytes=150, chunk_bytes=7)
@@ -129,6 +129,37 @@ def test_segments_from_other_writers_are_joined_across_files_and_checked(spark,
     assert rows_of(revisits, "problem") == [("missing response",)]
 
 
+def test_copies_of_a_segmented_record_are_spread_over_tasks(spark, tmp_path, no_broadcasts):
+    block = b"HTTP/1.0 200 OK\r\n\r\nbody"
+    copy = segment("hot", 1, block[:9]) + segment("hot", 2, block[9:], len(block))
+    for name in "abc":
+        (tmp_path / f"{name}.warc.gz").write_bytes(gzip.compress(copy * 1000))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        records = read_archives(spark, str(tmp_path)).withColumn("task", F.spark_partition_id())
+        tasks = records.groupBy("task", "record_id", "payload").count().collect()
+    assert {(row.record_id, row.payload) for row in tasks} == {("hot", b"body")}
+    sizes = [row["count"] for row in tasks]
+    assert sum(sizes) == 3000 and max(sizes) < 1000
+
+
+def test_payloads_are_checked_even_if_they_are_not_kept(spark, tmp_path):
+    block = b"HTTP/1.0 200 OK\r\n\r\nbody"
+    stored = [
+        *(segment("long", 1, block[:9]), segment("long", 2, block[9:], len(block))),
+        *(segment("rival", 1, b"a"), segment("rival", 2, b"b", 2), segment("rival", 2, b"c", 2)),
+        segment("", 2, b"b", 2),
+        record("short", block, HTTP),
+    ]
+    (tmp_path / "a.warc").write_bytes(b"".join(stored))
+    records = read_archives(spark, str(tmp_path), payloads=False)
+    assert rows_of(records, "record_id", "payload", "payload_digest", "problem") == [
+        ("-2", None, None, "segment without an origin"),
+        ("long", None, digest("body"), None),
+        ("rival", None, None, "missing or conflicting segments"),
+        ("short", None, digest("body"), None),
+    ]
+
+
 def test_an_empty_table_gives_an_empty_archive(spark, tmp_path):
     write_archives(frame(spark, PAGES, []), str(tmp_path / "out"))
     assert page_index(read_archives(spark, str(tmp_path / "out"))).collect() == []
