@@ -2,8 +2,10 @@
 
 import base64
 import heapq
+import re
 from collections.abc import Mapping, Sequence
 from functools import cached_property
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pandas as pd
@@ -16,6 +18,21 @@ from shelfcast.llm.batches import byte_lengths, even_slices, offsets_of, raw_byt
 # Contractions, then runs of letters, digits or other signs with one space before them, then spaces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits that Unicode added after version 16.0, whose tables tiktoken follows.
+_NEWER_CHARACTERS = re.compile(
+    r"[\u0558\u058B-\u058C\u088F\u0C5C\u0CDC\u208F\u209D-\u209F\uA7CE-\uA7CF\uA7D2\uA7D4"
+    r"\uA7DD\uA7E2\uA7F1\uAB6C-\uAB6D\U000107BB-\U000107BF\U00010940-\U00010959"
+    r"\U00010EC5-\U00010EC7\U00010ED9-\U00010EEE\U00011B0A\U00011DB0-\U00011DDB"
+    r"\U00011DE0-\U00011DE9\U00011DF1\U0001246F\U00012475-\U0001247F\U00012550-\U00012686"
+    r"\U00016EA0-\U00016EB8\U00016EBB-\U00016ED3\U00016FF2-\U00016FF6\U000187F8-\U000187FF"
+    r"\U00018CD6-\U00018CDA\U00018D09-\U00018D20\U00018D80-\U00018DF2\U00018E00-\U00019191"
+    r"\U000191A0-\U000191D2\U0001B123-\U0001B128\U0001B168\U0001D6A6\U0001DF1F-\U0001DF24"
+    r"\U0001DF2B-\U0001DF81\U0001DF90-\U0001DF96\U0001DFCD-\U0001DFFF\U0001E6C0-\U0001E6DE"
+    r"\U0001E6E0-\U0001E6E2\U0001E6E4-\U0001E6E5\U0001E6E7-\U0001E6ED\U0001E6F0-\U0001E6F4"
+    r"\U0001E6FE-\U0001E6FF\U0002B73A-\U0002B73F\U0002B81E\U0002CEA2-\U0002CEAD"
+    r"\U000323B0-\U00033479\U0003D000-\U0003FC3F]"
+)
+
 ID_LISTS = pa.list_(pa.int32())
 
 # Pre-tokens of up to this many bytes are merged side by side, and longer ones each with a heap.
@@ -80,8 +97,15 @@ class ByteVocabulary:
         return cls({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
 
     def pre_tokens(self, text: str) -> list[str]:
-        """The pieces of a text that are encoded each on its own."""
-        return self._pattern.findall(text, concurrent=False)
+        """The pieces of a text that are encoded each on its own.
+
+        Characters that are newer than Unicode 16.0 are cut as signs, not as letters or digits.
+        """
+        if text.isascii() or not _NEWER_CHARACTERS.search("".join(set(text))):
+            return self._pattern.findall(text, concurrent=False)
+        masked = _NEWER_CHARACTERS.sub("\N{REPLACEMENT CHARACTER}", text)
+        cuts = accumulate(map(len, self._pattern.findall(masked, concurrent=False)), initial=0)
+        return [text[start:stop] for start, stop in pairwise(cuts)]
 
     def encode(self, piece_lists: Sequence[Sequence[str]]) -> pa.ListArray:
         """The ids of each list of pre-tokens. A pre-token that repeats is merged only once."""
