@@ -4,19 +4,27 @@ The root holds the quota of every source. Each node gives the left half of its s
 many items as they hold, by one multivariate hypergeometric draw, and the rest to the right half.
 The leaves are then distributed as if all items had been shuffled and cut into shards, although no
 item was ever moved. All randomness comes from hashes, so a repeated task draws the same.
+
+A node is one row per *bundle* of sources, and a bundle's items are a range of the node's. Each row
+works out on its own how much of the node's draw falls before either end of its range. Neighbours
+agree, because they hash the same keys, so the bundles of a node never have to meet.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.skew import fan_out
+from shelfcast.llm.skew import with_totals_before
+
+BUNDLE_SOURCES = 256
 
 # Outcomes further from the mean than this many standard deviations and counts are rarer than the
 # resolution of the random numbers.
 _REACH_DEVIATIONS = 9
 _REACH_COUNTS = 20
 
-# The nodes are dealt to tasks anew after this many levels.
+# The rows are dealt to tasks anew after this many levels.
 _LEVELS_PER_STAGE = 5
 
 
@@ -77,52 +85,104 @@ def multivariate_hypergeometric(
     return F.aggregate(counts, start, step)["drawn"]
 
 
+def drawn_among_first(count: Column, population: Column, draws: Column, key: Column) -> Column:
+    """How many of the first ``count`` items of ``population`` are among ``draws`` random ones.
+
+    The range around that place is halved until it starts or ends there, with one draw for how its
+    halves share what it has. For one ``key``, all counts thus describe the same set of items.
+    """
+
+    def state(low: Column, high: Column, before: Column, within: Column) -> Column:
+        fields = {"low": low, "high": high, "before": before, "within": within}
+        return F.struct(*(value.cast("long").alias(name) for name, value in fields.items()))
+
+    def step(span: Column, _: Column) -> Column:
+        low, high, before, within = (span[name] for name in ("low", "high", "before", "within"))
+        middle = F.shiftright(low + high, 1)
+        outcome = hypergeometric(high - low, middle - low, within, F.xxhash64(key, low, high))
+
+        def half(taken: Column) -> Column:
+            second = state(middle, high, before + taken, within - taken)
+            return F.when(count < middle, state(low, middle, before, taken)).otherwise(second)
+
+        inside = (low < count) & (count < high)
+        return F.when(inside, F.transform(F.array(outcome), half)[0]).otherwise(span)
+
+    def drawn(span: Column) -> Column:
+        return span["before"] + F.when(count == span["high"], span["within"]).otherwise(0)
+
+    whole = state(F.lit(0), population, F.lit(0), draws)
+    return F.aggregate(F.sequence(F.lit(1), F.length(F.bin(population))), whole, step, drawn)
+
+
 def _quota(source: Column, first: Column, count: Column) -> Column:
     return F.struct(source.alias("source_no"), first.alias("first"), count.alias("count"))
 
 
-def _split(nodes: DataFrame, total: int, shards: int, seed: int) -> DataFrame:
-    """Replace each node, which stands for the shards from ``low`` up to ``high``, by its halves."""
+def _splitter(total: int, shards: int, seed: int) -> Callable[[DataFrame], DataFrame]:
+    """A function that replaces each row by those of the two halves of its node.
+
+    The node stands for the shards from ``low`` up to ``high``, and the row for the node's items
+    from ``start`` up to ``stop``.
+    """
 
     def items_before(shard: Column) -> Column:
         return shard * (total // shards) + F.least(shard, F.lit(total % shards))
 
-    def child(low: Column, high: Column, share) -> Column:
+    def child(*bounds: Column, share: Callable[[Column, Column], Column]) -> Column:
         quotas = F.filter(F.zip_with("quotas", "drawn", share), lambda quota: quota["count"] > 0)
-        return F.struct(low.alias("low"), high.alias("high"), quotas.alias("quotas"))
+        names = ("low", "high", "start", "stop", "quotas")
+        return F.struct(*(value.alias(name) for value, name in zip((*bounds, quotas), names)))
+
+    def taken(own: Column, count: Column) -> Column:
+        return _quota(own["source_no"], own["first"], count)
 
-    low, high = F.col("low"), F.col("high")
+    def rest(own: Column, count: Column) -> Column:
+        return _quota(own["source_no"], own["first"] + count, own["count"] - count)
+
+    low, high, start, stop = map(F.col, ("low", "high", "start", "stop"))
     middle = F.shiftright(low + high + 1, 1)
+    population, draws = (items_before(shard) - items_before(low) for shard in (high, middle))
+    key = F.xxhash64(F.lit(seed), low, high)
+    ends = F.transform(F.array(start, stop), lambda n: drawn_among_first(n, population, draws, key))
+    left_start, left_stop = F.col("ends")[0], F.col("ends")[1]
     drawn = multivariate_hypergeometric(
-        F.col("quotas.count"),
-        population=items_before(high) - items_before(low),
-        draws=items_before(middle) - items_before(low),
-        key=F.xxhash64(F.lit(seed), low, high),
-    )
-    left = child(low, middle, lambda own, n: _quota(own["source_no"], own["first"], n))
-    right = child(
-        middle, high, lambda own, n: _quota(own["source_no"], own["first"] + n, own["count"] - n)
+        F.col("quotas.count"), stop - start, left_stop - left_start, F.xxhash64(key, start)
     )
-    halves = nodes.withColumn("drawn", drawn).select(F.inline(F.array(left, right)))
-    return halves.where(low < high)
+    left = child(low, middle, left_start, left_stop, share=taken)
+    right = child(middle, high, start - left_start, stop - left_stop, share=rest)
+
+    def split(nodes: DataFrame) -> DataFrame:
+        nodes = nodes.withColumn("ends", ends).withColumn("drawn", drawn)
+        return nodes.select(F.inline(F.array(left, right))).where(start < stop)
 
+    return split
 
-def split_quotas(quotas: DataFrame, total: int, shards: int, seed: int) -> DataFrame:
+
+def split_quotas(
+    quotas: DataFrame, total: int, shards: int, seed: int, bundle_sources: int = BUNDLE_SOURCES
+) -> DataFrame:
     """Deal ``total`` items, given as ``source_no`` and ``count``, to shards of equal size.
 
     Each result row gives one ``shard`` the ``count`` items of ``source_no`` that start at number
-    ``first``. A source's ranges are disjoint and add up to its quota exactly. A node is one row
-    with three numbers for each source that it draws on.
+    ``first``. A source's ranges are disjoint and add up to its quota exactly. No row ever holds
+    more than ``bundle_sources`` sources, however many there are.
     """
     zero = F.lit(0).cast("long")
     whole = _quota(F.col("source_no"), zero, F.col("count").cast("long"))
-    nodes = quotas.where("count > 0").agg(
-        zero.alias("low"),
-        F.lit(shards).cast("long").alias("high"),
-        F.sort_array(F.collect_list(whole)).alias("quotas"),
+    bundles = (
+        quotas.where("count > 0")
+        .groupBy(F.floor(F.col("source_no") / bundle_sources).alias("bundle"))
+        .agg(F.sum("count").alias("items"), F.sort_array(F.collect_list(whole)).alias("quotas"))
+    )
+    nodes = with_totals_before(bundles, ["bundle"], start=F.col("items")).withColumns(
+        {"low": zero, "high": zero + shards, "stop": F.col("start") + F.col("items")}
     )
-    for level in range(1, (shards - 1).bit_length() + 1):
-        nodes = _split(nodes, total, shards, seed)
+    split = _splitter(total, shards, seed)
+    # The rows are few and small for the work in them, so Spark must not size partitions by bytes.
+    tasks = int(quotas.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    for level in range((shards - 1).bit_length()):
         if level % _LEVELS_PER_STAGE == 0:
-            nodes = nodes.repartition(min(2**level, fan_out(nodes)), "low")
+            nodes = nodes.repartition(tasks, "low", "start")
+        nodes = split(nodes)
     return nodes.select(F.col("low").alias("shard"), F.inline("quotas"))

@@ -6,8 +6,8 @@
 3. A tree of hypergeometric draws deals these exact block quotas to the output shards.
 4. Each shard takes its own range of a permutation of every source's blocks, and shuffles them.
 
-The texts are read once, for their sizes. No step gathers a source's documents in one task; only the
-table of weights, with one row per source, is handled whole.
+The texts are read once, for their sizes. No step gathers a source's documents in one task, nor all
+the sources, so a source may be as large as a crawl or as small as one host.
 """
 
 import math
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from shelfcast import defaults
 from shelfcast.llm.frames import broadcast_if_small, column, one_row_per_id, spare_name, stored
 from shelfcast.llm.hypergeometric import split_quotas
-from shelfcast.llm.skew import fan_out, lookup_join, with_preceding
+from shelfcast.llm.skew import fan_out, lookup_join, with_preceding, with_totals_before
 
 # A prime above any number of blocks, so that multiplying by it permutes their numbers.
 _PRIME = 1_000_000_000_000_000_003
@@ -60,10 +60,10 @@ def repeating_weights(
     docs: DataFrame, cycle: Sequence[float], source_column: str = "source"
 ) -> DataFrame:
     """Weigh the sources by ``cycle``, over and over, in order of their names with null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.get(F.lit([float(value) for value in cycle]), place % len(cycle))
     sources = docs.select(column(source_column).alias("source")).distinct()
-    return sources.withColumn("weight", weight)
+    numbered = with_totals_before(sources, [F.asc_nulls_last("source")], place=F.lit(1))
+    turn = (F.col("place") % len(cycle)).cast("int")
+    return numbered.select("source", F.get(F.lit([*map(float, cycle)]), turn).alias("weight"))
 
 
 def _targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
@@ -71,35 +71,37 @@ def _targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
 
     Sources run out in order of supply per weight. Supposing that all before some source have run
     out gives a number of words per weight for the rest, and the greatest such number is the right
-    one.
+    one. The sums run from the other end, where the source is that lasts longest.
     """
     weight, supply = F.col("weight"), F.col("source_size") * recipe.max_repeats
-    in_order = Window.orderBy(F.try_divide(supply, weight).asc_nulls_last(), "key")
-    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    every = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    budget = F.sum("source_size").over(every) * recipe.budget_share
-    words_per_weight = F.try_divide(
-        budget - F.zeroifnull(F.sum(supply).over(before)),
-        F.sum(weight).over(every) - F.zeroifnull(F.sum(weight).over(before)),
+    # Sums of decimals are exact, so the targets don't depend on how the sources are partitioned.
+    summed = with_totals_before(
+        sources,
+        [F.try_divide(supply, weight).desc_nulls_first(), "key"],
+        source_no=F.lit(1),
+        lasting_supply=supply,
+        lasting_weight=weight.cast("decimal(27, 15)"),
     )
-    share = F.zeroifnull(F.max("rate").over(every)) * weight
+    words = summed.agg(F.zeroifnull(F.sum("source_size"))).first()[0]
+    spent = words * recipe.max_repeats - F.col("lasting_supply") - supply
+    words_per_weight = (words * recipe.budget_share - spent) / (F.col("lasting_weight") + weight)
+    rate = summed.agg(F.zeroifnull(F.max(F.when(weight > 0, words_per_weight)))).first()[0]
     return (
-        sources.withColumn("rate", F.when(weight > 0, words_per_weight))
-        .withColumn("target", F.least(supply.cast("double"), share))
-        .withColumn("source_no", F.row_number().over(Window.orderBy("key")))
+        summed.withColumn("target", F.least(supply.cast("double"), weight * rate))
         .withColumn("quota", F.round("target").cast("long"))
         .withColumn("blocks", F.ceil(F.col("quota") / recipe.block_words))
-        .drop("rate")
+        .drop("lasting_supply", "lasting_weight")
     )
 
 
 class Mixture:
     """A mix of ``docs`` by ``weights``, a table of ``source`` and ``weight``. Creating it plans it.
 
-    Null is a source like any other. A source without a positive weight gives nothing, nor does a
-    null, empty or blank text. If the sources can't supply the budget, the mix is smaller. A long
-    text spans many blocks. Rows that share an id are one document, and rows without an id take no
-    part. An empty table gives empty results. The same rows and seed always give the same mix.
+    Null is a source like any other. Weights must be below 1e12, and count to 15 decimal places. A
+    source without a positive, finite weight gives nothing, nor does a null, empty or blank text. If
+    the sources can't supply the budget, the mix is smaller. A long text spans many blocks. Rows
+    that share an id are one document, and rows without an id take no part. An empty table gives
+    empty results. The same rows and seed always give the same mix.
     """
 
     def __init__(

@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.llm.frames import fits_broadcast, spare_name
+from shelfcast.llm.frames import fits_broadcast, spare_name, stored
 
 _MIN_FAN_OUT = 64
 
@@ -97,6 +97,28 @@ def with_preceding(
     return rows.join(carried, part, "left").withColumn("preceding", preceding)
 
 
+def with_totals_before(
+    rows: DataFrame, order: Sequence[Column | str], **values: Column
+) -> DataFrame:
+    """Add the sum of each value over all earlier rows of the table, without sorting it in one task.
+
+    Each task takes a range of the ``order``, which must have no ties. Only the totals of the ranges
+    meet, one row per shuffle partition.
+    """
+    stretch, carried = spare_name(rows, "stretch"), spare_name(rows, "carried")
+    ranges = rows.repartitionByRange(*order).withColumn(stretch, F.spark_partition_id())
+    ranges = stored(ranges, "ranges")
+    earlier_ranges = Window.orderBy(stretch).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_rows = earlier_ranges.partitionBy(stretch).orderBy(*order)
+    sums = [F.sum(F.sum(value)).over(earlier_ranges).alias(name) for name, value in values.items()]
+    starts = ranges.groupBy(stretch).agg(F.struct(*sums).alias(carried))
+    totals = {
+        name: F.zeroifnull(F.col(carried)[name]) + F.zeroifnull(F.sum(value).over(earlier_rows))
+        for name, value in values.items()
+    }
+    return ranges.join(F.broadcast(starts), stretch).withColumns(totals).drop(stretch, carried)
+
+
 def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Without a shuffle of ``rows``, keep all whose key is in ``wanted`` and few of the others.
 

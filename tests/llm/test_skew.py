@@ -33,6 +33,14 @@ def test_lookup_join_equals_a_plain_join(spark, hot, entries):
     assert_same_table(joined, hot.join(table, "key", "left"))
 
 
+def test_totals_before_equal_a_window_over_the_whole_table(spark, hot):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        result = skew.with_totals_before(hot, [F.desc("key"), "id"], total=F.col("id"))
+    earlier = Window.orderBy(F.desc("key"), "id").rowsBetween(Window.unboundedPreceding, -1)
+    assert len(result.inputFiles()) > 4
+    assert_same_table(result, hot.withColumn("total", F.zeroifnull(F.sum("id").over(earlier))))
+
+
 def test_preceding_sums_equal_a_running_window(hot):
     rows = hot.withColumn("stretch", F.floor(F.col("id") / 700))
 
