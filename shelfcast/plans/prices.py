@@ -1,5 +1,8 @@
 """Applying a log of price edits to the stored prices and to the stored panel."""
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +13,8 @@ from shelfcast.operators.ranking import newest
 from shelfcast.plans.merges import KeyedLog
 from shelfcast.plans.stages import read_panel, write_panel
 from shelfcast.sources import schemas
+from shelfcast.sources.bucketed import bucket_count, write_bucketed
+from shelfcast.sources.files import RecordLog
 from shelfcast.sources.literal import literal_frame
 from shelfcast.sources.sliced import SlicedTable, by_hash, gathered
 from shelfcast.sources.tables import RawInputs
@@ -18,6 +23,11 @@ from shelfcast.sources.workspace import checkpointed
 # Of two edits to one price, the greater by these columns stands.
 CHANGE_ORDER = ("changed_at", "change_id")
 
+# Corrections are folded into the panel once they amount to this share of its days.
+FOLD_SHARE = 0.25
+
+_WEEK_DAYS = 7
+
 
 def _edits(changes: DataFrame) -> DataFrame:
     price = F.when(~F.col("withdrawn"), finite("sell_price"))
@@ -64,23 +74,42 @@ def _with_edit(panel: DataFrame, edits: DataFrame) -> DataFrame:
 
 
 class RepricedPanel:
-    """A stored panel whose prices can be corrected without rewriting or shuffling its rows.
+    """A stored panel whose prices can be corrected without shuffling its rows.
 
     Edits are scattered over all of the panel's files. The corrected weeks are therefore stored
-    beside it, and laid over it when it is read.
+    beside it, and laid over it when it is read. Once they amount to ``fold_share`` of its days they
+    are folded in, so reading stays cheap and the rows written stay in proportion to the edits.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, fold_share: float = FOLD_SHARE):
         self._spark = spark
-        self._panel_path = f"{path}/panel"
+        self._path = path
+        self._fold_share = fold_share
+        self._editions = RecordLog(spark, f"{path}/editions")
         table = SlicedTable(spark, f"{path}/corrections", by_hash("wm_yr_wk", buckets=1))
         self.corrections = KeyedLog(table, SERIES_WEEK, ["revision"])
 
+    @property
+    def panel_path(self) -> str:
+        """The plain Parquet table that holds the panel as it was last folded."""
+        return f"{self._path}/{self._edition()['folder']}"
+
     def initialize(self, inputs: RawInputs) -> None:
         """Store the panel of these inputs, without corrections."""
-        write_panel(inputs, self._panel_path)
-        columns = schemas.ddl({**schemas.PRICES, "revision": "int"})
-        self.corrections.table.overwrite(literal_frame(self._spark, [], columns))
+        self._start_edition(lambda path: write_panel(inputs, path))
+
+    def fold(self) -> None:
+        """Write the panel anew with its corrections, bucket by bucket, and start without any.
+
+        A run that stops half-way changes nothing for readers, because laying a correction over a
+        panel that already has it does no harm.
+        """
+        buckets = bucket_count(self._spark, self.panel_path)
+        self._start_edition(lambda path: write_bucketed(self.read(), path, SERIES, buckets))
+
+    def superseded(self) -> list[str]:
+        """The folders of the panels from before the last fold, for a retention job to remove."""
+        return [f"{self._path}/{record['folder']}" for record in self._editions.read_all()[:-1]]
 
     def moved_by(self, changes: DataFrame) -> DataFrame:
         """The days whose price the log of edits so far would move. Few columns are read."""
@@ -99,10 +128,25 @@ class RepricedPanel:
             revision = F.lit(self.corrections.table.version).alias("revision")
             price = F.col("new_price").alias("sell_price")
             self.corrections.merge(moved.select(*SERIES_WEEK, price, revision))
+            corrected_days = self.corrections.table.read().count() * _WEEK_DAYS
+            if corrected_days >= self._fold_share * self._edition()["rows"]:
+                self.fold()
         return moved.drop("wm_yr_wk")
 
     def read(self) -> DataFrame:
         """The panel with all corrections so far."""
-        corrected = _with_edit(read_panel(self._spark, self._panel_path), self.corrections.read())
+        corrected = _with_edit(read_panel(self._spark, self.panel_path), self.corrections.read())
         price = F.when(F.isnull("edit"), F.col("sell_price")).otherwise(F.col("edit.sell_price"))
         return corrected.withColumn("sell_price", price).drop("edit")
+
+    def _edition(self) -> dict:
+        if not (number := len(self._editions)):
+            raise FileNotFoundError(f"Cannot find a complete panel at {self._path}.")
+        return self._editions.read(number)
+
+    def _start_edition(self, write: Callable[[str], DataFrame]) -> None:
+        folder = f"panel/{uuid.uuid4().hex}"
+        rows = write(f"{self._path}/{folder}").count()
+        self._editions.publish(len(self._editions) + 1, {"folder": folder, "rows": rows})
+        columns = schemas.ddl({**schemas.PRICES, "revision": "int"})
+        self.corrections.table.overwrite(literal_frame(self._spark, [], columns))

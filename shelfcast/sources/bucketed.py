@@ -68,6 +68,11 @@ def write_bucketed(frame: DataFrame, path: str, keys: Sequence[str], buckets: in
     return stored
 
 
+def bucket_count(spark: SparkSession, path: str) -> int:
+    """The number of buckets in which :func:`write_bucketed` stored a table."""
+    return files.read_record(spark, f"{path}/{_LAYOUT}")["buckets"]
+
+
 def read_bucketed(
     spark: SparkSession, path: str, what: str = "the table", required: Iterable[str] = ()
 ) -> DataFrame:

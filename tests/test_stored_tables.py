@@ -152,6 +152,29 @@ def test_edits_to_one_price_in_a_hundred_write_only_as_many_rows(spark, tmp_path
     assert rows_of(panel.read().groupBy("sell_price").count()) == [(2.0, 13_860), (9.0, 140)]
 
 
+def test_many_corrections_are_folded_into_the_panel_even_after_a_stop(spark, tmp_path, monkeypatch):
+    panel = RepricedPanel(spark, str(tmp_path))
+    panel.initialize(small_inputs(spark, {"A": [1] * 14, "B": [1] * 14}))
+    first_path = panel.panel_path
+    edits = [(1, "CA_1", "A", 1, 9.0, False, moment(0)), (2, "CA_1", "B", 2, 5.0, True, moment(0))]
+    changes = frame(spark, schemas.PRICE_CHANGES, edits)
+    expected = [(None, 7), (2.0, 14), (9.0, 7)]
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(panel.corrections.table, "overwrite", stop)
+        panel.reprice(changes)
+    assert rows_of(panel.read().groupBy("sell_price").count()) == expected
+    assert panel.superseded() == [first_path]
+
+    panel.fold()
+    assert panel.corrections.read().isEmpty()
+    assert rows_of(spark.read.parquet(panel.panel_path).groupBy("sell_price").count()) == expected
+    assert panel.reprice(changes).isEmpty()
+
+
 def test_compaction_drops_the_beaten_rows_of_a_keyed_log(spark, table, monkeypatch):
     monkeypatch.setattr(merges, "MAX_PARTS_PER_SLICE", 2)
     log = merges.KeyedLog(table, ["date"], ["n"])
