@@ -17,7 +17,7 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm import warc_format as warc
@@ -28,7 +28,7 @@ from shelfcast.sources import files
 
 _HEADER = (
     "record_id string, record_type string, page_id bigint, url string, captured_at string, "
-    "refers_to string"
+    "refers_to string, archive string"
 )
 _CONTENT = "payload binary, payload_bytes bigint, payload_digest string, problem string"
 RECORDS = f"{_HEADER}, {_CONTENT}"
@@ -43,6 +43,8 @@ _DECODING_FIELDS = ("warc-type", "content-type", "warc-payload-digest")
 # Compressed archives are read as text that is cut wherever a record may start.
 _SEPARATOR = warc.BLANK_LINE + warc.RECORD_START
 
+_FILE = "_metadata.file_path"
+
 
 @dataclass(frozen=True, kw_only=True)
 class Layout:
@@ -161,21 +163,31 @@ def write_archives(
             files.rename(spark, path, path.removesuffix(".txt") + ".warc.gz")
 
 
-def _pieces(spark: SparkSession, path: str) -> DataFrame:
+def _named(spark: SparkSession, pattern: str) -> DataFrameReader:
+    return spark.read.options(pathGlobFilter=pattern, recursiveFileLookup=True)
+
+
+def _pieces(spark: SparkSession, path: str, salvage: bool) -> DataFrame:
     """The bytes of the archives. Neither reader splits a file, so its pieces stay in order."""
-    compressed = spark.read.text(
-        path, lineSep=_SEPARATOR.decode(), pathGlobFilter="*.warc.gz", recursiveFileLookup=True
-    )
-    plain = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc", recursiveFileLookup=True)
-    pieces = compressed.select("_metadata.file_path", F.col("value").cast("binary"))
-    return pieces.union(plain.select("path", "content")).toDF("file", "piece")
+    reader = _named(spark, "*.warc.gz").option("ignoreCorruptFiles", salvage)
+    compressed = reader.text(path, lineSep=_SEPARATOR.decode())
+    plain = _named(spark, "*.warc").load(path, "binaryFile")
+    pieces = compressed.select(_FILE, F.col("value").cast("binary"))
+    return pieces.union(plain.select(_FILE, "content")).toDF("archive", "piece")
 
 
-def _parse(batches: Iterable[pa.RecordBatch]) -> Iterator[warc.Record]:
-    for _, rows in groupby(rows_of(batches), itemgetter("file")):
-        yield from warc.parse_records(
-            _SEPARATOR + row["piece"] if number else row["piece"] for number, row in enumerate(rows)
-        )
+def _unread_archives(spark: SparkSession, path: str, parsed: DataFrame) -> DataFrame:
+    """A row for each compressed file that gave no record. Only the folder is listed."""
+    listed = _named(spark, "*.warc.gz").load(path, "binaryFile").select(_FILE).toDF("archive")
+    unread = listed.join(parsed.select("archive").distinct(), "archive", "left_anti")
+    return unread.withColumn("problem", F.lit("no readable record"))
+
+
+def _parse(batches: Iterable[pa.RecordBatch], payloads: bool) -> Iterator[dict]:
+    for archive, rows in groupby(rows_of(batches), itemgetter("archive")):
+        pieces = (_SEPARATOR + row["piece"] if n else row["piece"] for n, row in enumerate(rows))
+        for record in warc.parse_records(pieces):
+            yield _parsed_row(record, payloads) | {"archive": archive}
 
 
 def _payload(record: warc.Record) -> dict:
@@ -275,7 +287,9 @@ def _reassembled(segments: DataFrame, payloads: bool) -> DataFrame:
     return records.unionByName(orphans, allowMissingColumns=True).drop("has_first")
 
 
-def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
+def read_archives(
+    spark: SparkSession, path: str, payloads: bool = True, salvage: bool = False
+) -> DataFrame:
     """One row per logical record of the ``*.warc.gz`` and ``*.warc`` files under ``path``.
 
     The columns are those of ``RECORDS``. The archives are parsed at once, into shared storage.
@@ -284,20 +298,27 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
     Segments are put together in order of their numbers and checked against their total length, and
     chunked HTTP bodies are decoded. A damaged record has a ``problem`` and no payload, and never
     fails the job. A revisit has only the digest of its payload. A record that is stored twice comes
-    back twice. An uncompressed file is read in one piece and must be under 2 GB.
+    back twice. An uncompressed file is read in one piece and must be under 2 GB. ``archive`` is the
+    URI of the file in which a record starts, and null if its first segment is missing.
+
+    A file whose compression is cut off or corrupt fails the job. With ``salvage`` it gives its
+    records before the break instead, less the last two at most, and one row with a ``problem``.
+    Spark can't tell such a break from a passing read error, so it is worth reading the reported
+    files once more. A file that ends exactly between two gzip members looks whole.
     """
-    pieces = _pieces(spark, files.require_path(spark, path, "the archives"))
+    pieces = _pieces(spark, files.require_path(spark, path, "the archives"), salvage)
     schema = arrow_schema(_PARSED)
 
     def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (_parsed_row(record, payloads) for record in _parse(batches))
-        return batches_of(rows, schema, "payload", "block")
+        return batches_of(_parse(batches, payloads), schema, "payload", "block")
 
     parsed = stored(pieces.mapInArrow(parse, _PARSED), "records")
     # Copies of a record differ in nothing but where they are stored.
     place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
     segments = parsed.withColumn("place", place).where("origin IS NOT NULL")
     whole = parsed.where("origin IS NULL").select(arrow_schema(RECORDS).names)
+    if salvage:
+        whole = whole.unionByName(_unread_archives(spark, path, parsed), allowMissingColumns=True)
     return whole.unionByName(_reassembled(segments, payloads))
 
 

@@ -4,10 +4,13 @@ import base64
 import gzip
 import hashlib
 import zlib
+from bisect import bisect
+from itertools import accumulate
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
@@ -160,6 +163,39 @@ def test_payloads_are_checked_even_if_they_are_not_kept(spark, tmp_path):
     ]
 
 
+def test_records_name_the_archive_in_which_they_start(spark, tmp_path):
+    block = b"HTTP/1.0 200 OK\r\n\r\nbody"
+    rest = segment("long", 2, block[9:], len(block)) + record("short", block, HTTP)
+    (tmp_path / "a.warc").write_bytes(segment("long", 1, block[:9]))
+    (tmp_path / "b.warc.gz").write_bytes(gzip.compress(rest + segment("lost", 2, b"b", 2)))
+    records = read_archives(spark, str(tmp_path))
+    found = rows_of(records.select("record_id", F.substring_index("archive", "/", -1)))
+    assert found == [("long", "a.warc"), ("lost", None), ("short", "b.warc.gz")]
+
+
+def test_broken_compression_is_never_passed_over_in_silence(spark, tmp_path):
+    (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(record("one", b"body", {}))[:-20])
+    with settings(spark, {"spark.sql.files.ignoreCorruptFiles": "true"}):
+        with pytest.raises(Py4JJavaError, match="cut.warc.gz"):
+            read_archives(spark, str(tmp_path))
+
+
+def test_salvage_reports_an_archive_wherever_it_is_cut_off(spark, tmp_path):
+    block = warc_format.HTTP_HEAD + warc_format.chunked(b"body", 3)
+    members = [gzip.compress(record(str(number), block, HTTP)) for number in range(4)]
+    data, ends = b"".join(members), list(accumulate(map(len, members)))
+    cuts = [cut for cut in range(1, len(data), 5) if cut not in ends]
+    for cut in [*cuts, len(data)]:
+        (tmp_path / f"{cut}.warc.gz").write_bytes(data[:cut])
+    size = F.regexp_extract("archive", r"(\d+)\.warc\.gz$", 1).cast("int")
+    records = read_archives(spark, str(tmp_path), salvage=True).withColumn("size", size)
+    assert rows_of(records.where("problem IS NOT NULL"), "size") == [(cut,) for cut in cuts]
+    intact = rows_of(records.where("problem IS NULL"), "size", "record_id", "payload")
+    promised = {(cut, str(n), b"body") for cut in cuts for n in range(bisect(ends, cut) - 2)}
+    assert promised and promised <= set(intact)
+    assert intact[-4:] == [(len(data), str(number), b"body") for number in range(4)]
+
+
 def test_an_empty_table_gives_an_empty_archive(spark, tmp_path):
     write_archives(frame(spark, PAGES, []), str(tmp_path / "out"))
     assert page_index(read_archives(spark, str(tmp_path / "out"))).collect() == []
