@@ -1,9 +1,9 @@
 """Dropping the lines that a site repeats on many of its pages, with built-in expressions only.
 
 A line is judged against its own site: a menu on every page of a small site goes, while a sentence
-that is just as frequent in a large one stays. Counting shuffles hashes that were summed on the map
-side. A site has at most ``1 / max_ratio`` times as many boilerplate lines as its average page has
-lines, so they fit in one row, and each page is cleaned in place without being taken apart.
+that is just as frequent in a large one stays. Counting shuffles only hashes, and takes copies of a
+page once. A site has at most ``1 / max_ratio`` times as many boilerplate lines as its average page
+has lines, so they fit in one row, and each page is cleaned in place without being taken apart.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from shelfcast.llm.frames import WHITE_SPACE, column, spare_name, stored
 from shelfcast.llm.skew import lookup_join
 
-MAX_RATIO = 0.1
+# Adverts and licence lines are each on only a few percent of a site's pages. Much below this ratio,
+# the paragraphs that near copies share begin to go too.
+MAX_RATIO = 0.01
 MIN_PAGES = 3
 
 # Spark searches maps and arrays from the start, so a site's lines are filed in this many lists.
@@ -47,13 +49,15 @@ def boilerplate_lines(
     """The hashes of each ``site`` and boilerplate ``line``, with ``pages`` and ``site_pages``."""
     if not 0 < max_ratio <= 1:
         raise ValueError("max_ratio must be above 0 and at most 1.")
-    pages = pages.select(_site(host).alias("site"), column(text_column).alias("text"))
+    text = column(text_column)
+    hashes = F.transform(F.split(text, "\n"), _line_hash)
+    distinct_lines = F.array_except(hashes, F.array(_line_hash(F.lit(""))))
+    pages = pages.select(_site(host), F.xxhash64(text), distinct_lines)
+    pages = stored(pages.toDF("site", "page", "lines").distinct().drop("page"), "page-lines")
     totals = pages.groupBy("site").agg(F.count("*").alias("site_pages"))
     totals = stored(totals.where(F.col("site_pages") >= min_pages), "site-pages")
-    hashes = F.transform(F.split("text", "\n"), _line_hash)
-    distinct_lines = F.array_except(hashes, F.array(_line_hash(F.lit(""))))
     repeated = (
-        pages.select("site", F.explode(distinct_lines).alias("line"))
+        pages.select("site", F.explode("lines").alias("line"))
         .groupBy("site", "line")
         .agg(F.count("*").alias("pages"))
         .where(F.col("pages") >= min_pages)
@@ -78,9 +82,10 @@ def drop_boilerplate(
     without the white space around them. Blank lines stay, as does a line exactly at the ratio.
 
     Every row comes back with all its columns, the text cleaned, and the number of lines removed in
-    ``count_column``, which replaces a column of that name. Every row counts as a page, also a
-    repeated one or one whose text is null, which stays null. A page of nothing but boilerplate
-    becomes empty. Pages without a host form one site. Ids serve only to spread large sites.
+    ``count_column``, which replaces a column of that name. A site's identical texts count as one
+    page, so copies don't turn their own content into boilerplate. Its null texts are one page too,
+    and stay null. A page of nothing but boilerplate becomes empty. Pages without a host form one
+    site. Ids serve only to spread large sites.
     """
     found = stored(boilerplate_lines(pages, host, text_column, max_ratio, min_pages), "boilerplate")
     site, filed, lines, kept = (

@@ -122,7 +122,7 @@ def token_round_trip(
 
 
 def without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that its source repeats on over a tenth of its pages."""
+    """Every document without the lines that its source repeats on over 1% of its distinct texts."""
     cleaned = drop_boilerplate(read_documents(spark, data_dir), host="source")
     return cleaned.select("doc_id", "source", "text", "dropped_lines")
 

@@ -60,19 +60,22 @@ FROM hashed
 """
 
 WITHOUT_BOILERPLATE = r"""
-WITH split AS (
-    SELECT doc_id, source, string_split(text, chr(10)) AS parts,
-           count(*) OVER (PARTITION BY source) AS site_pages
-    FROM documents
+WITH numbered AS (
+    SELECT *, dense_rank() OVER (PARTITION BY source ORDER BY text) AS page FROM documents
+), split AS (
+    SELECT doc_id, source, page, string_split(text, chr(10)) AS parts,
+           max(page) OVER (PARTITION BY source) AS site_pages
+    FROM numbered
 ), lines AS (
-    SELECT doc_id, source, site_pages, unnest(parts) AS line, generate_subscripts(parts, 1) AS place
+    SELECT doc_id, source, page, site_pages,
+           unnest(parts) AS line, generate_subscripts(parts, 1) AS place
     FROM split
 ), trimmed AS (
     SELECT *, regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS content
     FROM lines
 ), judged AS (
-    SELECT *, count(DISTINCT doc_id) OVER (PARTITION BY source, content) AS pages,
-           content <> '' AND pages >= 3 AND 10 * pages > site_pages AS dropped
+    SELECT *, count(DISTINCT page) OVER (PARTITION BY source, content) AS pages,
+           content <> '' AND pages >= 3 AND 100 * pages > site_pages AS dropped
     FROM trimmed
 ), cleaned AS (
     SELECT doc_id, count(*) FILTER (dropped) AS dropped_lines,

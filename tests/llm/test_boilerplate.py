@@ -34,13 +34,27 @@ def test_lines_are_judged_against_their_own_site(spark, request, paths):
     assert_native(cleaned)
 
 
-def test_repeated_rows_count_and_other_columns_stay(spark, no_broadcasts):
-    rows = [(1, "a", "menu\none")] * 2 + [(None, "a", "menu\ntwo")]
+def test_repeated_rows_and_other_columns_stay(spark, no_broadcasts):
+    rows = [(1, "a", "menu\none")] * 2 + [(1, "a", "one\nmenu"), (None, "a", "menu\ntwo")]
     extra = {name: F.lit(7) for name in ("line", "salt", "boilerplate_site", "dropped_lines")}
     pages = frame(spark, PAGES, rows).withColumns(extra)
     cleaned = drop_boilerplate(pages, "site")
     assert cleaned.columns == pages.columns
-    assert rows_of(cleaned) == [(None, "a", "two", 7, 7, 7, 1)] + [(1, "a", "one", 7, 7, 7, 1)] * 2
+    assert rows_of(cleaned) == [(None, "a", "two", 7, 7, 7, 1)] + [(1, "a", "one", 7, 7, 7, 1)] * 3
+
+
+def test_a_line_on_a_few_pages_in_a_hundred_goes(spark):
+    shared = ["advert\n"] * 5 + ["proverb\n"] * 4 + [""] * 391
+    rows = [(id_, "a", f"{line}own {id_}") for id_, line in enumerate(shared)]
+    cleaned = rows_of(drop_boilerplate(frame(spark, PAGES, rows), "site"), "doc_id", "text")
+    assert dict(cleaned) == {id_: text.removeprefix("advert\n") for id_, _, text in rows}
+
+
+def test_identical_texts_count_as_one_page(spark):
+    texts = ["one", "two"] + ["story\nits end"] * 400
+    pages = frame(spark, PAGES, [(id_, "a", f"menu\n{text}") for id_, text in enumerate(texts)])
+    cleaned = rows_of(drop_boilerplate(pages, "site"), "doc_id", "text", "dropped_lines")
+    assert sorted(cleaned) == [(id_, text, 1) for id_, text in enumerate(texts)]
 
 
 def test_very_long_pages_are_cleaned_to_their_end(spark):
@@ -59,9 +73,9 @@ def test_hosts_come_from_urls(spark):
         "no url": None,
         None: None,
     }
-    pages = frame(spark, PAGES, [(1, url, "menu") for url in hosts])
+    pages = frame(spark, PAGES, [(1, url, f"menu\n{url}") for url in hosts])
     assert dict(pages.select("site", host_of(F.col("site"))).collect()) == hosts
-    assert drop_boilerplate(pages, host_of(F.col("site"))).where("text = ''").count() == 3
+    assert drop_boilerplate(pages, host_of(F.col("site"))).where("text = site").count() == 3
 
 
 def test_an_empty_table_stays_empty(spark):
