@@ -60,10 +60,16 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``token_ids`` and ``n_tokens`` of every row. A null text has no tokens."""
+    """``doc_id``, ``token_ids``, ``n_tokens`` and ``decoded_sha256`` of every row.
+
+    The digest is of the bytes that the ids decode to, so it can be compared with the text's own.
+    A null text has no tokens and decodes to an empty one.
+    """
     prefer_small_batches(spark)
-    encoded = encode_texts(docs, ByteVocabulary.from_rank_file(tokenizer_file(RANK_FILE)))
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    vocabulary = ByteVocabulary.from_rank_file(tokenizer_file(RANK_FILE))
+    encoded = encode_texts(docs, vocabulary, round_trip=True)
+    n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
+    return encoded.select("doc_id", "token_ids", n_tokens, "decoded_sha256")
 
 
 STAGES = [

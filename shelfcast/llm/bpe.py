@@ -8,7 +8,8 @@ The chunks are stitched there, and the ids are exactly those of encoding the tex
 A text of one chunk has nothing to stitch and is encoded where it is read, without a shuffle.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+import hashlib
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -98,7 +99,23 @@ def _one_list(values: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays([0, len(values)], values)
 
 
-def _encode(chunks: DataFrame, vocabulary: ByteVocabulary) -> DataFrame:
+def _map_to_ids(
+    rows: DataFrame, to_ids: Callable, ddl: str, vocabulary: ByteVocabulary, round_trip: bool
+) -> DataFrame:
+    """Run ``to_ids`` on all batches. A round trip decodes in the same worker, to save memory."""
+
+    def with_digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in to_ids(batches):
+            texts = vocabulary.decode(batch["token_ids"])
+            digests = [hashlib.sha256(text.as_py()).hexdigest() for text in texts]
+            yield batch.append_column("decoded_sha256", pa.array(digests, pa.string()))
+
+    if round_trip:
+        return rows.mapInArrow(with_digests, f"{ddl}, decoded_sha256 string")
+    return rows.mapInArrow(to_ids, ddl)
+
+
+def _encode(chunks: DataFrame, vocabulary: ByteVocabulary, round_trip: bool = False) -> DataFrame:
     """Put ``token_ids`` and ``skip`` in place of each chunk's ``text`` and ``seam``."""
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,7 +126,8 @@ def _encode(chunks: DataFrame, vocabulary: ByteVocabulary) -> DataFrame:
             yield keys.append_column("token_ids", ids).append_column("skip", skips)
 
     keys = chunks.drop("text", "seam").schema.toNullable().toDDL()
-    return chunks.mapInArrow(encode, f"{keys}, token_ids array<int>, skip int")
+    ddl = f"{keys}, token_ids array<int>, skip int"
+    return _map_to_ids(chunks, encode, ddl, vocabulary, round_trip)
 
 
 def _spread_chunks(texts: DataFrame, chunking: Chunking) -> DataFrame:
@@ -132,7 +150,7 @@ def _spread_chunks(texts: DataFrame, chunking: Chunking) -> DataFrame:
     return chunks.groupBy(*chunks.columns).agg(F.count("*").cast("int").alias("copies"))
 
 
-def _stitched(chunks: DataFrame, vocabulary: ByteVocabulary) -> DataFrame:
+def _stitched(chunks: DataFrame, vocabulary: ByteVocabulary, round_trip: bool) -> DataFrame:
     def assemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, parts in enumerate(batch["chunks"]):
@@ -140,12 +158,11 @@ def _stitched(chunks: DataFrame, vocabulary: ByteVocabulary) -> DataFrame:
                 ids = _one_list(stitch(vocabulary, id_lists, skips))
                 yield batch.slice(row, 1).select(["id", "copies"]).append_column("token_ids", ids)
 
-    return (
-        chunks.groupBy("id", "text_hash", "copies")
-        .agg(F.sort_array(F.collect_list(F.struct("number", "token_ids", "skip"))).alias("chunks"))
-        .mapInArrow(assemble, chunks.select("id", "copies", "token_ids").schema)
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    )
+    in_order = F.sort_array(F.collect_list(F.struct("number", "token_ids", "skip")))
+    texts = chunks.groupBy("id", "text_hash", "copies").agg(in_order.alias("chunks"))
+    ddl = chunks.select("id", "copies", "token_ids").schema.toDDL()
+    stitched = _map_to_ids(texts, assemble, ddl, vocabulary, round_trip)
+    return stitched.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
 
 
 def encode_texts(
@@ -154,20 +171,25 @@ def encode_texts(
     chunking: Chunking = STANDARD_CHUNKING,
     id_column: str = "doc_id",
     text_column: str = "text",
+    round_trip: bool = False,
 ) -> DataFrame:
     """The id and the ``token_ids`` of every row's whole text. ``chunking`` affects only the cost.
 
     There are no special tokens. A null or empty text has no ids. Repeated rows and rows with a null
     or shared id each get their own result. No other column is read, and an empty table gives an
-    empty result.
+    empty result. ``round_trip`` also decodes each row's ids, and adds the digest of those bytes as
+    ``decoded_sha256``.
     """
     texts = docs.select(column(id_column), F.coalesce(column(text_column), F.lit("")))
     texts = texts.toDF("id", "text")
     one_chunk = F.octet_length("text") <= chunking.chars + chunking.overlap
-    short = _encode(texts.where(one_chunk).withColumn("seam", F.lit(None).cast("int")), vocabulary)
+    whole = texts.where(one_chunk).withColumn("seam", F.lit(None).cast("int"))
+    short = _encode(whole, vocabulary, round_trip)
     long = _encode(_spread_chunks(texts.where(~one_chunk), chunking), vocabulary)
     result = [F.col("id").alias(id_column), "token_ids"]
-    return short.select(result).union(_stitched(long, vocabulary).select(result))
+    if round_trip:
+        result.append("decoded_sha256")
+    return short.select(result).union(_stitched(long, vocabulary, round_trip).select(result))
 
 
 def decoded(token_ids: Column, vocabulary: ByteVocabulary) -> Column:

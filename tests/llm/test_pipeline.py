@@ -1,6 +1,7 @@
 """Every stage of the corpus pipeline takes effect on what the stage before it kept."""
 
 from collections import Counter
+from hashlib import sha256
 
 from pyspark.sql import functions as F
 
@@ -39,7 +40,17 @@ def test_each_stage_takes_effect(spark):
     assert rows_of(texts) == rows_of(mixed, "doc_id", "text")
 
 
+def test_the_last_stage_decodes_its_ids_to_the_text(spark):
+    long = " ".join(f"wörd{number}" for number in range(10_000))
+    rows = [(1, "Grüße, 世界 🙂\r\n"), (2, ""), (3, None), (None, "no id"), (4, long), (4, long)]
+    docs = frame(spark, "doc_id bigint, text string", rows)
+    encoded = corpus_pipeline.encode_tokens(spark, docs, "")
+    expected = [(id_, sha256((text or "").encode()).hexdigest()) for id_, text in rows]
+    assert Counter(rows_of(encoded, "doc_id", "decoded_sha256")) == Counter(expected)
+
+
 def test_an_empty_table_passes_through(spark, tmp_path):
     frame(spark, DOCUMENTS, []).write.parquet(str(tmp_path / "documents.parquet"))
     result = corpus_pipeline.run(spark, str(tmp_path))
-    assert result.columns == ["doc_id", "token_ids", "n_tokens"] and result.isEmpty()
+    assert result.columns == ["doc_id", "token_ids", "n_tokens", "decoded_sha256"]
+    assert result.isEmpty()
