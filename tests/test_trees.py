@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.columns import MODEL_FEATURES
-from shelfcast.models import boosting, histograms, shards
+from shelfcast.models import boosting, histograms, shards, trees
 from shelfcast.models.binning import binned_rows
 from shelfcast.models.boosting import BoostedTrees
 from shelfcast.models.experiments import error_curve
@@ -191,3 +191,27 @@ def test_the_error_curve_ends_at_the_error_of_the_whole_model(seasonal):
     assert [row[:3] for row in curve] == [(number, 13_720, 1_160) for number in range(1, 6)]
     assert curve[-1][3:] == pytest.approx(final)
     assert [row[3] for row in curve] == sorted((row[3] for row in curve), reverse=True)
+
+
+@pytest.mark.parametrize(
+    "estimator",
+    [
+        RandomForest(features=FEATURES, trees=1, max_depth=4),
+        BoostedTrees(features=FEATURES, rounds=1, max_depth=4),
+    ],
+    ids=["forest", "boosting"],
+)
+def test_counting_one_child_of_each_split_gives_the_same_trees(examples, monkeypatch, estimator):
+    cells = []
+
+    def noting_sizes(rows, count, sizes, *others, **options):
+        cells.append(sizes[0])
+        return histograms.reduce_histograms(rows, count, sizes, *others, **options)
+
+    monkeypatch.setattr(trees, "reduce_histograms", noting_sizes)
+    with binned_rows(examples[0], FEATURES, 256) as rows:
+        subtracted = estimator.fit_binned(rows)
+        assert [size // cells[0] for size in cells] == [1, 1, 2, 4]
+        monkeypatch.setattr(trees, "REMEMBERED_CELLS", 0)
+        np.testing.assert_equal(estimator.fit_binned(rows).arrays, subtracted.arrays)
+        assert [size // cells[0] for size in cells[4:]] == [1, 2, 4, 8]
