@@ -215,3 +215,23 @@ def test_counting_one_child_of_each_split_gives_the_same_trees(examples, monkeyp
         monkeypatch.setattr(trees, "REMEMBERED_CELLS", 0)
         np.testing.assert_equal(estimator.fit_binned(rows).arrays, subtracted.arrays)
         assert [size // cells[0] for size in cells[4:]] == [1, 2, 4, 8]
+
+
+@pytest.mark.parametrize(("row_count", "upper_levels"), [(0, 0), (900, 0), (5000, 3), (40_000, 6)])
+@pytest.mark.parametrize("depth", [0, 1, 6, 9])
+def test_many_rows_pass_the_upper_levels_without_lookups(row_count, upper_levels, depth):
+    lookups = []
+
+    class Cuts(np.ndarray):
+        def take(self, nodes, **options):
+            lookups.append(len(nodes))
+            return np.asarray(self).take(nodes, **options)
+
+    random = np.random.default_rng(depth)
+    matrix = random.integers(0, 256, (row_count, 4), np.uint8)
+    feature, cut = random.integers(0, 4, 2**depth), random.integers(0, 256, 2**depth, np.uint8)
+    node = np.ones(row_count, int)
+    for _ in range(depth):
+        node = 2 * node + (matrix[np.arange(row_count), feature[node]] > cut[node])
+    np.testing.assert_array_equal(trees.leaf_of(matrix, feature, cut.view(Cuts)), node - 2**depth)
+    assert len(lookups) == max(depth - upper_levels, 0)
