@@ -10,7 +10,7 @@ from shelfcast.models.binning import binned_rows
 from shelfcast.models.boosting import BoostedTrees
 from shelfcast.models.experiments import error_curve
 from shelfcast.models.forest import RandomForest, bootstrap_weights
-from tests.support import day, frame, rows_of
+from tests.support import day, frame, physical_plan, rows_of
 
 FEATURES = ("a", "b", "c")
 
@@ -235,3 +235,22 @@ def test_many_rows_pass_the_upper_levels_without_lookups(row_count, upper_levels
         node = 2 * node + (matrix[np.arange(row_count), feature[node]] > cut[node])
     np.testing.assert_array_equal(trees.leaf_of(matrix, feature, cut.view(Cuts)), node - 2**depth)
     assert len(lookups) == max(depth - upper_levels, 0)
+
+
+def test_rows_reach_their_shards_in_hash_order_without_a_sort_by_spark(examples, monkeypatch):
+    rows, plans = examples[0], []
+    as_rdd = type(rows).rdd
+
+    def noting_the_plan(packed):
+        plans.append(physical_plan(packed))
+        return as_rdd.__get__(packed)
+
+    hashed = rows.select(F.xxhash64("store_id", "item_id", "date").alias("h"), *FEATURES, "sales")
+    expected = hashed.repartition(3, "h").sortWithinPartitions("h").rdd.glom().collect()
+    monkeypatch.setattr(type(rows), "rdd", property(noting_the_plan))
+    dealt = shards.training_shards(rows.repartition(2, "a"), FEATURES, lambda _: 3).collect()
+    for (hashes, matrix, sales), wanted in zip(dealt, expected, strict=True):
+        assert hashes.tolist() == [row.h % 2**32 for row in wanted]
+        assert np.column_stack([matrix, sales]).tolist() == [list(row[1:]) for row in wanted]
+    (plan,) = plans
+    assert "Sort " not in plan and "Exchange" in plan.split("MapInArrow")[0]
