@@ -140,4 +140,8 @@ def priced_history(inputs: RawInputs, days: Sequence[Day] | None = None) -> Seri
         literal_array(weeks, "long"), lambda key: F.try_element_at(_PRICES, key)
     )
     priced = joined.withColumn(_PRICES, computed_once(in_week_order))
+    # Spark joins in no fewer partitions than this setting asks for. Unless the packed rows are
+    # dealt back, whoever counts on ``partitions`` has to shuffle the daily rows instead.
+    if history.partitions < int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        priced = priced.repartition(history.partitions, *SERIES)
     return replace(history, frame=priced, price_columns=price_columns)

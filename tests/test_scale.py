@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators import exports, features, joins
 from shelfcast.operators.history import priced_history
-from shelfcast.operators.panel import build_panel
+from shelfcast.operators.panel import build_panel, spread_history
 from shelfcast.operators.ranking import newest, place_many
 from shelfcast.operators.split import holdout_rows, split_by_time
 from shelfcast.operators.stock import plan_inventory
@@ -160,3 +160,16 @@ def test_places_run_on_across_partitions(spark):
     placed = rows_of(place_many(scores, F.desc("score"), "id"), "place", "score", "id")
     in_order = sorted(rows_of(scores, "score", "id"), key=lambda row: (-row[0], row[1]))
     assert placed == [(place, *row) for place, row in enumerate(in_order, 1)]
+
+
+def test_the_panel_is_built_in_its_buckets_whatever_the_shuffle_partitions(spark):
+    inputs = small_inputs(spark, {"A": [1] * 14, "B": [2] * 14})
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism + 5)
+    try:
+        packed = priced_history(inputs)
+        panel = spread_history(packed, inputs.calendar)
+        in_buckets = panel.repartition(packed.partitions, "store_id", "item_id")
+        assert shuffles_of_daily_rows(in_buckets) == 0
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
