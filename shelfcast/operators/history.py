@@ -25,7 +25,8 @@ UNITS = "_units"
 _PRICES = "_prices"
 
 # Packed rows are small, so sizing partitions by bytes would leave too few tasks for the days.
-CELLS_PER_TASK = 20_000_000
+# This many panel rows, at over 300 bytes each, can still be sorted in a task's memory.
+CELLS_PER_TASK = 1_000_000
 
 
 def _weeks_of(days: Iterable[Day]) -> list[int]:

@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from shelfcast.operators import exports, features, joins
-from shelfcast.operators.history import priced_history
+from shelfcast.operators.history import priced_history, tasks_for
 from shelfcast.operators.panel import build_panel, spread_history
 from shelfcast.operators.ranking import newest, place_many
 from shelfcast.operators.split import holdout_rows, split_by_time
@@ -173,3 +173,9 @@ def test_the_panel_is_built_in_its_buckets_whatever_the_shuffle_partitions(spark
         assert shuffles_of_daily_rows(in_buckets) == 0
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
+@pytest.mark.parametrize("cells", [10**8, 10**10])
+def test_a_bucket_of_the_panel_can_be_sorted_in_half_a_gigabyte(spark, cells):
+    row_bytes = 350
+    assert cells / tasks_for(spark, cells) * row_bytes < 2**29
