@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.columns import SERIES_DAY
 from shelfcast.operators import feed
 from shelfcast.operators.history import SeriesHistory
-from shelfcast.plans.merges import load_history, merge_newest
+from shelfcast.plans.merges import load_history, merge_newest, slice_spans
 from shelfcast.sources.sliced import SlicedTable, by_date, period_for
 
 
@@ -17,9 +17,10 @@ class SalesHistory:
 
     def initialize(self, history: SeriesHistory) -> None:
         """Start from the dated cells of the wide history, unknown ones included."""
-        cells = history.cells().dropna(subset="date")
+        period = period_for(history.series_count)
+        cells = history.in_pieces(slice_spans(history, period)).cells().dropna(subset="date")
         figures = cells.select(*SERIES_DAY, "sales", *feed.unreported())
-        load_history(self.table, figures, period_for(history.series_count))
+        load_history(self.table, figures, period)
 
     def merge(self, figures: DataFrame) -> None:
         """Apply a batch of ``feed.sales_figures``. Batches may come in any order, and again."""

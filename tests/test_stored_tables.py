@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.operators import feed
+from shelfcast.operators.features import build_features
 from shelfcast.operators.history import unpriced_history
 from shelfcast.operators.panel import build_panel
 from shelfcast.plans import intake, merges
@@ -23,6 +24,7 @@ from tests.support import (
     day,
     frame,
     moment,
+    physical_plan,
     rows_of,
     run_sql,
     small_inputs,
@@ -293,3 +295,44 @@ def test_a_sales_file_is_loaded_line_by_line(awkward, tmp_path):
     ]
     reasons = [reason for _, reason in rows_of(rejected, "line_no", "reason")]
     assert reasons == ["field_count"] * 2 + ["missing_id"] + ["bad_number"] * 7 + ["field_count"]
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plans of the rows that are written to sliced tables, in order."""
+    plans, publish = [], SlicedTable._publish
+
+    def noting_the_plan(table, version, rows, *others):
+        plans.append(physical_plan(rows))
+        publish(table, version, rows, *others)
+
+    monkeypatch.setattr(SlicedTable, "_publish", noting_the_plan)
+    return plans
+
+
+@pytest.mark.parametrize("slice_rows", [1, 20], ids=["daily slices", "weekly slices"])
+def test_short_slices_are_loaded_without_shuffling_daily_rows(
+    spark, tmp_path, monkeypatch, written_plans, slice_rows
+):
+    monkeypatch.setattr(sliced, "MIN_SLICE_ROWS", slice_rows)
+    monkeypatch.setattr(merges, "ROWS_PER_FILE", 12)
+    units = {item: [ord(item) * n % 11 for n in range(38)] for item in "ACD"}
+    inputs = small_inputs(spark, units, [(item, n, n / 2) for item in "AC" for n in (1, 2, 4, 6)])
+    panel = CompactPanel(f"{tmp_path}/panel", inputs)
+    history = unpriced_history(inputs.sales, inputs.calendar)
+    store = FeatureStore(f"{tmp_path}/features", history, inputs.calendar)
+    for stored, expected in ((panel, build_panel(inputs)), (store, build_features(inputs))):
+        stored.initialize()
+        assert " Exchange " not in written_plans[-1].split("Generate posexplode")[0]
+        assert rows_of(stored.read()) == rows_of(expected, *stored.read().columns)
+
+
+def test_an_upsert_takes_one_shuffle_and_keeps_null_and_repeated_keys(
+    spark, table, monkeypatch, written_plans
+):
+    monkeypatch.setattr(merges, "ROWS_PER_FILE", 2)
+    table.append(figures(spark, (day(1), 2), (day(2), 3), (day(2), 3)))
+    merges.upsert(table, figures(spark, (day(1), 5), (day(1), 6), (None, 7)), ["date"])
+    assert written_plans[-1].count("Exchange ") == 1
+    january = [(day(1), 5), (day(1), 6), (day(2), 3), (day(2), 3)]
+    assert rows_of(table.read()) == [(None, 1), (None, 7), *january, (day(40), 1)]
