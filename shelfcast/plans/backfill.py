@@ -15,9 +15,12 @@ from shelfcast.operators.history import priced_history
 from shelfcast.operators.panel import spread_history
 from shelfcast.operators.wide import day_axis
 from shelfcast.sources.files import RecordLog
-from shelfcast.sources.parquet import WRITE_OPTIONS
+from shelfcast.sources.parquet import OPEN_WRITERS, WRITE_OPTIONS, at_least
 from shelfcast.sources.tables import RawInputs
 
+# Enough for a year of two states. A task that meets more folders sorts the rest of its rows.
+_OPEN_FOLDERS = 25
+
 
 class Slice(NamedTuple):
     """The panel rows of one state and calendar month."""
@@ -103,8 +106,9 @@ class PanelBackfill:
         # The state stays a data column too, as a folder name can't hold every text exactly.
         folders = {"state": F.col("state_id"), "month_start": F.trunc("date", "month")}
         writer = self._panel(states, months).withColumns(folders).write
-        writer.options(partitionOverwriteMode="dynamic", **WRITE_OPTIONS).parquet(
-            self.path, mode="overwrite", partitionBy=list(folders)
-        )
+        with at_least(self._spark, {OPEN_WRITERS: _OPEN_FOLDERS}):
+            writer.options(partitionOverwriteMode="dynamic", **WRITE_OPTIONS).parquet(
+                self.path, mode="overwrite", partitionBy=list(folders)
+            )
         wave = {"states": states, "months": [month.isoformat() for month in months]}
         self._ledger.publish(len(self._ledger) + 1, wave)

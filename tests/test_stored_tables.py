@@ -1,6 +1,7 @@
 """Merges into stored tables: any batching, any order, repeats, and stops half-way."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from shelfcast.operators import feed
@@ -336,3 +337,18 @@ def test_an_upsert_takes_one_shuffle_and_keeps_null_and_repeated_keys(
     assert written_plans[-1].count("Exchange ") == 1
     january = [(day(1), 5), (day(1), 6), (day(2), 3), (day(2), 3)]
     assert rows_of(table.read()) == [(None, 1), (None, 7), *january, (day(40), 1)]
+
+
+def test_a_backfill_keeps_a_year_of_folders_open_instead_of_sorting(spark, tmp_path, monkeypatch):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    allowed, write = [], DataFrameWriter.parquet
+
+    def noting_the_setting(*arguments, **options):
+        allowed.append(int(spark.conf.get(setting)))
+        write(*arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_the_setting)
+    backfill = PanelBackfill(small_inputs(spark, {"A": [1] * 40}), str(tmp_path))
+    backfill.run()
+    assert min(allowed) > 12 and spark.conf.get(setting) == "0"
+    assert rows_of(backfill.account(), "row_count") == [(12,), (28,)]
