@@ -5,10 +5,11 @@ against how much its own sales move from day to day, and groups count by their r
 
 A series is one row with an array of dated *facts*: its units on each day of the history and its
 error on each scored day. Single series are scored in that form, so their days are never shuffled.
-Larger groups sum their facts by date on the map side.
+For larger groups, the series are brought together while still packed, and their facts are then
+summed by date where they are.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import SERIES
 from shelfcast.operators.accuracy import scored_runs
-from shelfcast.operators.history import UNITS, SeriesHistory
+from shelfcast.operators.history import UNITS, SeriesHistory, tasks_for
 from shelfcast.operators.stacking import union_all
 from shelfcast.sources.workspace import checkpointed
 
@@ -32,26 +33,38 @@ def _fact(scored: bool, date: Column, amount: Column, revenue: Column) -> Column
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
-def _series_facts(forecasts: DataFrame, history: SeriesHistory, weight_days: int) -> DataFrame:
-    """One row per model and series that it has scored."""
-
-    def on_day(units: Column, day: Column) -> Column:
-        revenue = F.when(day >= history.dated_days - weight_days, units * history.price_on(day))
-        return _fact(False, history.date_on(day), F.zeroifnull(units) * 1.0, F.zeroifnull(revenue))
-
+def _scored_series(forecasts: DataFrame, history: SeriesHistory) -> DataFrame:
+    """One row per model and series that it has scored: the packed history and its ``errors``."""
     errors = (
         scored_runs(forecasts)
         .groupBy("model_name", *SERIES)
         .agg(F.collect_list(_fact(True, F.col("date"), F.col("error"), F.lit(0.0))).alias("errors"))
     )
-    series = checkpointed(history.frame.join(errors.hint("merge"), list(SERIES)))
+    return checkpointed(history.frame.join(errors.hint("merge"), list(SERIES)))
+
+
+def _series_facts(series: DataFrame, history: SeriesHistory, weight_days: int) -> DataFrame:
+    """The ids and facts of scored series."""
+
+    def on_day(units: Column, day: Column) -> Column:
+        revenue = F.when(day >= history.dated_days - weight_days, units * history.price_on(day))
+        return _fact(False, history.date_on(day), F.zeroifnull(units) * 1.0, F.zeroifnull(revenue))
+
     facts = F.concat(F.transform(F.slice(UNITS, 1, history.dated_days), on_day), "errors")
     ids = filter(None, [*_LOCATIONS.values(), *_PRODUCTS.values()])
     return series.select("model_name", *ids, facts.alias("facts"))
 
 
-def _group_facts(series: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """One row per model and group of these pairs of levels, with the sums of its series' facts."""
+def _summed(facts: DataFrame, *keys: str) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("amount", "revenue"))
+    return facts.groupBy("model_name", *keys, "scored", "date").agg(*sums)
+
+
+def _group_facts(daily: DataFrame, pairs: Iterable[tuple[str, str]], *shared: str) -> DataFrame:
+    """One row per model and group of these pairs of levels, from daily sums of its parts.
+
+    If no group spans two values of the ``shared`` ids, sums partitioned by those aren't shuffled.
+    """
 
     def group(location: str, item: str) -> Column:
         names = _LOCATIONS[location], _PRODUCTS[item]
@@ -59,15 +72,10 @@ def _group_facts(series: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFra
         levels = (F.lit(level).alias(name) for level, name in zip((location, item), _LEVELS))
         return F.struct(*levels, ids[0].alias("location_id"), ids[1].alias("product_id"))
 
-    def summed(facts: DataFrame, *keys: str) -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in ("amount", "revenue"))
-        return facts.groupBy("model_name", *keys, "scored", "date").agg(*sums)
-
-    used = sorted({name for a, b in pairs for name in (_LOCATIONS[a], _PRODUCTS[b]) if name})
-    finest = summed(series.select("model_name", *used, F.inline_outer("facts")), *used)
-    grouped = finest.withColumn("group", F.explode(F.array(*(group(*pair) for pair in pairs))))
+    grouped = daily.withColumn("group", F.explode(F.array(*(group(*pair) for pair in pairs))))
     facts = F.sort_array(F.collect_list(F.struct("scored", "date", "amount", "revenue")))
-    groups = summed(grouped, "group").groupBy("model_name", "group").agg(facts.alias("facts"))
+    keys = [*shared, "group"]
+    groups = _summed(grouped, *keys).groupBy("model_name", *keys).agg(facts.alias("facts"))
     return groups.select("model_name", *(f"group.{name}" for name in _LEVELS), "facts")
 
 
@@ -104,12 +112,27 @@ def hierarchy_errors(
     root of its mean squared daily error over the mean squared step of its daily sales. It counts if
     its sales ever moved and it had revenue in the last ``weight_days`` days of the history.
     """
-    series = _series_facts(forecasts, history, weight_days)
-    single = series.withColumns({"location_level": F.lit("store"), "product_level": F.lit("item")})
+    series = _scored_series(forecasts, history)
+    tasks = tasks_for(series.sparkSession, series.count() * history.dated_days)
+
+    def daily_sums(dealt: DataFrame, *keys: str) -> DataFrame:
+        facts = _series_facts(dealt, history, weight_days)
+        return _summed(facts.select("model_name", *keys, F.inline_outer("facts")), *keys)
+
+    # Ranges keep a store's departments together, and still share a large store among tasks.
+    shelf = ("state_id", "store_id", "cat_id", "dept_id")
+    shelves = daily_sums(series.repartitionByRange(tasks, "model_name", *shelf, "item_id"), *shelf)
+    stores = shelves.repartition(tasks, "model_name", "store_id")
+    items = daily_sums(series.repartition(tasks, "model_name", "item_id"), "item_id", "state_id")
+    single = _series_facts(series, history, weight_days).withColumns(
+        {"location_level": F.lit("store"), "product_level": F.lit("item")}
+    )
+    above_items = ("all", "category", "department")
     groups = union_all(
         [
-            _group_facts(series, list(product(_LOCATIONS, ("all", "category", "department")))),
-            _group_facts(series, [("all", "item"), ("state", "item")]),
+            _group_facts(shelves, product(("all", "state"), above_items)),
+            _group_facts(stores, product(("store",), above_items), "store_id"),
+            _group_facts(items, [("all", "item"), ("state", "item")], "item_id"),
             single.select("model_name", *_LEVELS, "facts"),
         ]
     )

@@ -15,7 +15,7 @@ from shelfcast.operators.split import holdout_rows, split_by_time
 from shelfcast.operators.stock import plan_inventory
 from shelfcast.plans import stages
 from shelfcast.plans.prices import RepricedPanel
-from shelfcast.queries import demand, feeds_sql, quality
+from shelfcast.queries import demand, feeds_sql, forecasts, quality
 from shelfcast.sources.parquet import write_table
 from shelfcast.sources.tables import RetailTables
 from tests.support import assert_same_table, physical_plan, rows_of, run_sql, settings, small_inputs
@@ -179,3 +179,9 @@ def test_the_panel_is_built_in_its_buckets_whatever_the_shuffle_partitions(spark
 def test_a_bucket_of_the_panel_can_be_sorted_in_half_a_gigabyte(spark, cells):
     row_bytes = 350
     assert cells / tasks_for(spark, cells) * row_bytes < 2**29
+
+
+def test_hierarchy_errors_shuffle_no_days_of_single_items(spark, awkward_dir):
+    plan = physical_plan(forecasts.hierarchy_forecast_error(spark, awkward_dir))
+    shuffles = re.findall(r"Exchange hashpartitioning\(.*", plan)
+    assert shuffles and not [keys for keys in shuffles if "item_id" in keys and "date#" in keys]
