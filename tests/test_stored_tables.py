@@ -8,7 +8,7 @@ from shelfcast.operators import feed
 from shelfcast.operators.features import build_features
 from shelfcast.operators.history import unpriced_history
 from shelfcast.operators.panel import build_panel
-from shelfcast.plans import intake, merges
+from shelfcast.plans import feature_store, intake, merges
 from shelfcast.plans.backfill import PanelBackfill, Slice
 from shelfcast.plans.compact_panel import CompactPanel
 from shelfcast.plans.feature_store import FeatureStore
@@ -352,3 +352,21 @@ def test_a_backfill_keeps_a_year_of_folders_open_instead_of_sorting(spark, tmp_p
     backfill.run()
     assert min(allowed) > 12 and spark.conf.get(setting) == "0"
     assert rows_of(backfill.account(), "row_count") == [(12,), (28,)]
+
+
+def test_a_feature_refresh_shuffles_the_stored_days_once(spark, tmp_path, monkeypatch):
+    sales, calendar, _ = small_inputs(spark, {"A": [1] * 9}, calendar_days=11)
+    store = FeatureStore(str(tmp_path), unpriced_history(sales, calendar), calendar)
+    store.initialize()
+    plans, checkpointed = [], feature_store.checkpointed
+
+    def noting_the_plan(rows):
+        plans.append(physical_plan(rows))
+        return checkpointed(rows)
+
+    monkeypatch.setattr(feature_store, "checkpointed", noting_the_plan)
+    report = frame(spark, schemas.SALES_FEED, [(1, "CA_1", "A", day(11), 8, moment(0), None)])
+    store.refresh(feed.sales_figures(report, feed.calendar_by_date(calendar)))
+    assert plans[-1].split("Union")[0].count("Exchange ") == 1
+    new_days = rows_of(store.read(), "date", "sales", "lag_1")[9:]
+    assert new_days == [(day(10), 0, 1.0), (day(11), 8, 0.0)]
