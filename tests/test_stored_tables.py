@@ -370,3 +370,11 @@ def test_a_feature_refresh_shuffles_the_stored_days_once(spark, tmp_path, monkey
     assert plans[-1].split("Union")[0].count("Exchange ") == 1
     new_days = rows_of(store.read(), "date", "sales", "lag_1")[9:]
     assert new_days == [(day(10), 0, 1.0), (day(11), 8, 0.0)]
+
+
+def test_a_merge_shuffles_the_stored_rows_once(spark, table, monkeypatch, written_plans):
+    monkeypatch.setattr(merges, "ROWS_PER_FILE", 2)
+    batch = figures(spark, (day(1), 0), (day(2), 4), (day(2), 3), (day(40), 2), (None, 2))
+    merges.merge_newest(table, batch, ["date"], ["n"])
+    assert written_plans[-1].split("FileScan")[0].count("Exchange ") == 1
+    assert rows_of(table.read()) == [(None, 2), (day(1), 1), (day(2), 4), (day(40), 2)]
