@@ -254,3 +254,21 @@ def test_rows_reach_their_shards_in_hash_order_without_a_sort_by_spark(examples,
         assert np.column_stack([matrix, sales]).tolist() == [list(row[1:]) for row in wanted]
     (plan,) = plans
     assert "Sort " not in plan and "Exchange" in plan.split("MapInArrow")[0]
+
+
+@pytest.mark.parametrize("counted", [[True], [False, True, True, False], [True] * 512])
+def test_features_counted_in_one_scatter_get_their_own_totals(counted):
+    random, counted = np.random.default_rng(0), np.array(counted)
+    widths, eligible = [256, 12, 1, 7, 2, 59, 30], np.array([5, 0, 3, 1, 4, 2])
+    offsets = np.cumsum([0, *widths])
+    assert trees._bundles(eligible, widths, 256) == [[2, 4, 3, 1], [5], [0]]
+
+    bins = np.asfortranarray(random.integers(0, widths, (5000, 7)).astype(np.uint8))
+    leaf = random.integers(0, len(counted), 5000, np.uint16)
+    rows = np.flatnonzero(counted[leaf])
+    amounts = random.integers(-9, 9, len(rows)) + 1j
+    expected = np.zeros((len(counted), offsets[-1]), complex)
+    for column in eligible:
+        np.add.at(expected, (leaf[rows], offsets[column] + bins[rows, column]), 2 * amounts)
+    found = trees._histogram([(bins, rows, leaf[rows], amounts)] * 2, counted, offsets, eligible)
+    np.testing.assert_array_equal(found, expected[counted].ravel())
