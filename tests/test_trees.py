@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.columns import MODEL_FEATURES
-from shelfcast.models import boosting, histograms, shards, trees
+from shelfcast.models import binning, boosting, histograms, shards, trees
 from shelfcast.models.binning import binned_rows
 from shelfcast.models.boosting import BoostedTrees
 from shelfcast.models.experiments import error_curve
@@ -272,3 +272,22 @@ def test_features_counted_in_one_scatter_get_their_own_totals(counted):
         np.add.at(expected, (leaf[rows], offsets[column] + bins[rows, column]), 2 * amounts)
     found = trees._histogram([(bins, rows, leaf[rows], amounts)] * 2, counted, offsets, eligible)
     np.testing.assert_array_equal(found, expected[counted].ravel())
+
+
+def test_binned_rows_come_whole_in_small_blocks_and_even_shards(spark, monkeypatch):
+    monkeypatch.setattr(shards, "MIN_SHARD_ROWS", 100_000)
+    ids = spark.range(0, 280_000, 1, 1).union(spark.range(280_000, 320_000, 1, 4))
+    keys = "'S' AS store_id", "string(id) AS item_id", "DATE '2020-01-01' AS date"
+    values = "id % 256 AS a", "id / 7 AS b", "-(id % 3) AS c", "id AS sales"
+    rows = ids.where("id < 300000").selectExpr(*keys, *values)
+    with binned_rows(rows, FEATURES, 256) as binned:
+        by_shard = binned.shards.glom().collect()
+    lengths = [[len(sales) for _, _, sales in blocks] for blocks in by_shard]
+    assert max(map(max, lengths)) <= binning.BLOCK_ROWS < 100_000
+    assert list(map(sum, lengths)) == pytest.approx([100_000] * 3, rel=0.02)
+
+    _, bins, sales = map(np.concatenate, zip(*(block for blocks in by_shard for block in blocks)))
+    np.testing.assert_array_equal(np.sort(sales), np.arange(300_000))
+    for column, cuts, value in zip(bins.T, binned.edges, (sales % 256, sales / 7, -(sales % 3))):
+        np.testing.assert_array_equal(column, np.searchsorted(cuts, value))
+    assert binned.mean_sales == 149_999.5
