@@ -1,8 +1,10 @@
 """What all forecasters share: their settings, scoring a DataFrame, saving and loading."""
 
 import math
+import threading
 from abc import abstractmethod
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from typing import ClassVar
 
@@ -18,11 +20,12 @@ from pyspark.ml.util import (
     MLWritable,
     MLWriter,
 )
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast import defaults
 from shelfcast.columns import MODEL_FEATURES, PREDICTION, TARGET
+from shelfcast.functions.numbers import ColumnOrName, as_column
 from shelfcast.sources.files import require_path, require_replaceable
 
 # Maps a matrix with one row per example and one column per feature to one value per row.
@@ -31,6 +34,34 @@ Predict = Callable[[np.ndarray], np.ndarray]
 POSITIVE = (0, math.inf)
 SHARE = (0, 1)
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+# Up to this many rows of features make a small batch without any limit on its bytes.
+_SMALL_BATCH_ROWS = 100_000
+_BATCH_LOCK = threading.RLock()
+
+
+@contextmanager
+def batches_by_rows(spark: SparkSession) -> Iterator[None]:
+    """Limit Arrow batches by their rows alone for the length of a block, one thread at a time.
+
+    Under a limit in bytes, a batch is measured after every row, which costs more than filling it.
+    """
+    with _BATCH_LOCK:
+        before = spark.conf.get(BATCH_BYTES)
+        try:
+            if 0 < int(spark.conf.get(BATCH_ROWS)) <= _SMALL_BATCH_ROWS:
+                spark.conf.set(BATCH_BYTES, 2**31 - 1)
+            yield
+        finally:
+            spark.conf.set(BATCH_BYTES, before)
+
+
+def float_list(columns: Iterable[ColumnOrName]) -> Column:
+    """Columns as one list in single precision, which reaches a task faster than they would."""
+    return F.array(*[as_column(column).cast("float") for column in columns])
+
 
 def feature_matrix(columns: Iterable[pa.Array]) -> np.ndarray:
     """Arrow columns side by side in single precision, with NaN for null."""

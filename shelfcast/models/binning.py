@@ -8,12 +8,14 @@ handles one block at a time, however large its partition is.
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD
 from pyspark.sql import DataFrame
 
+from shelfcast.models.base import batches_by_rows, list_matrix
 from shelfcast.models.histograms import reduce_histograms
 from shelfcast.models.shards import (
     add_up,
@@ -78,13 +80,13 @@ def _gathered(sized: Iterable[tuple[int, object]]) -> Iterator[list]:
         yield pieces
 
 
-def _encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encode(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """Rows as blocks: their hashes, each column's distinct values, and each row's place in them."""
     for gathered in _gathered((batch.num_rows, batch) for batch in batches):
-        hashes, *columns = pa.Table.from_batches(gathered).columns
+        hashes, lists = pa.Table.from_batches(gathered).columns
         distinct, codes = [], []
-        for column in columns:
-            coded = pa.array(column.to_numpy().view(np.uint32)).dictionary_encode()
+        for column in np.ascontiguousarray(list_matrix(lists.combine_chunks(), width).T):
+            coded = pa.array(column.view(np.uint32)).dictionary_encode()
             values = coded.dictionary.to_numpy().view(np.float32)
             require_finite(values)
             distinct.append(values.tobytes())
@@ -168,10 +170,13 @@ def binned_rows(rows: DataFrame, features: Sequence[str], max_bins: int) -> Iter
     shared_folder(rows.sparkSession)
     slots = rows.sparkSession.sparkContext.defaultParallelism
     packed = training_columns(rows, features).mapInArrow(
-        _encode, "hashes binary, values array<binary>, codes array<binary>"
+        partial(_encode, width=len(features) + 1),
+        "hashes binary, values array<binary>, codes array<binary>",
     )
+    with batches_by_rows(rows.sparkSession):
+        coded = packed.rdd.map(_decode)
     with ExitStack() as held:
-        with cached(packed.rdd.map(_decode)) as coded:
+        with cached(coded):
             require_rows(coded.getNumPartitions())
             edges, sizes = _edges_and_sizes(coded, len(features), max_bins)
             count = int(sizes.sum())

@@ -13,6 +13,7 @@ Trees need no random sample, and get their shards more cheaply from ``binning``.
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 from itertools import islice
 
 import numpy as np
@@ -22,8 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import SERIES_DAY, TARGET
-from shelfcast.functions.numbers import ColumnOrName, as_column
-from shelfcast.models.base import feature_matrix
+from shelfcast.functions.numbers import ColumnOrName
+from shelfcast.models.base import batches_by_rows, float_list, list_matrix
 
 # A shard must be worth a task, and small enough for any executor.
 MIN_SHARD_ROWS = 5_000
@@ -60,12 +61,9 @@ def cached(shards: RDD) -> Iterator[RDD]:
 
 
 def training_columns(rows: DataFrame, features: Sequence[ColumnOrName]) -> DataFrame:
-    """Each row's ``hash`` of series and date, then its features and sales in single precision."""
-    values = [
-        as_column(column).cast("float").alias(f"value_{index}")
-        for index, column in enumerate([*features, TARGET])
-    ]
-    return rows.select(F.xxhash64(*SERIES_DAY).alias("hash"), *values)
+    """Each row's ``hash`` of series and date, and as ``values`` its features and then its sales."""
+    values = float_list([*features, TARGET])
+    return rows.select(F.xxhash64(*SERIES_DAY).alias("hash"), values.alias("values"))
 
 
 def require_rows(row_count: int) -> None:
@@ -80,12 +78,13 @@ def require_finite(values: np.ndarray) -> None:
         raise ValueError("Training rows must not have missing or infinite values.")
 
 
-def _deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _deal(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """Rows of a shard number, a hash and some values, as blocks of hashes and value columns."""
     filled = (batch for batch in batches if batch.num_rows)
     while gathered := list(islice(filled, _BATCHES_PER_DEAL)):
-        shard, hashes, *columns = pa.Table.from_batches(gathered).columns
-        shard, hashes, values = shard.to_numpy(), hashes.to_numpy(), feature_matrix(columns)
+        shard, hashes, lists = pa.Table.from_batches(gathered).columns
+        shard, hashes = shard.to_numpy(), hashes.to_numpy()
+        values = list_matrix(lists.combine_chunks(), width)
         require_finite(values)
         order = shard.argsort(kind="stable")
         numbers, starts = np.unique(shard[order], return_index=True)
@@ -125,13 +124,14 @@ def training_shards(
             yield hashes[order].astype(np.uint32), matrix, sales
 
     shard = F.pmod(F.hash("hash"), F.lit(shards))
-    return (
+    dealt = (
         training_columns(rows, features)
         .select(shard.alias("shard"), "*")
-        .mapInArrow(_deal, "shard int, hashes binary, values binary")
+        .mapInArrow(partial(_deal, width=width), "shard int, hashes binary, values binary")
         .repartitionById(shards, "shard")
-        .rdd.mapPartitions(unpack)
     )
+    with batches_by_rows(rows.sparkSession):
+        return dealt.rdd.mapPartitions(unpack)
 
 
 def add_up(partials: RDD) -> tuple:

@@ -5,11 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.columns import MODEL_FEATURES
-from shelfcast.models import binning, boosting, histograms, shards, trees
+from shelfcast.models import base, binning, boosting, histograms, shards, trees
 from shelfcast.models.binning import binned_rows
 from shelfcast.models.boosting import BoostedTrees
 from shelfcast.models.experiments import error_curve
 from shelfcast.models.forest import RandomForest, bootstrap_weights
+from tests import support
 from tests.support import day, frame, physical_plan, rows_of
 
 FEATURES = ("a", "b", "c")
@@ -291,3 +292,21 @@ def test_binned_rows_come_whole_in_small_blocks_and_even_shards(spark, monkeypat
     for column, cuts, value in zip(bins.T, binned.edges, (sales % 256, sales / 7, -(sales % 3))):
         np.testing.assert_array_equal(column, np.searchsorted(cuts, value))
     assert binned.mean_sales == 149_999.5
+
+
+@pytest.mark.parametrize(("batch_rows", "by_rows_alone"), [(10_000, True), (0, False)])
+def test_training_batches_are_not_measured_if_their_rows_are_limited(
+    spark, examples, monkeypatch, batch_rows, by_rows_alone
+):
+    encode, batch_count = binning._encode, spark.sparkContext.accumulator(0)
+
+    def counting(batches, **options):
+        batches = list(batches)
+        batch_count.add(len(batches))
+        return encode(batches, **options)
+
+    monkeypatch.setattr(binning, "_encode", counting)
+    with support.settings(spark, {base.BATCH_BYTES: "1k", base.BATCH_ROWS: batch_rows}):
+        with binned_rows(examples[0].coalesce(1), FEATURES, 256):
+            assert (batch_count.value == 1) == by_rows_alone
+            assert spark.conf.get(base.BATCH_BYTES) == "1k"
