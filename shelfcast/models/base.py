@@ -132,14 +132,14 @@ class Forecaster(Model, MLReadable, MLWritable):
         return predict
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        predict = self.predictor()
+        predict, width = self.predictor(), len(self.features)
 
         @F.arrow_udf("double")
-        def predict_sales(*columns: pa.Array) -> pa.Array:
-            sales = predict(feature_matrix(columns))
+        def predict_sales(features: pa.Array) -> pa.Array:
+            sales = predict(list_matrix(features, width))
             return pa.array(sales, mask=np.isnan(sales))
 
-        return dataset.withColumn(PREDICTION, predict_sales(*self.features))
+        return dataset.withColumn(PREDICTION, predict_sales(float_list(self.features)))
 
     def write(self) -> MLWriter:
         return _ForecasterWriter(self)

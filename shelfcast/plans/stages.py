@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfcast import defaults
 from shelfcast.columns import MODEL_FEATURES, PREDICTION, SERIES, SERIES_DAY, TARGET
 from shelfcast.functions.stock import STANDARD_COSTS, Costs
-from shelfcast.models.base import load_model, save_model
+from shelfcast.models.base import batches_by_rows, load_model, save_model
 from shelfcast.operators import features, stock
 from shelfcast.operators.demand import demand_report
 from shelfcast.operators.history import priced_history
@@ -99,7 +99,8 @@ def write_forecast(
         scored = rows.withColumn(PREDICTION, F.col("rolling_mean_7"))
     else:
         scored = load_model(spark, model_path).transform(rows)
-    return write_table(stock.add_service_level_stock(scored, z).select(*FORECAST_COLUMNS), path)
+    with batches_by_rows(spark):
+        return write_table(stock.add_service_level_stock(scored, z).select(*FORECAST_COLUMNS), path)
 
 
 def write_holdout_forecast(

@@ -7,6 +7,8 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from shelfcast.models.base import BATCH_BYTES, save_model
+from shelfcast.models.boosting import BoostedTrees
 from shelfcast.operators import exports, features, joins
 from shelfcast.operators.history import priced_history, tasks_for
 from shelfcast.operators.panel import build_panel, spread_history
@@ -185,3 +187,20 @@ def test_hierarchy_errors_shuffle_no_days_of_single_items(spark, awkward_dir):
     plan = physical_plan(forecasts.hierarchy_forecast_error(spark, awkward_dir))
     shuffles = re.findall(r"Exchange hashpartitioning\(.*", plan)
     assert shuffles and not [keys for keys in shuffles if "item_id" in keys and "date#" in keys]
+
+
+def test_a_stored_forecast_is_scored_from_one_list_per_row(spark, seasonal, tmp_path, monkeypatch):
+    table, model, forecast = (str(tmp_path / name) for name in ("table", "model", "forecast"))
+    write_table(seasonal.holdout, table)
+    save_model(BoostedTrees(rounds=1, max_depth=1).fit(seasonal.holdout), model)
+    usual, writes = spark.conf.get(BATCH_BYTES), []
+
+    def noting(rows, path):
+        writes.append((physical_plan(rows), spark.conf.get(BATCH_BYTES)))
+        return write_table(rows, path)
+
+    monkeypatch.setattr(stages, "write_table", noting)
+    assert stages.write_forecast(spark, table, model, forecast).dropna().count() == 1_160
+    ((plan, byte_limit),) = writes
+    assert "predict_sales(array(" in plan
+    assert (byte_limit, spark.conf.get(BATCH_BYTES)) == (str(2**31 - 1), usual)
