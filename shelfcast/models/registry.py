@@ -3,12 +3,14 @@
 import datetime
 import json
 import uuid
+from collections.abc import Mapping
 
 from pyspark.ml import Estimator, Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.models.base import load_model, save_model, settings_of
+from shelfcast.models.experiments import fit_all
 from shelfcast.operators.accuracy import SEASONAL_NAIVE, forecast_error, mean_absolute_error
 from shelfcast.operators.split import TimeSplit
 from shelfcast.sources import schemas
@@ -42,7 +44,19 @@ class ModelRegistry:
 
     def train(self, name: str, estimator: Estimator, split: TimeSplit) -> int:
         """Fit on the train rows, measure on the holdout, keep the model, and return its version."""
-        model = estimator.fit(split.train)
+        return self.train_all({name: estimator}, split)[0]
+
+    def train_all(self, estimators: Mapping[str, Estimator], split: TimeSplit) -> list[int]:
+        """:meth:`train` several named estimators, for which the train rows are binned only once."""
+        models, train_rows = fit_all(split.train, list(estimators.values())), split.train.count()
+        return [
+            self._record(name, estimator, model, split, train_rows)
+            for (name, estimator), model in zip(estimators.items(), models)
+        ]
+
+    def _record(
+        self, name: str, estimator: Estimator, model: Transformer, split: TimeSplit, train_rows: int
+    ) -> int:
         location = f"models/{uuid.uuid4().hex}"
         save_model(model, f"{self._folder}/{location}")
         errors = model.transform(split.holdout).agg(
@@ -55,7 +69,7 @@ class ModelRegistry:
         run = {
             "model": name,
             "settings": json.dumps(settings_of(estimator), sort_keys=True),
-            "train_rows": split.train.count(),
+            "train_rows": train_rows,
             **errors.first().asDict(),
             "cut_date": split.cut_date.isoformat(),
             "trained_at": datetime.datetime.now(datetime.UTC).isoformat(),

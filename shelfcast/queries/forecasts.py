@@ -269,8 +269,11 @@ def model_versioning(
     """Add a forest and the routine model to a registry, promote the best, and list all its runs."""
     split = standard_split(spark, data_dir)
     registry = ModelRegistry(spark, registry_folder or new_folder(spark, "registry"))
-    registry.train("random_forest", RandomForest(trees=trees), split)
-    registry.train("boosted_trees", scoring_model(rounds, max_depth), split)
+    estimators = {
+        "random_forest": RandomForest(trees=trees),
+        "boosted_trees": scoring_model(rounds, max_depth),
+    }
+    registry.train_all(estimators, split)
     registry.promote_best()
     return registry.runs()
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from shelfcast.models import binning
 from shelfcast.models.base import BATCH_BYTES, save_model
 from shelfcast.models.boosting import BoostedTrees
 from shelfcast.operators import exports, features, joins
@@ -204,3 +205,10 @@ def test_a_stored_forecast_is_scored_from_one_list_per_row(spark, seasonal, tmp_
     ((plan, byte_limit),) = writes
     assert "predict_sales(array(" in plan
     assert (byte_limit, spark.conf.get(BATCH_BYTES)) == (str(2**31 - 1), usual)
+
+
+def test_the_versions_of_one_run_share_their_binned_rows(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(binning, "BinnedRows", Mock(wraps=binning.BinnedRows))
+    runs = forecasts.model_versioning(spark, awkward_dir, trees=1, rounds=1, max_depth=1)
+    assert rows_of(runs, "version", "model") == [(1, "random_forest"), (2, "boosted_trees")]
+    assert binning.BinnedRows.call_count == 1
