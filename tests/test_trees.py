@@ -310,3 +310,28 @@ def test_training_batches_are_not_measured_if_their_rows_are_limited(
         with binned_rows(examples[0].coalesce(1), FEATURES, 256):
             assert (batch_count.value == 1) == by_rows_alone
             assert spark.conf.get(base.BATCH_BYTES) == "1k"
+
+
+@pytest.fixture
+def block():
+    """5,000 rows as hashes, three features of 16 bins, and a target."""
+    random = np.random.default_rng(5)
+    bins = np.asfortranarray(random.integers(0, 16, (5000, 3), np.uint8))
+    target = random.integers(-9, 9, 5000).astype(np.float32)
+    return random.integers(2**32, size=5000, dtype=np.uint32), bins, target
+
+
+@pytest.mark.parametrize(("row_share", "picked_out"), [(0.5, True), (0.8, False)])
+def test_a_large_sample_is_counted_without_picking_out_its_rows(block, row_share, picked_out):
+    hashes, bins, target = block
+    weights = (np.arange(trees.DRAWS) < row_share * trees.DRAWS).astype(np.uint8)
+    tree = trees.Tree(np.random.default_rng(0), 3)
+    counted = tree.leaves_to_count()
+    (rows,) = trees._rows_to_count([block], weights, np.uint32(1), tree.feature, tree.cut, counted)
+    assert (len(rows[-1]) < len(target)) == picked_out
+
+    drawn, expected = weights[hashes // (2**32 // trees.DRAWS)] > 0, np.zeros((3, 16), complex)
+    for totals, column in zip(expected, bins.T):
+        np.add.at(totals, column[drawn], target[drawn] + 1j)
+    found = trees._histogram([rows], counted, np.arange(4) * 16, tree.eligible)
+    np.testing.assert_array_equal(found, expected.ravel())
