@@ -335,3 +335,15 @@ def test_a_large_sample_is_counted_without_picking_out_its_rows(block, row_share
         np.add.at(totals, column[drawn], target[drawn] + 1j)
     found = trees._histogram([rows], counted, np.arange(4) * 16, tree.eligible)
     np.testing.assert_array_equal(found, expected.ravel())
+
+
+def test_old_residuals_are_dropped_as_soon_as_new_ones_are_cached(spark, examples, monkeypatch):
+    grow_level, caches = boosting.grow_level, []
+
+    def noting_caches(*arguments):
+        caches.append(len(spark.sparkContext._jsc.getPersistentRDDs()))
+        grow_level(*arguments)
+
+    monkeypatch.setattr(boosting, "grow_level", noting_caches)
+    BoostedTrees(features=FEATURES, rounds=5, max_depth=3).fit(examples[0])
+    assert [count - caches[0] for count in caches[-4:]] == [1, 2, 1, 1]
