@@ -347,3 +347,25 @@ def test_old_residuals_are_dropped_as_soon_as_new_ones_are_cached(spark, example
     monkeypatch.setattr(boosting, "grow_level", noting_caches)
     BoostedTrees(features=FEATURES, rounds=5, max_depth=3).fit(examples[0])
     assert [count - caches[0] for count in caches[-4:]] == [1, 2, 1, 1]
+
+
+def test_passes_read_blocks_that_need_no_unpacking_and_may_spill(examples, monkeypatch):
+    grow_level, levels = boosting.grow_level, []
+
+    def noting_levels(residuals, *others):
+        levels.append(residuals.getStorageLevel())
+        grow_level(residuals, *others)
+
+    monkeypatch.setattr(boosting, "grow_level", noting_levels)
+    with binned_rows(examples[0], FEATURES, 256) as rows:
+        BoostedTrees(features=FEATURES, rounds=3, max_depth=1).fit_binned(rows)
+        for level in (rows.shards.getStorageLevel(), levels[-1]):
+            assert level.deserialized and level.useMemory and level.useDisk
+
+
+def test_pieces_of_any_size_make_full_blocks_of_under_a_mebibyte():
+    piece = np.ones(33_000, np.uint32), np.ones((9, 33_000), np.uint8), np.ones(33_000, np.float32)
+    blocks = list(binning._full_blocks([piece] * 4))
+    assert [len(sales) for _, _, sales in blocks] == [60_000, 60_000, 12_000]
+    assert sum(part.nbytes for part in blocks[0]) < 0.99 * 2**20
+    assert all(bins.flags.f_contiguous for _, bins, _ in blocks)
