@@ -369,3 +369,20 @@ def test_pieces_of_any_size_make_full_blocks_of_under_a_mebibyte():
     assert [len(sales) for _, _, sales in blocks] == [60_000, 60_000, 12_000]
     assert sum(part.nbytes for part in blocks[0]) < 0.99 * 2**20
     assert all(bins.flags.f_contiguous for _, bins, _ in blocks)
+
+
+def test_only_counted_rows_go_through_finished_trees(block, monkeypatch):
+    (_, bins, target), leaf_of, routed = block, trees.leaf_of, []
+
+    def noting_rows(matrix, *tree):
+        routed.append(len(matrix))
+        return leaf_of(matrix, *tree)
+
+    monkeypatch.setattr(trees, "leaf_of", noting_rows)
+    growing = np.uint16([0, 0]), np.uint8([0, 2]), np.array([True, False])
+    finished = np.uint16([0, 1]), np.uint8([0, 7]), np.float32([0.5, -4])
+    weights = np.ones(trees.DRAWS, np.uint8)
+    (rows,) = trees._rows_to_count([block], weights, np.uint32(1), *growing, [finished])
+    left = bins[:, 0] <= 2
+    assert routed == [len(target), left.sum()]
+    np.testing.assert_array_equal(rows[-1], (target - np.where(bins[:, 1] > 7, -4, 0.5))[left] + 1j)
