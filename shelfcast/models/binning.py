@@ -137,13 +137,27 @@ def _edges_and_sizes(coded: RDD, feature_count: int, max_bins: int) -> tuple[lis
     return [found[feature] for feature in range(feature_count)], found[feature_count]
 
 
+def _telling_column(columns: np.ndarray, sales: np.ndarray) -> np.ndarray:
+    """The column whose bins explain most of the sales, and which trees therefore split on most."""
+
+    def explained(bins: np.ndarray) -> float:
+        return (np.bincount(bins, sales) ** 2 / np.maximum(np.bincount(bins), 1)).sum()
+
+    return max(columns, key=explained)
+
+
 def _full_blocks(pieces: Iterable[tuple]) -> Iterator[tuple]:
-    """A shard's ``(hashes, bin columns, sales)`` pieces of any size, as blocks of equal size."""
+    """A shard's ``(hashes, bin columns, sales)`` pieces of any size, as blocks of equal size.
+
+    Similar rows share a block, so that it goes past most nodes of a tree as a whole.
+    """
     for run in _gathered(((len(piece[0]), piece) for piece in pieces), _RUN_ROWS):
         hashes, columns, sales = (np.concatenate(parts, axis=-1) for parts in zip(*run))
         run.clear()
-        for rows in chunks(len(sales), BLOCK_ROWS):
-            yield hashes[rows], columns[:, rows].copy().T, sales[rows]
+        order = _telling_column(columns, sales).argsort(kind="stable")
+        for chunk in chunks(len(order), BLOCK_ROWS):
+            rows = order[chunk]
+            yield hashes.take(rows), columns.take(rows, axis=1).T, sales.take(rows)
 
 
 def _binned_shards(coded: RDD, edges: Sequence[np.ndarray], sizes: np.ndarray, shards: int) -> RDD:

@@ -60,6 +60,8 @@ def _upper_node(
     if levels == 1:
         reached += 2 * node
         return reached
+    if (going_right := np.count_nonzero(reached)) in (0, len(reached)):
+        return _upper_node(columns, feature, cut, 2 * node + bool(going_right), levels - 1)
     # Every node on the right has a greater number than any on the left.
     reached *= _upper_node(columns, feature, cut, 2 * node + 1, levels - 1)
     on_the_left = _upper_node(columns, feature, cut, 2 * node, levels - 1)

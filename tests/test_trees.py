@@ -386,3 +386,27 @@ def test_only_counted_rows_go_through_finished_trees(block, monkeypatch):
     left = bins[:, 0] <= 2
     assert routed == [len(target), left.sum()]
     np.testing.assert_array_equal(rows[-1], (target - np.where(bins[:, 1] > 7, -4, 0.5))[left] + 1j)
+
+
+def test_rows_that_are_alike_in_the_most_telling_feature_share_a_block():
+    columns = np.random.default_rng(0).integers(0, 200, (3, 2 * binning.BLOCK_ROWS), np.uint8)
+    sales = columns[1] + np.float32(0.1) * columns[2]
+    low, high = binning._full_blocks([(np.arange(len(sales), dtype=np.uint32), columns, sales)])
+    assert low[1][:, 1].max() <= high[1][:, 1].min()
+    hashes, bins, moved = map(np.concatenate, zip(low, high))
+    np.testing.assert_array_equal(bins[hashes.argsort()], columns.T)
+    np.testing.assert_array_equal(moved[hashes.argsort()], sales)
+
+
+@pytest.mark.parametrize(("value", "leaf"), [(3, 0), (9, 63)])
+def test_a_block_skips_the_nodes_that_none_of_its_rows_can_reach(value, leaf):
+    visited = []
+
+    class Cuts(np.ndarray):
+        def __getitem__(self, node):
+            visited.append(node)
+            return np.asarray(self)[node]
+
+    matrix, cut = np.full((40_000, 1), value, np.uint8), np.full(64, 5, np.uint8)
+    assert set(trees.leaf_of(matrix, np.zeros(64, np.uint16), cut.view(Cuts))) == {leaf}
+    assert len(visited) == 6
