@@ -1,11 +1,13 @@
 """The distributed tree learners, against brute force and on held-out days."""
 
+import pickle
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.columns import MODEL_FEATURES
-from shelfcast.models import base, binning, boosting, histograms, shards, trees
+from shelfcast.models import base, binning, boosting, histograms, shards, tallies, trees
 from shelfcast.models.binning import binned_rows
 from shelfcast.models.boosting import BoostedTrees
 from shelfcast.models.experiments import error_curve
@@ -410,3 +412,60 @@ def test_a_block_skips_the_nodes_that_none_of_its_rows_can_reach(value, leaf):
     matrix, cut = np.full((40_000, 1), value, np.uint8), np.full(64, 5, np.uint8)
     assert set(trees.leaf_of(matrix, np.zeros(64, np.uint16), cut.view(Cuts))) == {leaf}
     assert len(visited) == 6
+
+
+@pytest.fixture
+def slow_sellers(spark):
+    """20,000 rows of 201 kinds, of which half are one: no sales, and 0 in every feature."""
+    keys = "'S' AS store_id", "string(id) AS item_id", "DATE '2020-01-01' AS date"
+    kinds = spark.range(0, 20_000, 1, 5).selectExpr("id", "if(id < 10000, id % 200 + 1, 0) AS k")
+    return kinds.selectExpr(*keys, "k AS a", "k % 7 AS b", "k % 2 AS c", "k * k % 11 AS sales")
+
+
+@pytest.mark.parametrize("overlap", [False, True])
+def test_boosting_reads_equal_rows_once_and_finds_the_same_trees(
+    slow_sellers, monkeypatch, overlap
+):
+    grow_level, read = boosting.grow_level, []
+
+    def noting_rows(residuals, *others):
+        read.append(residuals.map(lambda block: len(block[2])).sum())
+        grow_level(residuals, *others)
+
+    monkeypatch.setattr(boosting, "grow_level", noting_rows)
+    estimator = BoostedTrees(features=FEATURES, rounds=5, max_depth=2, overlap=overlap)
+    with binned_rows(slow_sellers, FEATURES, 256) as rows:
+        tallied = estimator.fit_binned(rows)
+        assert max(read) < 201 + rows.shards.getNumPartitions()
+        monkeypatch.setattr(boosting, "MAX_TALLIED_TREES", 0)
+        np.testing.assert_equal(estimator.fit_binned(rows).arrays, tallied.arrays)
+        assert read[-1] == 20_000
+
+
+def test_a_large_group_of_equal_rows_leaves_the_shards_even(slow_sellers):
+    with binned_rows(slow_sellers, FEATURES, 256) as rows:
+        sizes = rows.shards.map(lambda block: len(block[2])).glom().map(sum).collect()
+    assert sizes == pytest.approx([5000] * 4, rel=0.05)
+
+
+def test_tallies_keep_every_draw_of_every_kind_of_row():
+    random = np.random.default_rng(1)
+    kind = np.append(random.zipf(1.3, 30_000) % 5000, np.zeros(140_000, int))
+    bins = np.column_stack([kind % 200, kind // 1000]).astype(np.uint8)
+    sales = np.float32([0, -3, 0.5, 255, 40_000])[kind // 200 % 5]
+    hashes = random.integers(2**32, size=len(kind), dtype=np.uint32)
+
+    def weigh(row_hashes, scrambler):
+        return (row_hashes % 4 < scrambler).view(np.uint8)
+
+    def totals(blocks):
+        table = np.concatenate([np.column_stack(block) for block in blocks])
+        kinds, numbers = np.unique(table[:, 1:], axis=0, return_inverse=True)
+        return kinds, np.bincount(numbers, table[:, 0])
+
+    made = tallies._tallies([(hashes, bins, sales)], [0, 1, 4], weigh)
+    stored = [pickle.loads(pickle.dumps(tally)) for tally in made]
+    for scrambler in (0, 1, 4):
+        found = totals((tally.weights_in(scrambler), *tally[1:]) for tally in stored)
+        np.testing.assert_equal(found, totals([(weigh(hashes, scrambler), bins, sales)]))
+    assert not list(tallies._tallies([], [1], weigh))
