@@ -21,6 +21,7 @@ from shelfcast.sources.schemas import require_columns
 
 _LAYOUT = "_BUCKETS.json"
 _MAX_BUCKETS = "spark.sql.sources.bucketing.maxBuckets"
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 log = logging.getLogger(__name__)
 
@@ -38,12 +39,13 @@ def _opened(spark: SparkSession, register: Callable[[str], object]) -> DataFrame
 def write_bucketed(frame: DataFrame, path: str, keys: Sequence[str], buckets: int) -> DataFrame:
     """Like ``write_table``, with one file per hash bucket of ``keys``.
 
-    A frame that is already partitioned that way is written without a shuffle.
+    A frame that is already partitioned that way is written without a shuffle. The shuffles that
+    lead up to it get a partition per bucket at least, so their tasks don't grow with the table.
     """
     spark = frame.sparkSession
     writer = table_writer(frame.repartition(buckets, *keys), path).bucketBy(buckets, *keys)
     # Allowing an open writer spares each task a sort by bucket, of which it holds only one.
-    with at_least(spark, {_MAX_BUCKETS: buckets, OPEN_WRITERS: 2}):
+    with at_least(spark, {_MAX_BUCKETS: buckets, _SHUFFLE_PARTITIONS: buckets, OPEN_WRITERS: 2}):
         stored = _opened(spark, writer.option("path", files.qualified(spark, path)).saveAsTable)
     layout = {"schema": frame.schema.jsonValue(), "keys": list(keys), "buckets": buckets}
     files.publish_record(spark, f"{path}/{_LAYOUT}", layout)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfcast.models import binning
 from shelfcast.models.base import BATCH_BYTES, save_model
 from shelfcast.models.boosting import BoostedTrees
-from shelfcast.operators import exports, features, joins
+from shelfcast.operators import exports, features, history, joins
 from shelfcast.operators.history import priced_history, tasks_for
 from shelfcast.operators.panel import build_panel, spread_history
 from shelfcast.operators.ranking import newest, place_many
@@ -19,6 +19,7 @@ from shelfcast.operators.stock import plan_inventory
 from shelfcast.plans import stages
 from shelfcast.plans.prices import RepricedPanel
 from shelfcast.queries import demand, feeds_sql, forecasts, quality
+from shelfcast.sources import bucketed
 from shelfcast.sources.parquet import write_table
 from shelfcast.sources.tables import RetailTables
 from tests.support import assert_same_table, physical_plan, rows_of, run_sql, settings, small_inputs
@@ -178,6 +179,26 @@ def test_the_panel_is_built_in_its_buckets_whatever_the_shuffle_partitions(spark
         spark.conf.set("spark.sql.shuffle.partitions", usual)
 
 
+def test_no_shuffle_on_the_way_to_the_panel_has_fewer_tasks_than_it_has_buckets(
+    spark, tmp_path, monkeypatch
+):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 2)
+    monkeypatch.setattr(history, "tasks_for", lambda *_: 11)
+    monkeypatch.setattr(bucketed, "table_writer", Mock(wraps=bucketed.table_writer))
+    opened, plans = bucketed._opened, []
+
+    def noting_the_plan(*arguments):
+        plans.append(physical_plan(bucketed.table_writer.call_args.args[0]))
+        return opened(*arguments)
+
+    monkeypatch.setattr(bucketed, "_opened", noting_the_plan)
+    inputs = small_inputs(session, {"A": [1] * 14, "B": [2] * 14})
+    assert stages.write_panel(inputs, str(tmp_path)).count() == 28
+    assert re.findall(r"Exchange hashpartitioning\(.*?, (\d+)\)", plans[0]) == ["11", "11"]
+    assert session.conf.get("spark.sql.shuffle.partitions") == "2"
+
+
 @pytest.mark.parametrize("cells", [10**8, 10**10])
 def test_a_bucket_of_the_panel_can_be_sorted_in_half_a_gigabyte(spark, cells):
     row_bytes = 350
